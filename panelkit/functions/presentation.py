@@ -1,0 +1,24 @@
+"""Final-projection helpers: stable rounding of reported doubles."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+# Reported doubles are rounded once, in the last projection, so that results
+# summed in a different order (another partitioning, another engine) agree.
+REPORT_DECIMALS = 6
+
+
+def rounded(column: str | Column, places: int = REPORT_DECIMALS) -> Column:
+    col = F.col(column) if isinstance(column, str) else column
+    return F.round(col, places)
+
+
+def round_doubles(df: DataFrame, places: int = REPORT_DECIMALS) -> DataFrame:
+    """Round every top-level double column of ``df`` to ``places`` decimals."""
+    return df.select(*[
+        rounded(f.name, places).alias(f.name) if isinstance(f.dataType, DoubleType) else F.col(f.name)
+        for f in df.schema.fields
+    ])
