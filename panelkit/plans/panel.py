@@ -220,3 +220,23 @@ def death_rate_ranking(spark: SparkSession, data_dir: str, out_dir: str | None =
     means = agg.mean_by_key(extract)
     ranked = number_rows(means, [F.asc("mean_value"), F.asc("country_code")])
     return round_doubles(ranked.select("position", "country_code", "mean_value"))
+
+
+def panel_release_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the releases into ``<out>/panel`` in release order, one upsert each.
+
+    Returns per release how many keys it inserted, revised or left unchanged.
+    After the last release the table equals ``ingest_panel``'s output.
+    """
+    from panelkit.operators.upsert import merge_batch
+
+    out = job_dir(spark, "panel_release_merge", out_dir)
+    observations = read_table(spark, data_dir, "observations").where(~key_is_null())
+    releases = sorted(r[0] for r in observations.select("release_tag").distinct().collect())
+    report = []
+    for i, release in enumerate(releases):
+        counts = merge_batch(spark, f"{out}/panel", f"{out}/staging", i,
+                             observations.where(F.col("release_tag") == release))
+        report.append((release, counts.inserted, counts.revised, counts.unchanged))
+    return spark.createDataFrame(
+        report, "release_tag string, inserted bigint, revised bigint, unchanged bigint")

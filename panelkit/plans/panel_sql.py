@@ -88,3 +88,27 @@ DEATH_RATE_RANKING_SQL = _PANEL + """, means AS (
 SELECT CAST(row_number() OVER (ORDER BY mean_value, country_code) AS INTEGER) AS position,
        country_code, round(mean_value, 6) AS mean_value
 FROM means"""
+
+PANEL_RELEASE_MERGE_SQL = """WITH usable AS (
+  SELECT * FROM observations
+  WHERE country_code IS NOT NULL AND indicator_code IS NOT NULL AND year IS NOT NULL),
+per_release AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY country_code, indicator_code, year, release_tag
+      ORDER BY loaded_at DESC NULLS LAST, value DESC NULLS LAST, country_name DESC NULLS LAST,
+               indicator_name DESC NULLS LAST) AS rn
+    FROM usable) WHERE rn = 1),
+changes AS (
+  SELECT release_tag,
+         lag(release_tag) OVER w IS NULL AS is_new,
+         value IS DISTINCT FROM lag(value) OVER w AS differs
+  FROM per_release
+  WINDOW w AS (PARTITION BY country_code, indicator_code, year ORDER BY release_tag)),
+tags AS (SELECT DISTINCT release_tag FROM usable)
+SELECT t.release_tag,
+       count(*) FILTER (WHERE c.is_new) AS inserted,
+       count(*) FILTER (WHERE NOT c.is_new AND c.differs) AS revised,
+       count(*) FILTER (WHERE NOT c.is_new AND NOT c.differs) AS unchanged
+FROM tags t LEFT JOIN changes c USING (release_tag)
+GROUP BY t.release_tag"""

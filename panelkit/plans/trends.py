@@ -90,7 +90,8 @@ def labeled(rows: DataFrame, year: int = HOLDOUT_YEAR) -> DataFrame:
         (F.col("year") - year).alias("t"), "country_index")
 
 
-def _checkpointed_trend_rows(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+def checkpointed_trend_rows(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+    """Trend rows written once to the checkpoint folder; the forecast reads them three times."""
     ensure_checkpoint_dir(spark)
     return trend_rows(load_panel(spark, data_dir), year=year).checkpoint(eager=True)
 
@@ -102,7 +103,7 @@ def encode_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeled_points(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Trend rows as label plus numeric features; test labels are kept."""
-    return round_doubles(labeled(_checkpointed_trend_rows(spark, data_dir, year), year))
+    return round_doubles(labeled(checkpointed_trend_rows(spark, data_dir, year), year))
 
 
 def _datasets_frame(spark: SparkSession) -> DataFrame:
@@ -110,8 +111,10 @@ def _datasets_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(name,) for name in TREND_DATASETS], schema)
 
 
-def _forecast(spark: SparkSession, data_dir: str, train: str, year: int) -> tuple[DataFrame, DataFrame]:
-    points = labeled(_checkpointed_trend_rows(spark, data_dir, year), year)
+def forecast_models(spark: SparkSession, data_dir: str, train: str = "rest",
+                    year: int = HOLDOUT_YEAR) -> tuple[DataFrame, DataFrame]:
+    """(models per dataset, scored test rows) of the trend forecast."""
+    points = labeled(checkpointed_trend_rows(spark, data_dir, year), year)
     training = points.where(F.col("split") == "train")
     if train == "before":
         training = training.where(F.col("year") < year)
@@ -123,7 +126,7 @@ def _forecast(spark: SparkSession, data_dir: str, train: str, year: int) -> tupl
 def trend_forecast(spark: SparkSession, data_dir: str, train: str = "rest",
                    year: int = HOLDOUT_YEAR) -> DataFrame:
     """Per dataset: training and test sizes, coefficients and held-out R-squared."""
-    models, scored = _forecast(spark, data_dir, train, year)
+    models, scored = forecast_models(spark, data_dir, train, year)
     fit = r2_by_group(scored).select("dataset", F.col("n_scored").alias("n_test"), "r2")
     report = (
         _datasets_frame(spark)
@@ -149,6 +152,6 @@ def trend_forecast_before(spark: SparkSession, data_dir: str, year: int = HOLDOU
 
 def predict_linear(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Every held-out row scored with its dataset's model."""
-    _, scored = _forecast(spark, data_dir, "rest", year)
+    _, scored = forecast_models(spark, data_dir, "rest", year)
     return scored.select("dataset", "country_code", "year", rounded("label").alias("label"),
                          rounded("prediction", MODEL_DECIMALS).alias("prediction"))

@@ -23,7 +23,8 @@ lp AS (
   FROM ds JOIN idx USING (dataset, country_code))"""
 
 
-def _forecast(train_filter: str) -> str:
+def forecast_ctes(train_filter: str) -> str:
+    """CTEs up to the fitted coefficients (coef), scored test rows and fit (n_test, r2)."""
     return _DATASETS + f""",
 mom AS (
   SELECT dataset, count(*) AS n_train, avg(label) AS my, avg(t) AS ma, avg(country_index) AS mb,
@@ -49,7 +50,7 @@ fit AS (
 names(dataset) AS (VALUES ('renewable'), ('exhaustible'), ('nuclear'))"""
 
 
-TREND_FORECAST_SQL = _forecast("true") + """
+TREND_FORECAST_SQL = forecast_ctes("true") + """
 SELECT names.dataset, coalesce(n_train, 0) AS n_train, coalesce(n_test, 0) AS n_test,
        round(coef_year, 4) AS coef_year, round(coef_index, 4) AS coef_index, round(intercept, 4) AS intercept,
        round(r2, 4) AS r2
@@ -57,7 +58,7 @@ FROM names LEFT JOIN coef USING (dataset) LEFT JOIN fit USING (dataset)"""
 
 TREND_FORECAST_BEFORE_SQL = TREND_FORECAST_SQL.replace("split = 'train' AND true", "split = 'train' AND year < 2012")
 
-PREDICT_LINEAR_SQL = _forecast("true") + """
+PREDICT_LINEAR_SQL = forecast_ctes("true") + """
 SELECT dataset, country_code, year, round(label, 6) AS label, round(prediction, 4) AS prediction FROM scored"""
 
 BUILD_TREND_DATASETS_SQL = _DATASETS + """

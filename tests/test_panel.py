@@ -76,3 +76,11 @@ def test_search_ignores_word_case(spark, odd):
     lower = normalise(panel.search_indicators(spark, odd, word="poverty").collect())
     upper = normalise(panel.search_indicators(spark, odd, word="POVERTY").collect())
     assert lower == upper and len(lower) == 2
+
+
+def test_release_merge_matches_reference_sql_and_ingest(spark, odd, out_dir):
+    merged = panel.panel_release_merge(spark, odd, out_dir=out_dir)
+    assert_same_rows(merged, panel_sql.PANEL_RELEASE_MERGE_SQL, odd)
+    final = read_panel_table(spark, out_dir + "/panel")
+    assert normalise(final.collect()) == normalise(panel.ingest_panel(spark, odd).collect())
+    assert sum(r.inserted for r in merged.collect()) == final.count()
