@@ -123,9 +123,15 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
     previous = None
     rounds = 0
     limit = max_rounds if mode == "reproducible" else CONVERGED_MAX_ROUNDS
-    while current and rounds < limit:
+    # Groups whose assignment stopped changing are at a fixed point: their
+    # centres are final and later rounds skip their points (the inner join
+    # with the centres of active groups drops them).
+    active = set(current)
+    while active and rounds < limit:
         rounds += 1
-        centres = _centre_frame(spark, group_schema, group_cols, current, previous)
+        centres = _centre_frame(spark, group_schema, group_cols,
+                                {g: current[g] for g in active},
+                                None if previous is None else {g: previous[g] for g in active})
         labelled = points.join(centres, group_cols).select(
             *group_cols, "features",
             nearest_centre(F.col("features"), F.col("_centres")).alias("_near"),
@@ -143,27 +149,30 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
         moved = labelled.groupBy(*group_cols, F.col("_near.j").alias("cluster")).agg(*aggs).collect()
 
         nxt = {key: [list(c) for c in cs] for key, cs in current.items()}
-        changes = 0
+        changes = {key: 0 for key in active}
         farthest: dict = {}
-        filled = {key: set() for key in current}
+        filled = {key: set() for key in active}
         for row in moved:
             key = _group_key(row, group_cols)
             j = row["cluster"]
             nxt[key][j] = [row[f"c{i}"] for i in range(dim)]
             filled[key].add(j)
-            changes += row["_changes"]
+            changes[key] += row["_changes"]
             if mode == "converged" and row["_far_d"] > farthest.get(key, (0.0, None))[0]:
                 farthest[key] = (row["_far_d"], list(row["_far"]))
-        reseeded = False
+        reseeded = set()
         if mode == "converged":
-            for key, cs in nxt.items():
+            for key in active:
                 empty = [j for j in range(k) if j not in filled[key]]
                 if empty and key in farthest and farthest[key][0] > 0:
-                    cs[empty[0]] = farthest[key][1]
-                    reseeded = True
+                    nxt[key][empty[0]] = farthest[key][1]
+                    reseeded.add(key)
+        if rounds > 1:
+            settled = {key for key in active if changes[key] == 0 and key not in reseeded}
+            for key in settled:
+                nxt[key] = current[key]
+            active -= settled
         previous, current = current, nxt
-        if rounds > 1 and changes == 0 and not reseeded:
-            break
 
     if mode == "converged":
         current = _ordered_nonempty(points, spark, group_schema, group_cols, current)

@@ -26,6 +26,9 @@ from panelkit.sources.panel_table import panel_table_exists, read_panel_table, w
 from panelkit.sources.schemas import PANEL
 
 
+_STATUSES = ("inserted", "revised", "unchanged")
+
+
 @dataclass
 class MergeCounts:
     inserted: int = 0
@@ -44,18 +47,21 @@ def _staged(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, rows: DataFrame) -> MergeCounts:
+def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, rows: DataFrame,
+                touched: list[str] | None = None) -> MergeCounts:
     """Merge usable ``rows`` into the panel table at ``table``; return change counts.
 
     A key is *inserted* when the table lacks it, *revised* when the winning
     row's value differs from the stored one (null differs from any number),
     *unchanged* otherwise. Rows that do not win leave the stored row in place.
+    ``touched`` lists the batch's indicator codes when the caller knows them.
     """
     stage = f"{staging}/batch={batch_id}"
     merged = _staged(spark, stage)
     if merged is None:
         arriving = latest_per_key(usable_rows(rows).select(*PANEL_COLUMNS)).select(*PANEL_COLUMNS)
-        touched = [r[0] for r in arriving.select("indicator_code").distinct().collect()]
+        if touched is None:
+            touched = [r[0] for r in arriving.select("indicator_code").distinct().collect()]
         if not touched:
             return MergeCounts()
         if panel_table_exists(spark, table):
@@ -73,9 +79,8 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, ro
         )
         kept = [F.col(c) if c in PANEL_KEY else F.when(new_wins, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
                 for c in PANEL_COLUMNS]
-        (joined.select(*kept, status.alias("_status"))
-         .write.mode("overwrite").parquet(stage))
+        joined.select(*kept, status.alias("_status")).write.mode("overwrite").parquet(stage)
         merged = spark.read.parquet(stage)
     counts = {r["_status"]: r["count"] for r in merged.groupBy("_status").count().collect()}
     write_panel_table(merged.drop("_status"), table, dynamic=True)
-    return MergeCounts(counts.get("inserted", 0), counts.get("revised", 0), counts.get("unchanged", 0))
+    return MergeCounts(*[int(counts.get(s) or 0) for s in _STATUSES])

@@ -232,11 +232,14 @@ def panel_release_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 
     out = job_dir(spark, "panel_release_merge", out_dir)
     observations = read_table(spark, data_dir, "observations").where(~key_is_null())
-    releases = sorted(r[0] for r in observations.select("release_tag").distinct().collect())
+    # One small job lists every release with the indicators it touches.
+    touched: dict[str, list[str]] = {}
+    for row in observations.select("release_tag", "indicator_code").distinct().collect():
+        touched.setdefault(row[0], []).append(row[1])
     report = []
-    for i, release in enumerate(releases):
+    for i, release in enumerate(sorted(touched)):
         counts = merge_batch(spark, f"{out}/panel", f"{out}/staging", i,
-                             observations.where(F.col("release_tag") == release))
+                             observations.where(F.col("release_tag") == release), touched[release])
         report.append((release, counts.inserted, counts.revised, counts.unchanged))
     return spark.createDataFrame(
         report, "release_tag string, inserted bigint, revised bigint, unchanged bigint")

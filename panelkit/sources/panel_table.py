@@ -15,9 +15,16 @@ from panelkit.sources.schemas import PANEL
 
 
 def write_panel_table(panel: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
-    """Write ``panel``; with ``dynamic`` only the indicator partitions present are replaced."""
+    """Write ``panel``; with ``dynamic`` only the indicator partitions present are replaced.
+
+    The rows are rebalanced on indicator_code first: adaptive execution sizes
+    the write tasks from the data, splitting a hot indicator over several
+    files and packing small indicators together, instead of every task writing
+    a small file for every indicator it happens to hold.
+    """
     writer = (
         panel.select(*PANEL_COLUMNS)
+        .hint("rebalance", "indicator_code")
         .sortWithinPartitions("indicator_code", "country_code", "year")
         .write.mode(mode)
         .partitionBy("indicator_code")
