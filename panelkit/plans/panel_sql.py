@@ -6,14 +6,14 @@ _PANEL = f"WITH {current_panel_cte()}\n"
 _PANEL_COLUMNS = "country_code, country_name, indicator_code, indicator_name, year, value, release_tag, loaded_at"
 
 SCAN_INDICATORS_SQL = """SELECT country_name, country_code, indicator_name, indicator_code, year, value,
-       release_tag, loaded_at FROM observations"""
+       release_tag, CAST(loaded_at AS TIMESTAMP) AS loaded_at FROM observations"""
 
 INGEST_PANEL_SQL = _PANEL + f"SELECT {_PANEL_COLUMNS} FROM panel"
 
 SELECT_INDICATOR_SQL = _PANEL + f"SELECT {_PANEL_COLUMNS} FROM panel WHERE indicator_code IN ('EN.POW.ACC.PC')"
 
 QUARANTINE_REPORT_SQL = """SELECT o.country_name, o.country_code, o.indicator_name, o.indicator_code, o.year,
-       o.value, o.release_tag, o.loaded_at,
+       o.value, o.release_tag, CAST(o.loaded_at AS TIMESTAMP) AS loaded_at,
        CASE
          WHEN o.country_code IS NULL OR o.indicator_code IS NULL OR o.year IS NULL THEN 'null_key'
          WHEN o.indicator_code NOT IN (SELECT indicator_code FROM indicator_catalog

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 def current_panel_cte(name: str = "panel") -> str:
     return f"""{name} AS (
-  SELECT country_code, country_name, indicator_code, indicator_name, year, value, release_tag, loaded_at
+  SELECT country_code, country_name, indicator_code, indicator_name, year, value, release_tag,
+         CAST(loaded_at AS TIMESTAMP) AS loaded_at
   FROM (
     SELECT *, row_number() OVER (
       PARTITION BY country_code, indicator_code, year

@@ -24,6 +24,7 @@ from panelkit.operators.regression import (
 )
 from panelkit.functions.presentation import rounded
 from panelkit.operators.regression import encode_category
+from panelkit.operators.sizing import broadcast_if_small
 from panelkit.plans.trends import HOLDOUT_YEAR, MODEL_DECIMALS, checkpointed_trend_rows, forecast_models
 from panelkit.session import job_dir
 from panelkit.sources.schemas import TREND_ROWS
@@ -65,7 +66,7 @@ def _rows_stream(spark: SparkSession, source_dir: str, files_per_trigger: int) -
 
 
 def _with_features(rows: DataFrame, index: DataFrame, year: int) -> DataFrame:
-    return rows.join(F.broadcast(index), "country_code", "left").select(
+    return rows.join(broadcast_if_small(index), "country_code", "left").select(
         "country_code", "year", F.col("value").alias("label"),
         (F.col("year") - year).alias("t"), "country_index")
 

@@ -84,3 +84,16 @@ def test_release_merge_matches_reference_sql_and_ingest(spark, odd, out_dir):
     final = read_panel_table(spark, out_dir + "/panel")
     assert normalise(final.collect()) == normalise(panel.ingest_panel(spark, odd).collect())
     assert sum(r.inserted for r in merged.collect()) == final.count()
+
+
+def test_jobs_read_a_curated_panel_when_named(spark, odd, out_dir):
+    from panelkit.plans.common import CURATED_PANEL_CONF
+    panel.ingest_panel(spark, odd, out_dir=out_dir)
+    spark.conf.set(CURATED_PANEL_CONF, out_dir + "/panel")
+    try:
+        curated = panel.mean_by_key(spark, odd)
+        plan = curated._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(indicator_code" in plan
+        assert_same_rows(curated, panel_sql.MEAN_BY_KEY_SQL, odd)
+    finally:
+        spark.conf.unset(CURATED_PANEL_CONF)
