@@ -1,0 +1,171 @@
+"""Reading a table of a SQLite database file as a Spark data source.
+
+The indicator panel can arrive as the ``Indicators`` table of a SQLite file.
+``SQLiteTableSource`` reads such a table in parallel: the row-id range is
+split into ``partitions`` slices, each read by its own task straight into
+Arrow batches, and equality, ``IN``, comparison and null filters on the
+selected columns are pushed into each slice's ``WHERE`` clause.
+
+The file must be readable by every executor (a shared mount). On a cluster
+read it once and keep the result as Parquet; the other jobs then read Parquet.
+Filter pushdown into Python data sources needs
+``spark.sql.python.filterPushdown.enabled=true``.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    IsNotNull,
+    IsNull,
+    LessThan,
+    LessThanOrEqual,
+)
+from pyspark.sql.types import StructType
+
+from panelkit.sources.schemas import OBSERVATIONS
+
+# Source columns of the original ``Indicators`` table, in the order of the
+# first six columns of the observations schema.
+INDICATOR_TABLE_COLUMNS = ("CountryName", "CountryCode", "IndicatorName", "IndicatorCode", "Year", "Value")
+
+_COMPARISONS = {
+    EqualTo: "=", GreaterThan: ">", GreaterThanOrEqual: ">=", LessThan: "<", LessThanOrEqual: "<=",
+}
+ARROW_BATCH_ROWS = 65_536
+PUSHDOWN_CONF = "spark.sql.python.filterPushdown.enabled"
+
+
+class RowidRange(InputPartition):
+    def __init__(self, low: int, high: int):
+        self.low, self.high = low, high
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+def _connect(path: str) -> sqlite3.Connection:
+    return sqlite3.connect(f"file:{path}?mode=ro", uri=True)
+
+
+class SQLiteTableReader(DataSourceReader):
+    def __init__(self, options: dict, schema: StructType):
+        self.path = options["path"]
+        self.table = options.get("table", "Indicators")
+        self.n_partitions = int(options.get("partitions", "8"))
+        names = options.get("columns")
+        self.columns = names.split(",") if names else [f.name for f in schema.fields]
+        if len(self.columns) != len(schema.fields):
+            raise ValueError("the 'columns' option must name one source column per schema field")
+        self.schema = schema
+        self.by_field = {f.name: c for f, c in zip(schema.fields, self.columns)}
+        self.where: list[str] = []
+        self.params: list = []
+
+    def partitions(self) -> Sequence[InputPartition]:
+        with _connect(self.path) as con:
+            low, high = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
+        if low is None:
+            return [RowidRange(0, -1)]
+        step = max(1, -(-(high - low + 1) // self.n_partitions))
+        return [RowidRange(s, min(s + step - 1, high)) for s in range(low, high + 1, step)]
+
+    def read(self, partition: RowidRange):
+        import pyarrow as pa
+
+        select = ", ".join(_quote(c) for c in self.columns)
+        where = " AND ".join(["rowid BETWEEN ? AND ?"] + self.where)
+        sql = f"SELECT {select} FROM {_quote(self.table)} WHERE {where}"
+        arrow_schema = pa.schema([
+            pa.field(f.name, pa.from_numpy_dtype(_numpy_type(f.dataType.simpleString())))
+            if f.dataType.simpleString() != "string" else pa.field(f.name, pa.string())
+            for f in self.schema.fields
+        ])
+        con = _connect(self.path)
+        try:
+            cursor = con.execute(sql, [partition.low, partition.high, *self.params])
+            while True:
+                rows = cursor.fetchmany(ARROW_BATCH_ROWS)
+                if not rows:
+                    break
+                columns = list(zip(*rows))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(col, type=field.type) for col, field in zip(columns, arrow_schema)],
+                    schema=arrow_schema)
+        finally:
+            con.close()
+
+
+class SQLitePushdownReader(SQLiteTableReader):
+    """The reader with filter pushdown, used when the session enables it."""
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        for f in filters:
+            column = self.by_field.get(f.attribute[0]) if len(f.attribute) == 1 else None
+            if column is None:
+                yield f
+            elif type(f) in _COMPARISONS:
+                self.where.append(f"{_quote(column)} {_COMPARISONS[type(f)]} ?")
+                self.params.append(f.value)
+            elif isinstance(f, In):
+                self.where.append(f"{_quote(column)} IN ({', '.join('?' for _ in f.value)})")
+                self.params.extend(f.value)
+            elif isinstance(f, IsNotNull):
+                self.where.append(f"{_quote(column)} IS NOT NULL")
+            elif isinstance(f, IsNull):
+                self.where.append(f"{_quote(column)} IS NULL")
+            else:
+                yield f
+
+
+def _numpy_type(simple: str):
+    import numpy as np
+
+    types = {"int": np.int32, "bigint": np.int64, "double": np.float64, "float": np.float32,
+             "smallint": np.int16, "tinyint": np.int8, "boolean": np.bool_}
+    if simple not in types:
+        raise ValueError(f"unsupported column type for the SQLite source: {simple}")
+    return types[simple]
+
+
+class SQLiteTableSource(DataSource):
+    """``spark.read.format("sqlite").schema(s).option("path", ...).load()``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "sqlite"
+
+    def schema(self):
+        raise ValueError("declare the schema: spark.read.format('sqlite').schema(...)")
+
+    def reader(self, schema: StructType) -> DataSourceReader:
+        options = dict(self.options)
+        pushdown = options.get("pushdown", "false").lower() == "true"
+        return (SQLitePushdownReader if pushdown else SQLiteTableReader)(options, schema)
+
+
+def read_sqlite_indicators(spark: SparkSession, path: str, table: str = "Indicators",
+                           partitions: int = 8) -> DataFrame:
+    """The original indicator table as panel observations (no release columns)."""
+    spark.dataSource.register(SQLiteTableSource)
+    schema = StructType(OBSERVATIONS.fields[:6])
+    pushdown = spark.conf.get(PUSHDOWN_CONF, "false").lower() == "true"
+    return (
+        spark.read.format("sqlite").schema(schema)
+        .option("pushdown", str(pushdown).lower())
+        .option("path", path).option("table", table).option("partitions", str(partitions))
+        .option("columns", ",".join(INDICATOR_TABLE_COLUMNS))
+        .load()
+    )

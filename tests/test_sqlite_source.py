@@ -1,0 +1,48 @@
+"""The SQLite table source reads every row and pushes filters into its queries."""
+
+from __future__ import annotations
+
+import sqlite3
+
+import duckdb
+import pytest
+from pyspark.sql import functions as F
+
+from panelkit.sources.sqlite import read_sqlite_indicators
+from tests.oracle import normalise
+
+
+@pytest.fixture()
+def sqlite_file(tmp_path, odd):
+    path = str(tmp_path / "panel.sqlite")
+    frame = duckdb.sql(
+        f"SELECT country_name AS CountryName, country_code AS CountryCode, indicator_name AS IndicatorName, "
+        f"indicator_code AS IndicatorCode, year AS Year, value AS Value "
+        f"FROM read_parquet('{odd}/observations.parquet')").df()
+    with sqlite3.connect(path) as con:
+        frame.to_sql("Indicators", con, index=False)
+    return path
+
+
+def test_sqlite_rows_equal_the_table(spark, sqlite_file, odd):
+    got = read_sqlite_indicators(spark, sqlite_file, partitions=5)
+    want = spark.read.parquet(odd + "/observations.parquet").select(
+        "country_name", "country_code", "indicator_name", "indicator_code", "year", "value")
+    assert got.rdd.getNumPartitions() == 5
+    assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_sqlite_filters_are_pushed(spark, sqlite_file, odd):
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        got = read_sqlite_indicators(spark, sqlite_file).where(
+            (F.col("indicator_code") == "EN.POW.ACC.PC") & (F.col("year") >= 2000))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        want = spark.read.parquet(odd + "/observations.parquet").where(
+            (F.col("indicator_code") == "EN.POW.ACC.PC") & (F.col("year") >= 2000)).select(
+            "country_name", "country_code", "indicator_name", "indicator_code", "year", "value")
+        assert normalise(got.collect()) == normalise(want.collect())
+        assert "BatchScan sqlite" in plan
+        assert "Filter" not in plan.replace("RuntimeFilters", "")
+    finally:
+        spark.conf.unset("spark.sql.python.filterPushdown.enabled")
