@@ -98,11 +98,12 @@ def spread_start(points: DataFrame, group_cols: Sequence[str], dim: int, k: int)
 
 def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
           mode: str = "reproducible", max_rounds: int = 20,
-          carry: Sequence[str] = ()) -> KMeansResult:
+          carry: Sequence[str] = (), start: dict | None = None) -> KMeansResult:
     """Cluster ``points`` (group columns + ``features: array<double>``) per group.
 
     ``carry`` names extra columns (such as the economy code) kept on every
-    labelled point.
+    labelled point. ``start`` maps group keys to k starting centres and
+    replaces the spread start.
     """
     if mode not in ("reproducible", "converged"):
         raise ValueError("mode must be 'reproducible' or 'converged'")
@@ -119,7 +120,8 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
               .where(F.col("features").isNotNull()).checkpoint(eager=True))
     group_schema = [points.schema[c] for c in group_cols]
 
-    current = spread_start(points, group_cols, dim, k)
+    current = {key: [list(c) for c in cs] for key, cs in start.items()} if start \
+        else spread_start(points, group_cols, dim, k)
     previous = None
     rounds = 0
     limit = max_rounds if mode == "reproducible" else CONVERGED_MAX_ROUNDS
@@ -202,6 +204,23 @@ def _ordered_nonempty(points: DataFrame, spark: SparkSession, group_schema, grou
     }
 
 
+def mllib_start(points: DataFrame, dim: int, k: int, seed: int = 1) -> list[list[float]]:
+    """k starting centres from MLlib's k-means (k-means|| initialisation) on one group.
+
+    MLlib may return fewer centres than k when there are fewer distinct
+    points; the list is padded with copies, which the converged mode drops.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    vectors = points.select(array_to_vector("features").alias("features"))
+    model = KMeans(k=k, seed=seed, featuresCol="features").fit(vectors)
+    centres = [list(map(float, c))[:dim] for c in model.clusterCenters()]
+    while len(centres) < k:
+        centres.append(list(centres[-1]))
+    return sorted(centres)
+
+
 def centre_table(spark: SparkSession, result: KMeansResult, group_cols: Sequence[str]) -> DataFrame:
     """(group columns, cluster, centre array) rows of a fitted result."""
     group_cols = list(group_cols) or ["_group"]

@@ -61,7 +61,7 @@ def scaled_means(means: DataFrame) -> DataFrame:
 
 
 def tier(rows: DataFrame, measure: str, k: int = 3, group_cols: Sequence[str] = ("indicator_code",),
-         mode: str = "reproducible") -> tuple[DataFrame, KMeansResult]:
+         mode: str = "reproducible", start: dict | None = None) -> tuple[DataFrame, KMeansResult]:
     """Cluster ``rows`` on the one-dimensional ``measure`` per group; add ``cluster``.
 
     Every column of ``rows`` is carried through the k-means checkpoint, so the
@@ -70,7 +70,7 @@ def tier(rows: DataFrame, measure: str, k: int = 3, group_cols: Sequence[str] =
     group_cols = list(group_cols)
     carry = [c for c in rows.columns if c not in group_cols]
     points = rows.withColumn("features", F.array(F.col(measure)))
-    result = lloyd(points, group_cols, dim=1, k=k, mode=mode, carry=carry)
+    result = lloyd(points, group_cols, dim=1, k=k, mode=mode, carry=carry, start=start)
     return result.labelled.drop("features"), result
 
 

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from panelkit.functions.presentation import round_doubles
 from panelkit.functions.stats import zscore
 from panelkit.operators.aggregates import economy_means
-from panelkit.operators.kmeans import lloyd
+from panelkit.operators.kmeans import lloyd, mllib_start
 from panelkit.operators.panel import select_indicators
 from panelkit.operators.tiers import scaled_means, tier, tier_means
 from panelkit.plans.common import load_panel
-from panelkit.session import job_dir
+from panelkit.session import ensure_checkpoint_dir, job_dir
 from panelkit.sources.reports import read_cluster_report, write_centres_line, write_cluster_report
 from panelkit.sources.tables import read_table
 
@@ -140,11 +140,24 @@ def shift_by_mean_ratio(spark: SparkSession, data_dir: str, indicator: str = DEF
     return round_doubles(means.select("country_code", "mean_value", F.col("shifted_value").alias("shifted")))
 
 
-def kmeans_assign(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR, k: int = 3) -> DataFrame:
-    """Converged k-means on the z-scores, tiers numbered by ascending centre."""
+def kmeans_assign(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR, k: int = 3,
+                  init: str = "spread", seed: int = 1) -> DataFrame:
+    """Converged k-means on the z-scores, tiers numbered by ascending centre.
+
+    ``init='spread'`` starts from evenly spread centres; ``init='mllib'`` takes
+    the start from MLlib's k-means (k-means|| with ``seed``). Either way the
+    rounds continue to a fixed point, re-seeding empty clusters.
+    """
     means = scaled_means(economy_means(select_indicators(load_panel(spark, data_dir), [indicator])))
-    tiers, _ = tier(means.select("indicator_code", "country_code", F.col("scaled_value").alias("z")),
-                    "z", k=k, mode="converged")
+    points = means.select("indicator_code", "country_code", F.col("scaled_value").alias("z"))
+    start = None
+    if init == "mllib":
+        ensure_checkpoint_dir(spark)
+        points = points.checkpoint(eager=True)
+        start = {(indicator,): mllib_start(points.select(F.array("z").alias("features")), 1, k, seed)}
+    elif init != "spread":
+        raise ValueError("init must be 'spread' or 'mllib'")
+    tiers, _ = tier(points, "z", k=k, mode="converged", start=start)
     rows = _with_cluster_means(tiers, "z")
     return round_doubles(rows.select("country_code", "z", "cluster", "center"))
 

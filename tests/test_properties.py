@@ -69,8 +69,9 @@ def test_reproducible_kmeans_ignores_partitioning(spark, sf001):
         assert got == base
 
 
-def test_converged_kmeans_laws(spark, sf001):
-    rows = tiers.kmeans_assign(spark, sf001).collect()
+@pytest.mark.parametrize("init", ["spread", "mllib"])
+def test_converged_kmeans_laws(spark, sf001, init):
+    rows = tiers.kmeans_assign(spark, sf001, init=init).collect()
     centers = {}
     for r in rows:
         centers.setdefault(r.cluster, []).append(r.z)
