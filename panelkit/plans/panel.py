@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.functions.presentation import round_doubles
@@ -18,16 +18,19 @@ from panelkit.operators import aggregates as agg
 from panelkit.operators.ordering import number_rows
 from panelkit.operators.panel import (
     OBSERVATION_COLUMNS,
+    PANEL_COLUMNS,
     current_panel,
     key_is_null,
+    latest_per_key,
     name_contains,
     select_indicators,
     unusable_rows,
+    usable_rows,
 )
 from panelkit.operators.panel import project_observations as project
 from panelkit.operators.panel import search_indicators as search
 from panelkit.plans.common import load_panel
-from panelkit.session import job_dir
+from panelkit.session import ensure_checkpoint_dir, job_dir
 from panelkit.sources.json_extract import read_json_extract, write_json_extract
 from panelkit.sources.panel_table import read_panel_table, write_panel_table
 from panelkit.sources.schemas import NAMED_EXTRACT, SERIES_EXTRACT
@@ -222,16 +225,52 @@ def death_rate_ranking(spark: SparkSession, data_dir: str, out_dir: str | None =
     return round_doubles(ranked.select("position", "country_code", "mean_value"))
 
 
-def panel_release_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the releases into ``<out>/panel`` in release order, one upsert each.
+def release_changes(observations: DataFrame) -> DataFrame:
+    """Per-release winners with their change status against the previous release.
 
-    Returns per release how many keys it inserted, revised or left unchanged.
-    After the last release the table equals ``ingest_panel``'s output.
+    Each release is reduced to one winning row per key (partial aggregation),
+    then a window per key, ordered by release, compares every winner with the
+    one before it; a window partition holds at most one row per release.
+    """
+    per_release = latest_per_key(
+        usable_rows(observations), key=["country_code", "indicator_code", "year", "release_tag"],
+        order=["loaded_at", "value", "country_name", "indicator_name"])
+    key = Window.partitionBy("country_code", "indicator_code", "year").orderBy("release_tag")
+    status = (
+        F.when(F.lag("release_tag").over(key).isNull(), "inserted")
+        .when(~F.col("value").eqNullSafe(F.lag("value").over(key)), "revised")
+        .otherwise("unchanged")
+    )
+    return per_release.withColumn("_status", status).withColumn(
+        "_last", F.lead("release_tag").over(key).isNull())
+
+
+def panel_release_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        method: str = "upsert") -> DataFrame:
+    """Merge the releases into ``<out>/panel`` in release order.
+
+    Returns per release how many keys it inserted, revised or left unchanged;
+    after the last release the table equals ``ingest_panel``'s output.
+
+    ``method='upsert'`` merges one release at a time into the table, rewriting
+    the indicator partitions each release touches, exactly as new releases are
+    merged as they arrive. ``method='replay'`` reaches the same counts and table
+    in one pass (each key's releases compared in a window, the last winner
+    written once), which is the cheaper way to rebuild a long history.
     """
     from panelkit.operators.upsert import merge_batch
 
     out = job_dir(spark, "panel_release_merge", out_dir)
     observations = read_table(spark, data_dir, "observations").where(~key_is_null())
+    schema = "release_tag string, inserted bigint, revised bigint, unchanged bigint"
+    if method == "replay":
+        ensure_checkpoint_dir(spark)
+        changes = release_changes(observations).checkpoint(eager=True)
+        write_panel_table(changes.where(F.col("_last")).select(*PANEL_COLUMNS), f"{out}/panel")
+        return changes.groupBy("release_tag").agg(
+            *[F.count_if(F.col("_status") == s).alias(s) for s in ("inserted", "revised", "unchanged")])
+    if method != "upsert":
+        raise ValueError("method must be 'upsert' or 'replay'")
     # One small job lists every release with the indicators it touches.
     touched: dict[str, list[str]] = {}
     for row in observations.select("release_tag", "indicator_code").distinct().collect():
@@ -241,5 +280,4 @@ def panel_release_merge(spark: SparkSession, data_dir: str, out_dir: str | None
         counts = merge_batch(spark, f"{out}/panel", f"{out}/staging", i,
                              observations.where(F.col("release_tag") == release), touched[release])
         report.append((release, counts.inserted, counts.revised, counts.unchanged))
-    return spark.createDataFrame(
-        report, "release_tag string, inserted bigint, revised bigint, unchanged bigint")
+    return spark.createDataFrame(report, schema)

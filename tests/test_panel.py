@@ -78,8 +78,9 @@ def test_search_ignores_word_case(spark, odd):
     assert lower == upper and len(lower) == 2
 
 
-def test_release_merge_matches_reference_sql_and_ingest(spark, odd, out_dir):
-    merged = panel.panel_release_merge(spark, odd, out_dir=out_dir)
+@pytest.mark.parametrize("method", ["upsert", "replay"])
+def test_release_merge_matches_reference_sql_and_ingest(spark, odd, out_dir, method):
+    merged = panel.panel_release_merge(spark, odd, out_dir=out_dir, method=method)
     assert_same_rows(merged, panel_sql.PANEL_RELEASE_MERGE_SQL, odd)
     final = read_panel_table(spark, out_dir + "/panel")
     assert normalise(final.collect()) == normalise(panel.ingest_panel(spark, odd).collect())
