@@ -38,11 +38,18 @@ def write_cluster_report(rows: DataFrame, path: str, measure_col: str, measure_n
     )
 
 
-def read_cluster_report(spark: SparkSession, path: str) -> DataFrame:
+def literal_path(path: str) -> str:
+    """Escape glob characters so a name such as ``[B]_1_report.txt`` is read as is."""
+    return "".join("\\" + ch if ch in "[]{}*?" else ch for ch in path)
+
+
+def read_cluster_report(spark: SparkSession, path: str, literal: bool = True) -> DataFrame:
     """Read a tier report, binding code, name, measure and cluster by position.
 
     LF and CRLF line ends, negative values and scientific notation all parse.
+    With ``literal`` the path's glob characters are taken literally.
     """
+    path = literal_path(path) if literal else path
     return (
         spark.read.schema(TIER_REPORT)
         .option("header", True)
