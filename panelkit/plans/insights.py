@@ -79,3 +79,43 @@ def area_rollup_check(spark: SparkSession, data_dir: str, indicator: str = DEFAU
         "country_code", "n_areas", F.col("mean_value").alias("country_mean"), "areas_mean",
         (F.col("areas_mean") - F.col("mean_value")).alias("gap"),
     ))
+
+
+def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator and economy: the most recent year with a value, and that value.
+
+    ``max_by`` inside one grouped aggregation; no window over the panel.
+    """
+    valued = load_panel(spark, data_dir).where(F.col("value").isNotNull())
+    return valued.groupBy("indicator_code", "country_code").agg(
+        F.max("year").alias("latest_year"),
+        F.max_by("value", "year").alias("latest_value"),
+    )
+
+
+def tier_transitions(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
+                     split_year: int = 2012, k: int = 3) -> DataFrame:
+    """Economies' flagship tiers before ``split_year`` and from it on, side by side.
+
+    Each period is tiered on its own (means, z-scores and the reproducible
+    k-means within the period); both periods run in the same k-means jobs as
+    two groups. Economies present in both periods are listed, with
+    ``changed`` true when their tier differs.
+    """
+    from panelkit.operators.tiers import scaled_means, tier
+
+    rows = select_indicators(load_panel(spark, data_dir), [indicator]).where(F.col("value").isNotNull())
+    period = F.when(F.col("year") < split_year, "before").otherwise("after")
+    means = (
+        rows.withColumn("period", period)
+        .groupBy("period", "country_code")
+        .agg(F.avg("value").alias("mean_value"))
+        .withColumnRenamed("period", "indicator_code")
+    )
+    tiers, _ = tier(scaled_means(means), "scaled_value", k=k)
+    before = tiers.where(F.col("indicator_code") == "before").select(
+        "country_code", F.col("cluster").alias("tier_before"))
+    after = tiers.where(F.col("indicator_code") == "after").select(
+        "country_code", F.col("cluster").alias("tier_after"))
+    return before.join(after, "country_code").withColumn(
+        "changed", F.col("tier_before") != F.col("tier_after"))

@@ -1,6 +1,6 @@
 """Reference SQL for the further panel analyses."""
 
-from panelkit.plans.sql_fragments import current_panel_cte
+from panelkit.plans.sql_fragments import current_panel_cte, kmeans_ctes
 
 INDICATOR_TREND_BY_ECONOMY_SQL = f"""WITH {current_panel_cte()}
 SELECT indicator_code, country_code, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year,
@@ -37,3 +37,27 @@ area_means AS (
 SELECT m.country_code, n_areas, round(m.mean_value, 6) AS country_mean, round(areas_mean, 6) AS areas_mean,
        round(areas_mean - m.mean_value, 6) AS gap
 FROM means m JOIN area_means am ON m.country_code = am.parent_code"""
+
+LATEST_VALUES_SQL = f"""WITH {current_panel_cte()}
+SELECT indicator_code, country_code, max(year) AS latest_year, arg_max(value, year) AS latest_value
+FROM panel WHERE value IS NOT NULL GROUP BY indicator_code, country_code"""
+
+
+def _period_tiers(period: str, condition: str) -> str:
+    """CTEs tiering one period of EN.POW.ACC.PC; names are suffixed with the period."""
+    body = f"""m_{period} AS (
+  SELECT country_code, avg(value) AS mean_value FROM panel
+  WHERE indicator_code = 'EN.POW.ACC.PC' AND value IS NOT NULL AND {condition} GROUP BY country_code),
+s_{period} AS (SELECT avg(mean_value) AS m, stddev_samp(mean_value) AS s FROM m_{period}),
+p_{period} AS (
+  SELECT m_{period}.*, CASE WHEN s > 0 THEN (mean_value - m) / s ELSE 0.0 END AS scaled_value
+  FROM m_{period} CROSS JOIN s_{period}),
+{kmeans_ctes(f'p_{period}', 'scaled_value', 3, suffix=f'_{period}')}"""
+    return body
+
+
+TIER_TRANSITIONS_SQL = f"""WITH {current_panel_cte()},
+{_period_tiers('before', 'year < 2012')},
+{_period_tiers('after', 'year >= 2012')}
+SELECT b.country_code, b.cluster AS tier_before, a.cluster AS tier_after, b.cluster <> a.cluster AS changed
+FROM labels_before b JOIN labels_after a USING (country_code)"""

@@ -27,3 +27,11 @@ def test_trend_slope_worked_case(spark, tmp_path):
     df.write.parquet(str(tmp_path / "observations.parquet"))
     got = {r.country_code: r.slope for r in insights.indicator_trend_by_economy(spark, str(tmp_path)).collect()}
     assert got == {"A": 2.0, "B": None}
+
+
+@pytest.mark.parametrize("job,sql", [
+    (insights.latest_values, insights_sql.LATEST_VALUES_SQL),
+    (insights.tier_transitions, insights_sql.TIER_TRANSITIONS_SQL),
+], ids=["latest_values", "tier_transitions"])
+def test_more_insights_match_reference_sql(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), sql, sf001)
