@@ -35,6 +35,8 @@ from panelkit.session import ensure_checkpoint_dir
 # Centre tables up to this many rows are broadcast to every task; the size is
 # known exactly on the driver (k rows per group). Larger ones are joined by key.
 BROADCAST_CENTRE_ROWS = 200_000
+# Up to this many groups the centres are passed as a literal map in the plan.
+LITERAL_GROUPS = 256
 CONVERGED_MAX_ROUNDS = 300
 
 
@@ -64,9 +66,35 @@ def _group_key(row, group_cols: Sequence[str]) -> tuple:
     return tuple(row[c] for c in group_cols)
 
 
-def _centre_frame(spark: SparkSession, group_schema: list[StructField], group_cols: Sequence[str],
-                  current: dict, previous: dict | None) -> DataFrame:
-    schema = StructType(group_schema + [
+_CENTRES_TYPE = "array<array<double>>"
+
+
+def _centres_literal(centres: list) -> Column:
+    return F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+
+
+def _with_centres(points: DataFrame, group_cols: Sequence[str], current: dict,
+                  previous: dict | None) -> DataFrame:
+    """Attach ``_centres`` (and ``_previous``) of each point's group.
+
+    Up to ``LITERAL_GROUPS`` groups the centres travel inside the plan as a
+    literal map keyed by the group, with no join at all; beyond that they are
+    a table joined by group key, broadcast when its row count (known exactly
+    on the driver) is small.
+    """
+    group_cols = list(group_cols)
+    if len(group_cols) == 1 and len(current) <= LITERAL_GROUPS:
+        key = F.col(group_cols[0])
+
+        def lookup(centres_by_group: dict) -> Column:
+            pairs = [x for g, cs in centres_by_group.items() for x in (F.lit(g[0]), _centres_literal(cs))]
+            return F.create_map(*pairs)[key]
+
+        before = lookup(previous) if previous is not None else F.lit(None).cast(_CENTRES_TYPE)
+        return points.where(key.isin([g[0] for g in current])).select(
+            "*", lookup(current).alias("_centres"), before.alias("_previous"))
+    spark = points.sparkSession
+    schema = StructType([points.schema[c] for c in group_cols] + [
         StructField("_centres", ArrayType(ArrayType(DoubleType())), False),
         StructField("_previous", ArrayType(ArrayType(DoubleType())), True),
     ])
@@ -77,7 +105,8 @@ def _centre_frame(spark: SparkSession, group_schema: list[StructField], group_co
     ]
     frame = spark.createDataFrame(rows, schema)
     n_rows = len(rows) * max((len(c) for c in current.values()), default=0)
-    return F.broadcast(frame) if n_rows <= BROADCAST_CENTRE_ROWS else frame
+    frame = F.broadcast(frame) if n_rows <= BROADCAST_CENTRE_ROWS else frame
+    return points.join(frame, group_cols)
 
 
 def spread_start(points: DataFrame, group_cols: Sequence[str], dim: int, k: int) -> dict:
@@ -118,7 +147,6 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
     carry = list(carry)
     points = (points.select(*group_cols, *carry, "features")
               .where(F.col("features").isNotNull()).checkpoint(eager=True))
-    group_schema = [points.schema[c] for c in group_cols]
 
     current = {key: [list(c) for c in cs] for key, cs in start.items()} if start \
         else spread_start(points, group_cols, dim, k)
@@ -131,10 +159,8 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
     active = set(current)
     while active and rounds < limit:
         rounds += 1
-        centres = _centre_frame(spark, group_schema, group_cols,
-                                {g: current[g] for g in active},
-                                None if previous is None else {g: previous[g] for g in active})
-        labelled = points.join(centres, group_cols).select(
+        labelled = _with_centres(points, group_cols, {g: current[g] for g in active},
+                                 None if previous is None else {g: previous[g] for g in active}).select(
             *group_cols, "features",
             nearest_centre(F.col("features"), F.col("_centres")).alias("_near"),
             F.when(F.col("_previous").isNotNull(),
@@ -177,20 +203,18 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
         previous, current = current, nxt
 
     if mode == "converged":
-        current = _ordered_nonempty(points, spark, group_schema, group_cols, current)
-    final = _centre_frame(spark, group_schema, group_cols, current, None)
-    labelled = points.join(final, group_cols).select(
+        current = _ordered_nonempty(points, group_cols, current)
+    labelled = _with_centres(points, group_cols, current, None).select(
         *group_cols, *carry, "features",
         nearest_centre(F.col("features"), F.col("_centres"))["j"].alias("cluster"),
     )
     return KMeansResult(labelled=labelled, centres=current, rounds=rounds)
 
 
-def _ordered_nonempty(points: DataFrame, spark: SparkSession, group_schema, group_cols, current: dict) -> dict:
+def _ordered_nonempty(points: DataFrame, group_cols, current: dict) -> dict:
     """Drop centres that attract no point and order the rest ascending."""
-    frame = _centre_frame(spark, group_schema, group_cols, current, None)
     used = (
-        points.join(frame, group_cols)
+        _with_centres(points, group_cols, current, None)
         .select(*group_cols, nearest_centre(F.col("features"), F.col("_centres"))["j"].alias("j"))
         .groupBy(*group_cols, "j").count()
         .collect()

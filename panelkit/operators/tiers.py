@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from panelkit.functions.stats import mean_ratio_shift, zscore
 from panelkit.operators.aggregates import economy_means
 from panelkit.operators.kmeans import KMeansResult, lloyd
+from panelkit.session import ensure_checkpoint_dir
 
 # Per-indicator statistics are collected (one row per indicator) and sent back
 # as a broadcast table only up to this many indicators; above it they are
@@ -29,35 +30,68 @@ _STATS_SCHEMA = StructType([
     StructField("_n", LongType(), False),
     StructField("_m", DoubleType(), True),
     StructField("_s", DoubleType(), True),
+    StructField("_lo", DoubleType(), True),
+    StructField("_hi", DoubleType(), True),
 ])
 
 
 def indicator_stats(means: DataFrame) -> DataFrame:
-    """n, mean and sample sd of the economies' means, one row per indicator."""
+    """n, mean, sample sd and extremes of the economies' means, one row per indicator."""
     return means.groupBy("indicator_code").agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg("mean_value").alias("_m"),
         F.stddev_samp("mean_value").alias("_s"),
+        F.min("mean_value").alias("_lo"),
+        F.max("mean_value").alias("_hi"),
     )
 
 
-def scaled_means(means: DataFrame) -> DataFrame:
-    """Add ``scaled_value`` (z-score) and ``shifted_value`` (x - m/s) per indicator.
-
-    Statistics are taken within each indicator over the rows of ``means``.
-    """
+def _scaled(means: DataFrame) -> tuple[DataFrame, list]:
     spark = means.sparkSession
     stats_rows = indicator_stats(means).collect()
     stats = spark.createDataFrame([tuple(r) for r in stats_rows], _STATS_SCHEMA)
     if len(stats_rows) <= BROADCAST_STATS_ROWS:
         stats = F.broadcast(stats)
     m, s = F.col("_m"), F.col("_s")
-    return (
+    scaled = (
         means.join(stats, "indicator_code")
         .withColumn("scaled_value", zscore(F.col("mean_value"), m, s))
         .withColumn("shifted_value", mean_ratio_shift(F.col("mean_value"), m, s))
-        .drop("_n", "_m", "_s")
+        .drop("_n", "_m", "_s", "_lo", "_hi")
     )
+    return scaled, stats_rows
+
+
+def scaled_means(means: DataFrame) -> DataFrame:
+    """Add ``scaled_value`` (z-score) and ``shifted_value`` (x - m/s) per indicator.
+
+    Statistics are taken within each indicator over the rows of ``means``.
+    """
+    return _scaled(means)[0]
+
+
+def _measure_of(measure: str, m: float | None, s: float | None):
+    """The driver-side twin of the scaling expressions, for one indicator."""
+    spread = s is not None and s > 0
+    if measure == "scaled_value":
+        return lambda x: (x - m) / s if spread else 0.0
+    if measure == "shifted_value":
+        return lambda x: x - (m / s if spread else 0.0)
+    return lambda x: x
+
+
+def spread_start_from_stats(stats_rows: list, measure: str, k: int) -> dict:
+    """The spread start per indicator from its collected extremes.
+
+    Scaling is monotone, so the measure's extremes are the scaled extremes of
+    the means, computed with the same double arithmetic as in Spark.
+    """
+    start = {}
+    for r in stats_rows:
+        f = _measure_of(measure, r["_m"], r["_s"])
+        lo, hi = f(r["_lo"]), f(r["_hi"])
+        start[(r["indicator_code"],)] = [[lo + (hi - lo) * (2 * j + 1) / (2 * k)] for j in range(k)]
+    return start
 
 
 def tier(rows: DataFrame, measure: str, k: int = 3, group_cols: Sequence[str] = ("indicator_code",),
@@ -76,9 +110,15 @@ def tier(rows: DataFrame, measure: str, k: int = 3, group_cols: Sequence[str] =
 
 def tier_means(panel: DataFrame, k: int = 3, measure: str = "scaled_value",
                mode: str = "reproducible") -> tuple[DataFrame, KMeansResult]:
-    """Means, scaled values and tiers of every indicator present in ``panel``."""
-    means = scaled_means(economy_means(panel))
-    return tier(means, measure, k=k, mode=mode)
+    """Means, scaled values and tiers of every indicator present in ``panel``.
+
+    The per-economy means are checkpointed once: the statistics and the
+    k-means points then read them instead of curating the panel twice.
+    """
+    ensure_checkpoint_dir(panel.sparkSession)
+    means = economy_means(panel).checkpoint(eager=True)
+    scaled, stats_rows = _scaled(means)
+    return tier(scaled, measure, k=k, mode=mode, start=spread_start_from_stats(stats_rows, measure, k))
 
 
 def centres_by_cluster(spark: SparkSession, result: KMeansResult, group_col: str = "indicator_code") -> DataFrame:
