@@ -36,7 +36,7 @@ from panelkit.session import ensure_checkpoint_dir
 # known exactly on the driver (k rows per group). Larger ones are joined by key.
 BROADCAST_CENTRE_ROWS = 200_000
 # Up to this many groups the centres are passed as a literal map in the plan.
-LITERAL_GROUPS = 256
+LITERAL_GROUPS = 8
 CONVERGED_MAX_ROUNDS = 300
 
 

@@ -129,13 +129,13 @@ def test_term_frequency_reuses_document_partitioning(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_kmeans_join_path_equals_literal_path(spark, sf001, monkeypatch):
+def test_kmeans_literal_path_equals_join_path(spark, sf001, monkeypatch):
     from panelkit.operators import kmeans
     means = tiers.economy_means(panel.load_panel(spark, sf001)).select(
         "indicator_code", "country_code", F.array("mean_value").alias("features"))
+    joined_first = {(r.indicator_code, r.country_code): r.cluster
+                    for r in lloyd(means, ["indicator_code"], dim=1, k=3, carry=["country_code"]).labelled.collect()}
+    monkeypatch.setattr(kmeans, "LITERAL_GROUPS", 10_000)
     literal = {(r.indicator_code, r.country_code): r.cluster
                for r in lloyd(means, ["indicator_code"], dim=1, k=3, carry=["country_code"]).labelled.collect()}
-    monkeypatch.setattr(kmeans, "LITERAL_GROUPS", 0)
-    joined = {(r.indicator_code, r.country_code): r.cluster
-              for r in lloyd(means, ["indicator_code"], dim=1, k=3, carry=["country_code"]).labelled.collect()}
-    assert literal == joined and len(literal) > 1000
+    assert literal == joined_first and len(literal) > 1000
