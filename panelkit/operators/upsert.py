@@ -48,13 +48,14 @@ def _staged(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, rows: DataFrame,
-                touched: list[str] | None = None) -> MergeCounts:
+                touched: list[str] | None = None, table_exists: bool | None = None) -> MergeCounts:
     """Merge usable ``rows`` into the panel table at ``table``; return change counts.
 
     A key is *inserted* when the table lacks it, *revised* when the winning
     row's value differs from the stored one (null differs from any number),
     *unchanged* otherwise. Rows that do not win leave the stored row in place.
-    ``touched`` lists the batch's indicator codes when the caller knows them.
+    ``touched`` lists the batch's indicator codes and ``table_exists`` says
+    whether the table has been written, when the caller knows.
     """
     stage = f"{staging}/batch={batch_id}"
     merged = _staged(spark, stage)
@@ -64,7 +65,9 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, ro
             touched = [r[0] for r in arriving.select("indicator_code").distinct().collect()]
         if not touched:
             return MergeCounts()
-        if panel_table_exists(spark, table):
+        if table_exists is None:
+            table_exists = panel_table_exists(spark, table)
+        if table_exists:
             stored = read_panel_table(spark, table).where(F.col("indicator_code").isin(touched))
         else:
             stored = spark.createDataFrame([], PANEL)

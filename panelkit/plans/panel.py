@@ -278,6 +278,7 @@ def panel_release_merge(spark: SparkSession, data_dir: str, out_dir: str | None
     report = []
     for i, release in enumerate(sorted(touched)):
         counts = merge_batch(spark, f"{out}/panel", f"{out}/staging", i,
-                             observations.where(F.col("release_tag") == release), touched[release])
+                             observations.where(F.col("release_tag") == release), touched[release],
+                             table_exists=i > 0)
         report.append((release, counts.inserted, counts.revised, counts.unchanged))
     return spark.createDataFrame(report, schema)

@@ -28,12 +28,18 @@ def start_panel_ingest(spark: SparkSession, source_dir: str, out: str, files_per
         .parquet(source_dir)
     )
 
+    # Whether the panel table exists is checked once, then remembered.
+    state = {"table_exists": None}
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch = batch.persist()
         try:
             unusable_rows(batch).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-            merge_batch(session, f"{out}/panel", f"{out}/staging", batch_id, batch)
+            counts = merge_batch(session, f"{out}/panel", f"{out}/staging", batch_id, batch,
+                                 table_exists=state["table_exists"])
+            if counts.inserted or counts.revised or counts.unchanged:
+                state["table_exists"] = True
         finally:
             batch.unpersist()
 
