@@ -98,8 +98,8 @@ def project_observations(panel: DataFrame) -> DataFrame:
 def holdout_split(rows: DataFrame, year: int = 2012, train: str = "rest") -> DataFrame:
     """Label rows ``test`` for the holdout year and ``train`` otherwise.
 
-    ``train='rest'`` keeps later years in training, as the original datasets
-    do; ``train='before'`` drops them for a leak-free forecast.
+    ``train='rest'`` keeps later years in training, as the established trend
+    datasets do; ``train='before'`` drops them for a leak-free forecast.
     """
     if train not in ("rest", "before"):
         raise ValueError("train must be 'rest' or 'before'")

@@ -51,7 +51,7 @@ def cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def cluster_report_shifted(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            indicator: str = DEFAULT_INDICATOR, k: int = 3,
                            measure_name: str = "AvgElectricity") -> DataFrame:
-    """Tiers on the mean shifted down by mean / sd, the form of the saved reports."""
+    """Tiers on the mean shifted down by mean / sd, the form of earlier tier reports."""
     out = job_dir(spark, "cluster_report_shifted", out_dir)
     tiers, _ = flagship_tiers(spark, data_dir, indicator, k, measure="shifted_value")
     write_cluster_report(tiers, f"{out}/report", "shifted_value", measure_name)

@@ -95,7 +95,7 @@ TABLES = {
     "profiles": PROFILES,
 }
 
-# JSON indicator extract: one record per observation, original field names.
+# JSON indicator extract: one record per observation, with the established field names.
 SERIES_EXTRACT = _schema(
     ("CountryCode", StringType()),
     ("Country", StringType()),

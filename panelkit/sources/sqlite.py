@@ -36,7 +36,7 @@ from pyspark.sql.types import StructType
 
 from panelkit.sources.schemas import OBSERVATIONS
 
-# Source columns of the original ``Indicators`` table, in the order of the
+# Source columns of an ``Indicators`` table in an indicator database, in the order of the
 # first six columns of the observations schema.
 INDICATOR_TABLE_COLUMNS = ("CountryName", "CountryCode", "IndicatorName", "IndicatorCode", "Year", "Value")
 
@@ -158,7 +158,7 @@ class SQLiteTableSource(DataSource):
 
 def read_sqlite_indicators(spark: SparkSession, path: str, table: str = "Indicators",
                            partitions: int = 8) -> DataFrame:
-    """The original indicator table as panel observations (no release columns)."""
+    """An ``Indicators`` table as panel observations (no release columns)."""
     spark.dataSource.register(SQLiteTableSource)
     schema = StructType(OBSERVATIONS.fields[:6])
     pushdown = spark.conf.get(PUSHDOWN_CONF, "false").lower() == "true"
