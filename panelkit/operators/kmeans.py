@@ -83,6 +83,9 @@ def _with_centres(points: DataFrame, group_cols: Sequence[str], current: dict,
     on the driver) is small.
     """
     group_cols = list(group_cols)
+    if not current:
+        none = F.lit(None).cast(_CENTRES_TYPE)
+        return points.where(F.lit(False)).select("*", none.alias("_centres"), none.alias("_previous"))
     if len(group_cols) == 1 and len(current) <= LITERAL_GROUPS:
         key = F.col(group_cols[0])
 

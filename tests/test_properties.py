@@ -139,3 +139,9 @@ def test_kmeans_literal_path_equals_join_path(spark, sf001, monkeypatch):
     literal = {(r.indicator_code, r.country_code): r.cluster
                for r in lloyd(means, ["indicator_code"], dim=1, k=3, carry=["country_code"]).labelled.collect()}
     assert literal == joined_first and len(literal) > 1000
+
+
+@pytest.mark.parametrize("job", [tiers.cluster_report, tiers.cluster_report_raw_k4, tiers.kmeans_assign,
+                                 tiers.country_tiers, tiers.cluster_tier_summary])
+def test_unknown_indicator_gives_empty_tiers(spark, sf0001, job):
+    assert job(spark, sf0001, indicator="NO.SUCH.CODE").count() == 0
