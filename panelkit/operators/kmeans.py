@@ -157,8 +157,8 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
     rounds = 0
     limit = max_rounds if mode == "reproducible" else CONVERGED_MAX_ROUNDS
     # Groups whose assignment stopped changing are at a fixed point: their
-    # centres are final and later rounds skip their points (the inner join
-    # with the centres of active groups drops them).
+    # centres are final, and later rounds attach centres to (and so read)
+    # only the points of groups still moving.
     active = set(current)
     while active and rounds < limit:
         rounds += 1
