@@ -97,3 +97,37 @@ def test_keyword_scores_equal_brute_force(spark, bodies, keyword):
     idf = math.log((n + 1) / (df + 1)) if df >= 2 else 0.0
     want = {i: round(tf * idf, 9) for i, tf in enumerate(tfs) if tf * idf > 0}
     assert got == want
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(observation, min_size=1, max_size=12), min_size=1, max_size=3))
+def test_upserts_equal_brute_force(spark, tmp_path_factory, batches):
+    from panelkit.operators.upsert import merge_batch
+    from panelkit.sources.panel_table import read_panel_table
+
+    out = str(tmp_path_factory.mktemp("upsert"))
+    stored: dict = {}
+    for i, rows in enumerate(batches):
+        counts = merge_batch(spark, out + "/panel", out + "/staging", i, spark.createDataFrame(rows, OBS_SCHEMA))
+        arriving: dict = {}
+        for r in rows:
+            if r[1] is None or r[3] is None or r[4] is None:
+                continue
+            key = (r[1], r[3], r[4])
+            if key not in arriving or _winner_key(r) > _winner_key(arriving[key]):
+                arriving[key] = r
+        want = {"inserted": 0, "revised": 0, "unchanged": 0}
+        for key, r in arriving.items():
+            old = stored.get(key)
+            if old is None:
+                want["inserted"] += 1
+            elif _winner_key(r) > _winner_key(old):
+                want["revised" if r[5] != old[5] else "unchanged"] += 1
+            else:
+                continue
+            stored[key] = r
+        assert (counts.inserted, counts.revised, counts.unchanged) == (
+            want["inserted"], want["revised"], want["unchanged"])
+    if stored:
+        got = normalise(read_panel_table(spark, out + "/panel").collect())
+        assert got == normalise((r[1], r[0], r[3], r[2], r[4], r[5], r[6], r[7]) for r in stored.values())
