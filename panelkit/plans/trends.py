@@ -82,9 +82,13 @@ def build_trend_datasets(spark: SparkSession, data_dir: str, out_dir: str | None
     return round_doubles(rows)
 
 
-def labeled(rows: DataFrame, year: int = HOLDOUT_YEAR) -> DataFrame:
-    """Label, t = year - holdout and the economy's index within its dataset."""
-    index = encode(rows)
+def labeled(rows: DataFrame, year: int = HOLDOUT_YEAR, index: DataFrame | None = None) -> DataFrame:
+    """Label, t = year - holdout and the economy's index within its dataset.
+
+    ``index`` (dataset, country_code, country_index) is built from ``rows``
+    when not given.
+    """
+    index = encode(rows) if index is None else index
     return rows.join(index, ["dataset", "country_code"]).select(
         "dataset", "split", "country_code", "year", F.col("value").alias("label"),
         (F.col("year") - year).alias("t"), "country_index")
@@ -111,15 +115,23 @@ def _datasets_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(name,) for name in TREND_DATASETS], schema)
 
 
-def forecast_models(spark: SparkSession, data_dir: str, train: str = "rest",
-                    year: int = HOLDOUT_YEAR) -> tuple[DataFrame, DataFrame]:
-    """(models per dataset, scored test rows) of the trend forecast."""
-    points = labeled(checkpointed_trend_rows(spark, data_dir, year), year)
+def forecast_from_rows(rows: DataFrame, train: str = "rest", year: int = HOLDOUT_YEAR
+                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(models per dataset, scored test rows, economy index) of the trend forecast."""
+    index = encode(rows)
+    points = labeled(rows, year, index)
     training = points.where(F.col("split") == "train")
     if train == "before":
         training = training.where(F.col("year") < year)
     models = fit_linear(training)
     scored = predict(points.where(F.col("split") == "test"), models)
+    return models, scored, index
+
+
+def forecast_models(spark: SparkSession, data_dir: str, train: str = "rest",
+                    year: int = HOLDOUT_YEAR) -> tuple[DataFrame, DataFrame]:
+    """(models per dataset, scored test rows) of the trend forecast."""
+    models, scored, _ = forecast_from_rows(checkpointed_trend_rows(spark, data_dir, year), train, year)
     return models, scored
 
 

@@ -25,7 +25,7 @@ from panelkit.operators.regression import (
 from panelkit.functions.presentation import rounded
 from panelkit.operators.regression import encode_category
 from panelkit.operators.sizing import broadcast_if_small
-from panelkit.plans.trends import HOLDOUT_YEAR, MODEL_DECIMALS, checkpointed_trend_rows, forecast_models
+from panelkit.plans.trends import HOLDOUT_YEAR, MODEL_DECIMALS, checkpointed_trend_rows, forecast_from_rows
 from panelkit.session import job_dir
 from panelkit.sources.schemas import TREND_ROWS
 
@@ -40,19 +40,21 @@ class TrendModel:
 
 
 def batch_model(spark: SparkSession, data_dir: str, dataset: str, year: int = HOLDOUT_YEAR) -> TrendModel:
-    """The batch forecast's model and economy index for one dataset."""
-    models, _ = forecast_models(spark, data_dir, "rest", year)
+    """The batch forecast's model and economy index for one dataset (one pass)."""
+    models, _, index = forecast_from_rows(checkpointed_trend_rows(spark, data_dir, year), "rest", year)
+    # Static side of every micro-batch's join: materialised once.
+    index = index.where(F.col("dataset") == dataset).select("country_code", "country_index").checkpoint(eager=True)
     row = models.where(F.col("dataset") == dataset).first()
-    index_rows = labeled_index(spark, data_dir, dataset, year)
     if row is None:
-        return TrendModel(dataset, None, None, None, index_rows)
-    return TrendModel(dataset, row["coef_year"], row["coef_index"], row["intercept"], index_rows)
+        return TrendModel(dataset, None, None, None, index)
+    return TrendModel(dataset, row["coef_year"], row["coef_index"], row["intercept"], index)
 
 
 def labeled_index(spark: SparkSession, data_dir: str, dataset: str, year: int = HOLDOUT_YEAR) -> DataFrame:
     """country_code -> country_index of one dataset, fixed before a stream starts."""
     rows = checkpointed_trend_rows(spark, data_dir, year)
-    return encode_category(rows).where(F.col("dataset") == dataset).select("country_code", "country_index")
+    index = encode_category(rows).where(F.col("dataset") == dataset).select("country_code", "country_index")
+    return index.checkpoint(eager=True)
 
 
 def _rows_stream(spark: SparkSession, source_dir: str, files_per_trigger: int) -> DataFrame:
