@@ -21,7 +21,9 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 
 
 def write_delimited(rows: DataFrame, path: str, sep: str = ";", partition_by: list[str] | None = None) -> None:
-    writer = rows.write.mode("overwrite").option("sep", sep).option("header", False)
+    """Write headerless rows; fields keep their leading and trailing spaces."""
+    writer = (rows.write.mode("overwrite").option("sep", sep).option("header", False)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

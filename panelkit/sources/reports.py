@@ -20,8 +20,9 @@ def write_cluster_report(rows: DataFrame, path: str, measure_col: str, measure_n
                          cluster_col: str = "cluster") -> None:
     """Write ``code;name;measure;cluster`` rows under a header naming the measure.
 
-    Spark's CSV writer quotes a field holding the separator or a quote, so
-    names with commas, apostrophes or quotes read back unchanged.
+    Spark's CSV writer quotes a field holding the separator or a quote, and
+    trimming is switched off, so names with commas, apostrophes, quotes or
+    edge spaces read back unchanged.
     """
     (
         rows.select(
@@ -34,6 +35,8 @@ def write_cluster_report(rows: DataFrame, path: str, measure_col: str, measure_n
         .write.mode("overwrite")
         .option("header", True)
         .option("sep", ";")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -21,6 +21,7 @@ REPORT_ROWS = [
     ("CIV", "Côte d'Ivoire", -0.77, 0),
     ("ZAR", 'Congo "Kinshasa"', 2.4e13, 1),
     ("ISL", "Ísland", 1e-7, 0),
+    ("ALA", " Aland  ", 3.0, 1),
 ]
 
 
@@ -76,3 +77,14 @@ def test_documents_keep_edges_and_quotes(spark, tmp_path):
     write_documents(df, path)
     got = sorted(map(tuple, read_documents(spark, path).collect()))
     assert got == [(1, '"Quoted" start [x]', "  body with tabs  and lines  "), (2, None, None), (3, "t", "ünï cödé")]
+
+
+def test_delimited_round_trip_keeps_edge_spaces(spark, tmp_path):
+    from panelkit.sources.delimited import read_delimited, write_delimited
+    from panelkit.sources.schemas import FRIEND_RECORDS
+    # Made-up people: edge spaces, an apostrophe, a hyphen, non-ASCII letters, nulls.
+    rows = [(1, " Ann ", 30, 5), (2, "O'Neil-Smith", None, 7), (3, "Zoë", 41, None), (4, "Jo Ann", 18, 0)]
+    df = spark.createDataFrame(rows, "person_id bigint, name string, age int, num_friends int")
+    path = str(tmp_path / "friends")
+    write_delimited(df, path, sep=",")
+    assert sorted(map(tuple, read_delimited(spark, path, FRIEND_RECORDS, sep=",").collect())) == rows
