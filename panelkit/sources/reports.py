@@ -49,8 +49,8 @@ def literal_path(path: str) -> str:
 def read_cluster_report(spark: SparkSession, path: str, literal: bool = True) -> DataFrame:
     """Read a tier report, binding code, name, measure and cluster by position.
 
-    LF and CRLF line ends, negative values and scientific notation all parse.
-    With ``literal`` the path's glob characters are taken literally.
+    LF and CRLF line ends, negative values and scientific notation all parse,
+    and a quoted name may span lines. With ``literal`` the path's glob characters are taken literally.
     """
     path = literal_path(path) if literal else path
     return (
@@ -58,6 +58,7 @@ def read_cluster_report(spark: SparkSession, path: str, literal: bool = True) ->
         .option("header", True)
         .option("sep", ";")
         .option("enforceSchema", True)
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -22,6 +22,7 @@ REPORT_ROWS = [
     ("ZAR", 'Congo "Kinshasa"', 2.4e13, 1),
     ("ISL", "Ísland", 1e-7, 0),
     ("ALA", " Aland  ", 3.0, 1),
+    ("NLN", "Two\nLines; Rep.", 4.0, 2),
 ]
 
 
