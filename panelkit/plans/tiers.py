@@ -128,6 +128,17 @@ def country_tiers(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_I
                                       "mean_value", "scaled_value", "cluster"))
 
 
+def region_tier_profile(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
+                        k: int = 3) -> DataFrame:
+    """How many sovereign countries of each region and income group fall in
+    each tier of ``country_tiers``, with their average mean."""
+    tiers = country_tiers(spark, data_dir, indicator, k)
+    return round_doubles(tiers.groupBy("region", "income_group", "cluster").agg(
+        F.count(F.lit(1)).alias("n_countries"),
+        F.avg("mean_value").alias("avg_mean"),
+    ))
+
+
 def standardize(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Each economy's mean and its z-score against all economies' means."""
     means = scaled_means(economy_means(select_indicators(load_panel(spark, data_dir), [indicator])))

@@ -1,6 +1,6 @@
 """Reference SQL for the tier jobs (defaults: EN.POW.ACC.PC, k = 3)."""
 
-from panelkit.plans.sql_fragments import current_panel_cte, flagship_sql, scaled_means_ctes
+from panelkit.plans.sql_fragments import current_panel_cte, flagship_sql, kmeans_ctes, scaled_means_ctes
 
 CLUSTER_REPORT_SQL = flagship_sql(
     "SELECT country_code, country_name, round(mean_value, 6) AS mean_value, "
@@ -42,3 +42,21 @@ SELECT country_code, round(mean_value, 6) AS mean_value, round(scaled_value, 6)
 SHIFT_BY_MEAN_RATIO_SQL = f"""WITH {current_panel_cte()},
 {scaled_means_ctes('EN.POW.ACC.PC')}
 SELECT country_code, round(mean_value, 6) AS mean_value, round(shifted_value, 6) AS shifted FROM pts"""
+
+_COUNTRY_TIERS = f"""WITH {current_panel_cte()},
+cpanel AS (
+  SELECT * FROM panel
+  WHERE country_code IN (SELECT country_code FROM countries WHERE is_aggregate = false)),
+{scaled_means_ctes('EN.POW.ACC.PC', panel='cpanel')},
+{kmeans_ctes('pts', 'scaled_value', 3)},
+tiers AS (SELECT pts.*, labels.cluster FROM pts JOIN labels USING (country_code)),
+named AS (SELECT t.*, c.short_name, c.region, c.income_group FROM tiers t JOIN countries c USING (country_code))"""
+
+COUNTRY_TIERS_SQL = _COUNTRY_TIERS + """
+SELECT country_code, short_name, region, income_group, round(mean_value, 6) AS mean_value,
+       round(scaled_value, 6) AS scaled_value, cluster
+FROM named"""
+
+REGION_TIER_PROFILE_SQL = _COUNTRY_TIERS + """
+SELECT region, income_group, cluster, count(*) AS n_countries, round(avg(mean_value), 6) AS avg_mean
+FROM named GROUP BY region, income_group, cluster"""

@@ -18,6 +18,8 @@ CASES = [
     (tiers.standardize, tiers_sql.STANDARDIZE_SQL),
     (tiers.shift_by_mean_ratio, tiers_sql.SHIFT_BY_MEAN_RATIO_SQL),
     (tiers.scan_cluster_report, tiers_sql.SCAN_CLUSTER_REPORT_SQL),
+    (tiers.country_tiers, tiers_sql.COUNTRY_TIERS_SQL),
+    (tiers.region_tier_profile, tiers_sql.REGION_TIER_PROFILE_SQL),
 ]
 
 
