@@ -37,31 +37,39 @@ pts AS (
   FROM means CROSS JOIN stats)"""
 
 
-def kmeans_ctes(points: str, value: str, k: int, rounds: int = 20, suffix: str = "") -> str:
+def kmeans_ctes(points: str, value: str, k: int, rounds: int = 20, suffix: str = "",
+                group: str | None = None) -> str:
     """CTEs c0..c{rounds}: centres after each round; ``labels`` the final assignment.
 
     ``suffix`` is appended to every CTE name, so several runs fit in one query.
+    With ``group`` every group of ``points`` is clustered on its own.
     """
     def c(r):
         return f"c{r}{suffix}"
 
+    g_sel = f"{group}, " if group else ""
+    g_pts = f"p.{group}, " if group else ""
+    g_join = f"ON p.{group} = c.{group}" if group else "ON true"
+    g_c = f"c.{group}, " if group else ""
+    g_a = f"AND a.{group} = c.{group}" if group else ""
     parts = [
         f"""{c(0)} AS (
-  SELECT j, lo + (hi - lo) * (2 * j + 1) / {2 * k}.0 AS c
-  FROM (SELECT min({value}) AS lo, max({value}) AS hi FROM {points}) CROSS JOIN range({k}) t(j))"""
+  SELECT {g_sel}j, lo + (hi - lo) * (2 * j + 1) / {2 * k}.0 AS c
+  FROM (SELECT {g_sel}min({value}) AS lo, max({value}) AS hi FROM {points} {"GROUP BY " + group if group else ""})
+  CROSS JOIN range({k}) t(j))"""
     ]
     for r in range(1, rounds + 1):
         parts.append(f"""a{r}{suffix} AS (
-  SELECT p.country_code, p.{value} AS x,
+  SELECT {g_pts}p.country_code, p.{value} AS x,
          first(c.j ORDER BY (p.{value} - c.c) * (p.{value} - c.c), c.j) AS j
-  FROM {points} p CROSS JOIN {c(r - 1)} c GROUP BY p.country_code, p.{value})""")
+  FROM {points} p JOIN {c(r - 1)} c {g_join} GROUP BY {g_pts}p.country_code, p.{value})""")
         parts.append(f"""{c(r)} AS (
-  SELECT c.j, coalesce(avg(a.x), c.c) AS c
-  FROM {c(r - 1)} c LEFT JOIN a{r}{suffix} a ON a.j = c.j GROUP BY c.j, c.c)""")
+  SELECT {g_c}c.j, coalesce(avg(a.x), c.c) AS c
+  FROM {c(r - 1)} c LEFT JOIN a{r}{suffix} a ON a.j = c.j {g_a} GROUP BY {g_c}c.j, c.c)""")
     parts.append(f"""labels{suffix} AS (
-  SELECT p.country_code,
+  SELECT {g_pts}p.country_code,
          CAST(first(c.j ORDER BY (p.{value} - c.c) * (p.{value} - c.c), c.j) AS INTEGER) AS cluster
-  FROM {points} p CROSS JOIN {c(rounds)} c GROUP BY p.country_code)""")
+  FROM {points} p JOIN {c(rounds)} c {g_join} GROUP BY {g_pts}p.country_code)""")
     return ",\n".join(parts)
 
 

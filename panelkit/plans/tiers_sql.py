@@ -60,3 +60,17 @@ FROM named"""
 REGION_TIER_PROFILE_SQL = _COUNTRY_TIERS + """
 SELECT region, income_group, cluster, count(*) AS n_countries, round(avg(mean_value), 6) AS avg_mean
 FROM named GROUP BY region, income_group, cluster"""
+
+CLUSTER_ALL_INDICATORS_SQL = f"""WITH {current_panel_cte()},
+means AS (
+  SELECT indicator_code, country_code, avg(value) AS mean_value
+  FROM panel WHERE value IS NOT NULL GROUP BY indicator_code, country_code),
+stats AS (
+  SELECT indicator_code, avg(mean_value) AS m, stddev_samp(mean_value) AS s FROM means GROUP BY indicator_code),
+pts AS (
+  SELECT means.*, CASE WHEN s > 0 THEN (mean_value - m) / s ELSE 0.0 END AS scaled_value
+  FROM means JOIN stats USING (indicator_code)),
+{kmeans_ctes('pts', 'scaled_value', 3, group='indicator_code')}
+SELECT indicator_code, country_code, round(mean_value, 6) AS mean_value, round(scaled_value, 6) AS scaled_value,
+       cluster
+FROM pts JOIN labels USING (indicator_code, country_code)"""

@@ -20,6 +20,7 @@ CASES = [
     (tiers.scan_cluster_report, tiers_sql.SCAN_CLUSTER_REPORT_SQL),
     (tiers.country_tiers, tiers_sql.COUNTRY_TIERS_SQL),
     (tiers.region_tier_profile, tiers_sql.REGION_TIER_PROFILE_SQL),
+    (tiers.cluster_all_indicators, tiers_sql.CLUSTER_ALL_INDICATORS_SQL),
 ]
 
 
