@@ -73,6 +73,29 @@ def kmeans_ctes(points: str, value: str, k: int, rounds: int = 20, suffix: str =
     return ",\n".join(parts)
 
 
+def kmeans_features_ctes(points: str, values: list[str], k: int, rounds: int = 20) -> str:
+    """The reproducible k-means over several feature columns (Euclidean distance);
+    CTEs f0..f{rounds} hold the centres, ``labels`` the final assignment."""
+    dist = " + ".join(f"(p.{v} - c.c_{i}) * (p.{v} - c.c_{i})" for i, v in enumerate(values))
+    start = ", ".join(f"lo_{i} + (hi_{i} - lo_{i}) * (2 * j + 1) / {2 * k}.0 AS c_{i}" for i in range(len(values)))
+    extremes = ", ".join(f"min({v}) AS lo_{i}, max({v}) AS hi_{i}" for i, v in enumerate(values))
+    xs = ", ".join(f"p.{v} AS x_{i}" for i, v in enumerate(values))
+    xs_group = ", ".join(f"p.{v}" for v in values)
+    moved = ", ".join(f"coalesce(avg(a.x_{i}), c.c_{i}) AS c_{i}" for i in range(len(values)))
+    parts = [f"""f0 AS (SELECT j, {start} FROM (SELECT {extremes} FROM {points}) CROSS JOIN range({k}) t(j))"""]
+    for r in range(1, rounds + 1):
+        parts.append(f"""g{r} AS (
+  SELECT p.country_code, {xs}, first(c.j ORDER BY {dist}, c.j) AS j
+  FROM {points} p CROSS JOIN f{r - 1} c GROUP BY p.country_code, {xs_group})""")
+        parts.append(f"""f{r} AS (
+  SELECT c.j, {moved}
+  FROM f{r - 1} c LEFT JOIN g{r} a ON a.j = c.j GROUP BY c.j, {", ".join(f"c.c_{i}" for i in range(len(values)))})""")
+    parts.append(f"""labels AS (
+  SELECT p.country_code, CAST(first(c.j ORDER BY {dist}, c.j) AS INTEGER) AS cluster
+  FROM {points} p CROSS JOIN f{rounds} c GROUP BY p.country_code)""")
+    return ",\n".join(parts)
+
+
 def flagship_sql(select: str, indicator: str = "EN.POW.ACC.PC", k: int = 3,
                  measure: str = "scaled_value", extra_ctes: str = "") -> str:
     """``WITH`` prefix ending in ``tiers`` (pts + cluster), then ``select``."""

@@ -1,6 +1,12 @@
 """Reference SQL for the tier jobs (defaults: EN.POW.ACC.PC, k = 3)."""
 
-from panelkit.plans.sql_fragments import current_panel_cte, flagship_sql, kmeans_ctes, scaled_means_ctes
+from panelkit.plans.sql_fragments import (
+    current_panel_cte,
+    flagship_sql,
+    kmeans_ctes,
+    kmeans_features_ctes,
+    scaled_means_ctes,
+)
 
 CLUSTER_REPORT_SQL = flagship_sql(
     "SELECT country_code, country_name, round(mean_value, 6) AS mean_value, "
@@ -74,3 +80,32 @@ pts AS (
 SELECT indicator_code, country_code, round(mean_value, 6) AS mean_value, round(scaled_value, 6) AS scaled_value,
        cluster
 FROM pts JOIN labels USING (indicator_code, country_code)"""
+
+_FEATURES = f"""WITH {current_panel_cte()},
+means AS (
+  SELECT country_code,
+         avg(value) FILTER (WHERE indicator_code = 'EN.POW.ACC.PC') AS f0,
+         avg(value) FILTER (WHERE indicator_code = 'EN.FUEL.CLN.PC') AS f1
+  FROM panel WHERE value IS NOT NULL AND indicator_code IN ('EN.POW.ACC.PC', 'EN.FUEL.CLN.PC')
+  GROUP BY country_code),
+complete AS (SELECT * FROM means WHERE f0 IS NOT NULL AND f1 IS NOT NULL)"""
+
+ASSEMBLE_FEATURES_SQL = _FEATURES + """
+SELECT country_code, [round(f0, 6), round(f1, 6)] AS features FROM complete"""
+
+KMEANS_REPRODUCIBLE_SQL = _FEATURES + f""",
+stats AS (SELECT avg(f0) AS m0, stddev_samp(f0) AS s0, avg(f1) AS m1, stddev_samp(f1) AS s1 FROM complete),
+zpts AS (
+  SELECT country_code,
+         CASE WHEN s0 > 0 THEN (f0 - m0) / s0 ELSE 0.0 END AS z0,
+         CASE WHEN s1 > 0 THEN (f1 - m1) / s1 ELSE 0.0 END AS z1
+  FROM complete CROSS JOIN stats),
+{kmeans_features_ctes('zpts', ['z0', 'z1'], 3)}
+SELECT country_code, cluster FROM labels"""
+
+CLUSTER_MAP_LAYERS_SQL = flagship_sql(
+    """SELECT country_code AS location, country_name AS label, 'value' AS layer, round(mean_value, 6) AS z
+FROM tiers
+UNION ALL
+SELECT country_code, country_name, 'cluster', CAST(cluster AS DOUBLE) FROM tiers""",
+    k=4, measure="mean_value")

@@ -21,6 +21,9 @@ CASES = [
     (tiers.country_tiers, tiers_sql.COUNTRY_TIERS_SQL),
     (tiers.region_tier_profile, tiers_sql.REGION_TIER_PROFILE_SQL),
     (tiers.cluster_all_indicators, tiers_sql.CLUSTER_ALL_INDICATORS_SQL),
+    (tiers.assemble_features, tiers_sql.ASSEMBLE_FEATURES_SQL),
+    (tiers.kmeans_reproducible, tiers_sql.KMEANS_REPRODUCIBLE_SQL),
+    (tiers.cluster_map_layers, tiers_sql.CLUSTER_MAP_LAYERS_SQL),
 ]
 
 
