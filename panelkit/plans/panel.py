@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.presentation import round_doubles
 from panelkit.operators import aggregates as agg
 from panelkit.operators.ordering import number_rows
+from panelkit.operators.sizing import broadcast_if_small
 from panelkit.operators.panel import (
     OBSERVATION_COLUMNS,
     PANEL_COLUMNS,
@@ -63,27 +64,32 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that break a validation rule, with the first rule broken.
 
     Rules in order: null_key, unknown_indicator, unknown_economy, bad_value.
-    Codes are looked up with left joins on unique keys; Spark broadcasts the
-    catalogues when their estimated size allows and shuffles otherwise.
+    The observations are never shuffled for the lookups: their distinct codes
+    (a small aggregate) are anti-joined with the catalogues, and only the
+    unknown codes, counted first and broadcast when few, are joined back.
     """
     observations = read_table(spark, data_dir, "observations")
-    catalog = read_table(spark, data_dir, "indicator_catalog").select(
-        F.col("indicator_code").alias("_ic"), F.lit(True).alias("_known_indicator"))
-    countries = read_table(spark, data_dir, "countries").select(
-        F.col("country_code").alias("_cc"), F.lit(True).alias("_known_country"))
-    areas = read_table(spark, data_dir, "areas").select(
-        F.col("area_code").alias("_ac"), F.lit(True).alias("_known_area"))
+    catalog = read_table(spark, data_dir, "indicator_catalog").select(F.col("indicator_code").alias("_code"))
+    economies = (
+        read_table(spark, data_dir, "countries").select(F.col("country_code").alias("_code"))
+        .unionByName(read_table(spark, data_dir, "areas").select(F.col("area_code").alias("_code")))
+    )
+
+    def unknown(column: str, known: DataFrame, flag: str) -> DataFrame:
+        codes = observations.where(F.col(column).isNotNull()).select(column).distinct()
+        missing = codes.join(known, codes[column] == known["_code"], "left_anti")
+        return broadcast_if_small(missing.select(column, F.lit(True).alias(flag)))
+
     flagged = (
         observations
-        .join(catalog, observations.indicator_code == catalog._ic, "left")
-        .join(countries, observations.country_code == countries._cc, "left")
-        .join(areas, observations.country_code == areas._ac, "left")
+        .join(unknown("indicator_code", catalog, "_unknown_indicator"), "indicator_code", "left")
+        .join(unknown("country_code", economies, "_unknown_economy"), "country_code", "left")
     )
     value = F.col("value")
     reason = (
         F.when(key_is_null(), "null_key")
-        .when(F.col("_known_indicator").isNull(), "unknown_indicator")
-        .when(F.col("_known_country").isNull() & F.col("_known_area").isNull(), "unknown_economy")
+        .when(F.col("_unknown_indicator"), "unknown_indicator")
+        .when(F.col("_unknown_economy"), "unknown_economy")
         .when(F.isnan(value) | (F.abs(value) == float("inf")), "bad_value")
     )
     return (

@@ -98,3 +98,21 @@ def test_jobs_read_a_curated_panel_when_named(spark, odd, out_dir):
         assert_same_rows(curated, panel_sql.MEAN_BY_KEY_SQL, odd)
     finally:
         spark.conf.unset(CURATED_PANEL_CONF)
+
+
+def test_quarantine_flags_made_up_bad_rows(spark, tmp_path, odd):
+    # Made-up rows: an unknown indicator, an unknown economy, NaN and infinite values, a null key.
+    for name in ("indicator_catalog", "countries", "areas"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    good = spark.read.parquet(odd + "/observations.parquet").where(
+        F.col("year").isNotNull() & F.col("value").isNotNull()).limit(1).collect()[0]
+    base = good.asDict()
+    bad = [dict(base, indicator_code="NO.SUCH"), dict(base, country_code="ZZZ-9"),
+           dict(base, value=float("nan")), dict(base, value=float("inf")), dict(base, year=None),
+           dict(base, indicator_code="NO.SUCH", value=float("nan"))]
+    rows = [base] + bad
+    spark.createDataFrame(rows, spark.read.parquet(odd + "/observations.parquet").schema) \
+        .write.parquet(str(tmp_path / "observations.parquet"))
+    got = sorted(r.reason for r in panel.quarantine_report(spark, str(tmp_path)).collect())
+    assert got == sorted(["unknown_indicator", "unknown_economy", "bad_value", "bad_value", "null_key",
+                          "unknown_indicator"])
