@@ -29,6 +29,7 @@ def _value(text: str):
 
 
 def resolve(name: str):
+    """The job function ``panelkit.<module>.<function>`` named by ``name``."""
     module, _, function = name.rpartition(".")
     if not module:
         raise SystemExit("name the job as <module>.<function>, for example plans.tiers.cluster_report")
@@ -39,6 +40,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, write or show its result."""
     parser = argparse.ArgumentParser(prog="panelkit", description="Run one panelkit job.")
     parser.add_argument("job", help="<module>.<function>, e.g. plans.tiers.cluster_report")
     parser.add_argument("data_dir", help="folder holding the input Parquet tables")

@@ -12,6 +12,7 @@ REPORT_DECIMALS = 6
 
 
 def rounded(column: str | Column, places: int = REPORT_DECIMALS) -> Column:
+    """``column`` rounded half up to ``places`` decimals."""
     col = F.col(column) if isinstance(column, str) else column
     return F.round(col, places)
 

@@ -41,6 +41,7 @@ CONVERGED_MAX_ROUNDS = 300
 
 
 def squared_distance(features: Column, centre: Column) -> Column:
+    """Squared Euclidean distance between two equally long arrays."""
     return F.aggregate(
         F.zip_with(features, centre, lambda a, b: (a - b) * (a - b)),
         F.lit(0.0),
@@ -57,6 +58,7 @@ def nearest_centre(features: Column, centres: Column) -> Column:
 
 @dataclass
 class KMeansResult:
+    """Labelled points, final centres per group and the number of rounds run."""
     labelled: DataFrame          # group columns, features, cluster
     centres: dict                # group key tuple -> list of k centres (lists of floats)
     rounds: int

@@ -31,6 +31,7 @@ WINNER_ORDER = ["release_tag", "loaded_at", "value", "country_name", "indicator_
 
 
 def key_is_null() -> Column:
+    """True for rows missing country_code, indicator_code or year."""
     return F.col("country_code").isNull() | F.col("indicator_code").isNull() | F.col("year").isNull()
 
 
@@ -40,6 +41,7 @@ def usable_rows(observations: DataFrame) -> DataFrame:
 
 
 def unusable_rows(observations: DataFrame) -> DataFrame:
+    """Rows without a full key: the quarantine."""
     return observations.where(key_is_null())
 
 

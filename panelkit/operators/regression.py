@@ -68,6 +68,7 @@ def fit_linear(points: DataFrame, group: Sequence[str] = ("dataset",)) -> DataFr
 
 
 def prediction(t: Column, index: Column) -> Column:
+    """The model's value for features ``t`` and ``index``."""
     return F.col("intercept") + F.col("coef_year") * t + F.col("coef_index") * index
 
 
@@ -89,6 +90,7 @@ def r2_aggregates(label: str = "label", pred: str = "prediction") -> list[Column
 
 
 def r2_from_aggregates(df: DataFrame) -> DataFrame:
+    """Replace the SSE and SST aggregates by ``r2``."""
     return df.withColumn("r2", r_squared(F.col("_sse"), F.col("_sst"))).drop("_sse", "_sst")
 
 

@@ -122,6 +122,7 @@ def tier_means(panel: DataFrame, k: int = 3, measure: str = "scaled_value",
 
 
 def centres_by_cluster(spark: SparkSession, result: KMeansResult, group_col: str = "indicator_code") -> DataFrame:
+    """One row per (group, cluster) with its one-dimensional centre."""
     rows = [(key[0], j, float(c[0])) for key, cs in result.centres.items() for j, c in enumerate(cs)]
     schema = StructType([
         StructField(group_col, StringType(), False),

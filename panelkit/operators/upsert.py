@@ -31,6 +31,7 @@ _STATUSES = ("inserted", "revised", "unchanged")
 
 @dataclass
 class MergeCounts:
+    """Keys a merged batch inserted, revised or left unchanged."""
     inserted: int = 0
     revised: int = 0
     unchanged: int = 0

@@ -214,6 +214,7 @@ def read_series_extract(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_named_extract(spark: SparkSession, path: str) -> DataFrame:
+    """A multi-indicator JSON extract as typed rows."""
     return read_json_extract(spark, path, NAMED_EXTRACT).select(
         F.col("CountryCode").alias("country_code"), F.col("Country").alias("country"),
         F.col("IndicatorCode").alias("indicator_code"), F.col("Year").alias("year"),

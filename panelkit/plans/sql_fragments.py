@@ -10,6 +10,7 @@ from __future__ import annotations
 
 
 def current_panel_cte(name: str = "panel") -> str:
+    """CTE ``name``: one current row per (country_code, indicator_code, year)."""
     return f"""{name} AS (
   SELECT country_code, country_name, indicator_code, indicator_name, year, value, release_tag,
          CAST(loaded_at AS TIMESTAMP) AS loaded_at

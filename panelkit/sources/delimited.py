@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
+    """Headerless rows bound to ``schema`` by position; empty fields read as null."""
     return (
         spark.read.schema(schema)
         .option("sep", sep)

@@ -21,6 +21,7 @@ def flatten_field(column: str | Column) -> Column:
 
 def write_documents(articles: DataFrame, path: str, id_col: str = "article_id",
                     title_col: str = "title", body_col: str = "body") -> None:
+    """One line per article: id, title, body separated by tabs; nulls as empty fields."""
     line = F.concat_ws(
         "\t",
         F.col(id_col).cast("string"),
@@ -31,6 +32,7 @@ def write_documents(articles: DataFrame, path: str, id_col: str = "article_id",
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """doc_id, title and body of every line, split on tabs."""
     fields = F.split(F.col("value"), "\t", -1)
 
     def field(i: int) -> Column:

@@ -12,8 +12,10 @@ from pyspark.sql.types import StructType
 
 
 def write_json_extract(records: DataFrame, path: str) -> None:
+    """Write ``records`` as JSON Lines part files, replacing ``path``."""
     records.write.mode("overwrite").json(path)
 
 
 def read_json_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """JSON Lines or array-per-line files bound to ``schema``."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)

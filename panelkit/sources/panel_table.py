@@ -35,10 +35,12 @@ def write_panel_table(panel: DataFrame, path: str, mode: str = "overwrite", dyna
 
 
 def read_panel_table(spark: SparkSession, path: str) -> DataFrame:
+    """The curated panel table in panel column order."""
     return spark.read.schema(PANEL).parquet(path).select(*PANEL_COLUMNS)
 
 
 def panel_table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a panel table has been written at ``path``."""
     try:
         spark.read.schema(PANEL).parquet(path).limit(0).collect()
         return True

@@ -71,5 +71,6 @@ def write_centres_line(spark: SparkSession, centres: Sequence[float], path: str)
 
 
 def read_centres_line(spark: SparkSession, path: str) -> list[float]:
+    """The centres written by ``write_centres_line``."""
     row = spark.read.text(path).first()
     return [] if row is None or not row[0] else [float(x) for x in row[0].split(";")]

@@ -48,6 +48,7 @@ PUSHDOWN_CONF = "spark.sql.python.filterPushdown.enabled"
 
 
 class RowidRange(InputPartition):
+    """One slice of the table: row ids ``low`` to ``high`` inclusive."""
     def __init__(self, low: int, high: int):
         self.low, self.high = low, high
 
@@ -61,6 +62,7 @@ def _connect(path: str) -> sqlite3.Connection:
 
 
 class SQLiteTableReader(DataSourceReader):
+    """Reads row-id slices of one table, each into Arrow batches."""
     def __init__(self, options: dict, schema: StructType):
         self.path = options["path"]
         self.table = options.get("table", "Indicators")

@@ -8,6 +8,7 @@ from panelkit.sources.schemas import TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

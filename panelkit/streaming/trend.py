@@ -32,6 +32,7 @@ from panelkit.sources.schemas import TREND_ROWS
 
 @dataclass
 class TrendModel:
+    """A fitted trend model of one dataset and its economy index."""
     dataset: str
     coef_year: float | None
     coef_index: float | None
