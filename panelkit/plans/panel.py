@@ -179,8 +179,9 @@ def extract_indicator_series(spark: SparkSession, data_dir: str, out_dir: str |
     """One indicator's current rows in name order; saved as ``<out>/<code>.json``."""
     out = job_dir(spark, "extract_indicator_series", out_dir)
     rows = series_rows(spark, data_dir, indicator)
+    # number_rows leaves the partitions in global order, so the part files are in order too.
     write_json_extract(
-        rows.orderBy("position").select(
+        rows.select(
             F.col("country_code").alias("CountryCode"), F.col("country").alias("Country"),
             F.col("year").alias("Year"), F.col("value").alias("Value")),
         f"{out}/{indicator}.json",
@@ -197,7 +198,7 @@ def extract_indicators_by_name(spark: SparkSession, data_dir: str, out_dir: str
     rows = number_rows(rows, [F.asc_nulls_last("country"), F.asc("country_code"),
                               F.asc("indicator_code"), F.asc("year")])
     write_json_extract(
-        rows.orderBy("position").select(
+        rows.select(
             F.col("country_code").alias("CountryCode"), F.col("country").alias("Country"),
             F.col("indicator_code").alias("IndicatorCode"), F.col("year").alias("Year"),
             F.col("value").alias("Value")),

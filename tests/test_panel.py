@@ -116,3 +116,14 @@ def test_quarantine_flags_made_up_bad_rows(spark, tmp_path, odd):
     got = sorted(r.reason for r in panel.quarantine_report(spark, str(tmp_path)).collect())
     assert got == sorted(["unknown_indicator", "unknown_economy", "bad_value", "bad_value", "null_key",
                           "unknown_indicator"])
+
+
+def test_extract_files_are_in_position_order(spark, sf001, out_dir):
+    import glob
+    import json
+    panel.extract_indicator_series(spark, sf001, out_dir=out_dir)
+    records = [json.loads(line) for f in sorted(glob.glob(out_dir + "/EN.POW.ACC.PC.json/part-*"))
+               for line in open(f, encoding="utf-8")]
+    want = [(r.country_code, r.year) for r in
+            panel.series_rows(spark, sf001, "EN.POW.ACC.PC").orderBy("position").collect()]
+    assert [(r["CountryCode"], r["Year"]) for r in records] == want
