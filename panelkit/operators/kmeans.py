@@ -26,6 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
@@ -152,6 +153,9 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
     carry = list(carry)
     points = (points.select(*group_cols, *carry, "features")
               .where(F.col("features").isNotNull()).checkpoint(eager=True))
+    # Rounds read the points from memory; the checkpoint files stay the
+    # reliable copy (and what the lazy result reads once this is released).
+    points.persist(StorageLevel.MEMORY_AND_DISK)
 
     current = {key: [list(c) for c in cs] for key, cs in start.items()} if start \
         else spread_start(points, group_cols, dim, k)
@@ -209,6 +213,7 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
 
     if mode == "converged":
         current = _ordered_nonempty(points, group_cols, current)
+    points.unpersist()
     labelled = _with_centres(points, group_cols, current, None).select(
         *group_cols, *carry, "features",
         nearest_centre(F.col("features"), F.col("_centres"))["j"].alias("cluster"),
