@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from panelkit.functions.presentation import round_doubles
 from panelkit.functions.stats import zscore
 from panelkit.operators.aggregates import economy_means
-from panelkit.operators.kmeans import lloyd, mllib_start
+from panelkit.operators.kmeans import KMeansResult, lloyd, mllib_start
 from panelkit.operators.panel import select_indicators
+from panelkit.operators.sizing import BROADCAST_MAX_ROWS
 from panelkit.operators.tiers import scaled_means, tier, tier_means
 from panelkit.plans.common import load_panel
 from panelkit.session import ensure_checkpoint_dir, job_dir
@@ -58,14 +59,17 @@ def cluster_report_shifted(spark: SparkSession, data_dir: str, out_dir: str | No
     return round_doubles(tiers.select("country_code", "country_name", "shifted_value", "cluster"))
 
 
-def _with_cluster_means(tiers: DataFrame, value: str, group_cols: Sequence[str] = ("indicator_code",)) -> DataFrame:
+def _with_cluster_means(tiers: DataFrame, value: str, result: KMeansResult,
+                        group_cols: Sequence[str] = ("indicator_code",)) -> DataFrame:
     """Add ``center``: the mean of ``value`` over the rows of each row's cluster.
 
-    The per-cluster table has at most k rows per group, so it is broadcast.
+    The per-cluster table has at most one row per fitted centre, a count known
+    from the k-means result; it is broadcast when that count is small.
     """
     keys = [*group_cols, "cluster"]
     centres = tiers.groupBy(*keys).agg(F.avg(value).alias("center"))
-    return tiers.join(F.broadcast(centres), keys)
+    n_centres = sum(len(cs) for cs in result.centres.values())
+    return tiers.join(F.broadcast(centres) if n_centres <= BROADCAST_MAX_ROWS else centres, keys)
 
 
 def cluster_report_raw_k4(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -78,7 +82,7 @@ def cluster_report_raw_k4(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out = job_dir(spark, "cluster_report_raw_k4", out_dir)
     tiers, result = flagship_tiers(spark, data_dir, indicator, k, measure="mean_value")
-    rows = _with_cluster_means(tiers, "mean_value")
+    rows = _with_cluster_means(tiers, "mean_value", result)
     write_cluster_report(rows, f"{out}/report", "mean_value", measure_name)
     fitted = next(iter(result.centres.values()), [])
     observed = {r["cluster"]: r["center"] for r in rows.select("cluster", "center").distinct().collect()}
@@ -168,8 +172,8 @@ def kmeans_assign(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_I
         start = {(indicator,): mllib_start(points.select(F.array("z").alias("features")), 1, k, seed)}
     elif init != "spread":
         raise ValueError("init must be 'spread' or 'mllib'")
-    tiers, _ = tier(points, "z", k=k, mode="converged", start=start)
-    rows = _with_cluster_means(tiers, "z")
+    tiers, result = tier(points, "z", k=k, mode="converged", start=start)
+    rows = _with_cluster_means(tiers, "z", result)
     return round_doubles(rows.select("country_code", "z", "cluster", "center"))
 
 
