@@ -8,9 +8,12 @@ a dynamic partition overwrite. Untouched partitions are never rewritten.
 A stored row is replaced only when the arriving row wins under the panel's
 ranking (latest release, then load time, value, names), so a late row from an
 older release never overwrites a newer one and replaying a batch changes
-nothing. Each merge is staged first under ``<staging>/batch=<id>``; if a run
-dies while replacing partitions, the retried batch copies the staged result
-again instead of re-reading half-replaced partitions.
+nothing. Each merge is staged first, tagged with its batch id, in one of two
+alternating slots under ``<staging>``; if a run dies while replacing
+partitions, the retried batch copies its staged result again instead of
+re-reading half-replaced partitions. Two slots bound the staging storage of a
+stream that runs for months; a batch whose slot holds another batch's merge
+recomputes it, which is safe because merging is idempotent.
 """
 
 from __future__ import annotations
@@ -41,11 +44,17 @@ def _rank(prefix: str) -> Column:
     return F.struct(*[F.col(f"{prefix}.{c}").alias(c) for c in WINNER_ORDER])
 
 
-def _staged(spark: SparkSession, path: str) -> DataFrame | None:
+STAGING_SLOTS = 2
+
+
+def _staged(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The merge staged at ``path`` if it belongs to ``batch_id``."""
     try:
-        return spark.read.parquet(path)
+        staged = spark.read.parquet(path)
     except AnalysisException:
         return None
+    first = staged.select("_batch").first()
+    return staged if first is not None and first[0] == batch_id else None
 
 
 def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, rows: DataFrame,
@@ -58,8 +67,8 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, ro
     ``touched`` lists the batch's indicator codes and ``table_exists`` says
     whether the table has been written, when the caller knows.
     """
-    stage = f"{staging}/batch={batch_id}"
-    merged = _staged(spark, stage)
+    stage = f"{staging}/slot={batch_id % STAGING_SLOTS}"
+    merged = _staged(spark, stage, batch_id)
     if merged is None:
         arriving = latest_per_key(usable_rows(rows).select(*PANEL_COLUMNS)).select(*PANEL_COLUMNS)
         if touched is None:
@@ -83,8 +92,9 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, ro
         )
         kept = [F.col(c) if c in PANEL_KEY else F.when(new_wins, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
                 for c in PANEL_COLUMNS]
-        joined.select(*kept, status.alias("_status")).write.mode("overwrite").parquet(stage)
+        (joined.select(*kept, status.alias("_status"), F.lit(batch_id).cast("bigint").alias("_batch"))
+         .write.mode("overwrite").parquet(stage))
         merged = spark.read.parquet(stage)
     counts = {r["_status"]: r["count"] for r in merged.groupBy("_status").count().collect()}
-    write_panel_table(merged.drop("_status"), table, dynamic=True)
+    write_panel_table(merged.drop("_status", "_batch"), table, dynamic=True)
     return MergeCounts(*[int(counts.get(s) or 0) for s in _STATUSES])

@@ -127,3 +127,18 @@ def test_extract_files_are_in_position_order(spark, sf001, out_dir):
     want = [(r.country_code, r.year) for r in
             panel.series_rows(spark, sf001, "EN.POW.ACC.PC").orderBy("position").collect()]
     assert [(r["CountryCode"], r["Year"]) for r in records] == want
+
+
+def test_staged_merge_is_reused_only_by_its_own_batch(spark, odd, out_dir):
+    from panelkit.operators.upsert import merge_batch
+    rows = spark.read.parquet(odd + "/observations.parquet")
+    first = rows.where(F.col("release_tag") == "R2019-03")
+    second = rows.where(F.col("release_tag") == "R2019-06")
+    merge_batch(spark, out_dir + "/panel", out_dir + "/staging", 0, first)
+    b = merge_batch(spark, out_dir + "/panel", out_dir + "/staging", 1, second)
+    # A stream replays only its latest batch: it finds its own staged merge, same counts.
+    assert merge_batch(spark, out_dir + "/panel", out_dir + "/staging", 1, second) == b
+    # Batch 2 lands in batch 0's slot and must not reuse batch 0's merge.
+    third = merge_batch(spark, out_dir + "/panel", out_dir + "/staging", 2, first)
+    assert third.inserted == 0
+    assert sorted(p for p in __import__("os").listdir(out_dir + "/staging")) == ["slot=0", "slot=1"]
