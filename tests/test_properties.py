@@ -145,3 +145,16 @@ def test_kmeans_literal_path_equals_join_path(spark, sf001, monkeypatch):
                                  tiers.country_tiers, tiers.cluster_tier_summary])
 def test_unknown_indicator_gives_empty_tiers(spark, sf0001, job):
     assert job(spark, sf0001, indicator="NO.SUCH.CODE").count() == 0
+
+
+def test_panel_curation_pre_aggregates_before_the_shuffle(spark, sf001):
+    plan = _plan(panel.select_indicator(spark, sf001))
+    assert "partial_max" in plan
+
+
+def test_validation_streams_observations_through_broadcast_joins(spark, sf001):
+    df = panel.quarantine_report(spark, sf001)
+    df.collect()
+    plan = _plan(df)
+    assert "SortMergeJoin" not in plan
+    assert plan.count("BroadcastHashJoin") >= 2
