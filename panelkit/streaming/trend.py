@@ -89,7 +89,14 @@ def _run(query, timeout: float) -> None:
         raise query.exception()
 
 
-def _start_r2(scored: DataFrame, model: TrendModel, out: str, available_now: bool):
+def _trigger(writer, available_now: bool, processing_time: str):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+
+
+def start_running_r2(scored: DataFrame, model: TrendModel, out: str, available_now: bool = True,
+                     processing_time: str = "1 second"):
+    """Start publishing R-squared over all rows scored so far, once per trigger,
+    under ``<out>/r2/batch=<id>`` (complete-mode aggregation of a few sums)."""
     running = r2_from_aggregates(scored.agg(*r2_aggregates()))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -98,8 +105,50 @@ def _start_r2(scored: DataFrame, model: TrendModel, out: str, available_now: boo
 
     writer = (running.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{out}/checkpoints/r2"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start()
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def scored_stream(spark: SparkSession, model: TrendModel, source_dir: str, files_per_trigger: int = 1,
+                  year: int = HOLDOUT_YEAR) -> DataFrame:
+    """Rows arriving in ``source_dir`` with their model prediction."""
+    return _score(_with_features(_rows_stream(spark, source_dir, files_per_trigger), model.index, year), model)
+
+
+def start_trend_scoring(spark: SparkSession, model: TrendModel, source_dir: str, out: str,
+                        files_per_trigger: int = 1, available_now: bool = True,
+                        processing_time: str = "1 second", year: int = HOLDOUT_YEAR):
+    """Start scoring files as they arrive: (sink query, running R-squared query).
+
+    Scored rows are appended to the Parquet sink ``<out>/scored`` (exactly once
+    through its checkpoint). With ``available_now=False`` both queries keep
+    running on a ``processing_time`` trigger.
+    """
+    scored = scored_stream(spark, model, source_dir, files_per_trigger, year)
+    sink = _trigger(
+        scored.select("country_code", "year", "label", "prediction").writeStream
+        .format("parquet").option("path", f"{out}/scored")
+        .option("checkpointLocation", f"{out}/checkpoints/scored"),
+        available_now, processing_time).start()
+    return sink, start_running_r2(scored, model, out, available_now, processing_time)
+
+
+def start_trend_fit(spark: SparkSession, index: DataFrame, dataset: str, source_dir: str, out: str,
+                    files_per_trigger: int = 1, available_now: bool = True,
+                    processing_time: str = "1 second", year: int = HOLDOUT_YEAR):
+    """Start fitting on training files as they arrive; coefficients are published
+    per trigger under ``<out>/fit/batch=<id>``."""
+    points = _with_features(_rows_stream(spark, source_dir, files_per_trigger), index, year)
+    moments = points.agg(*moment_aggregates())
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (coefficients_from_moments(batch)
+         .select(F.lit(dataset).alias("dataset"), F.lit(batch_id).alias("batch_id"),
+                 "n_train", "coef_year", "coef_index", "intercept")
+         .write.mode("overwrite").parquet(f"{out}/fit/batch={batch_id}"))
+
+    writer = (moments.writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", f"{out}/checkpoints/fit"))
+    return _trigger(writer, available_now, processing_time).start()
 
 
 def _latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -131,14 +180,8 @@ def stream_trend_scoring(spark: SparkSession, data_dir: str, source_dir: str, da
     """
     out = job_dir(spark, "stream_trend_scoring", out_dir)
     model = batch_model(spark, data_dir, dataset, year)
-    scored = _score(_with_features(_rows_stream(spark, source_dir, files_per_trigger), model.index, year), model)
-    sink = (scored.select("country_code", "year", "label", "prediction").writeStream
-            .format("parquet").option("path", f"{out}/scored")
-            .option("checkpointLocation", f"{out}/checkpoints/scored")
-            .trigger(availableNow=True).start())
-    r2 = _start_r2(scored, model, out, available_now=True)
-    _run(sink, timeout)
-    _run(r2, timeout)
+    for query in start_trend_scoring(spark, model, source_dir, out, files_per_trigger, year=year):
+        _run(query, timeout)
     scored_rows = spark.read.schema("country_code string, year int, label double, prediction double").parquet(
         f"{out}/scored")
     return scored_rows.select("country_code", "year", rounded("label").alias("label"),
@@ -151,8 +194,7 @@ def stream_r2(spark: SparkSession, data_dir: str, source_dir: str, dataset: str
     """R-squared of the fixed batch model over all held-out rows streamed so far."""
     out = job_dir(spark, "stream_r2", out_dir)
     model = batch_model(spark, data_dir, dataset, year)
-    scored = _score(_with_features(_rows_stream(spark, source_dir, files_per_trigger), model.index, year), model)
-    _run(_start_r2(scored, model, out, available_now=True), timeout)
+    _run(start_running_r2(scored_stream(spark, model, source_dir, files_per_trigger, year), model, out), timeout)
     return latest_r2(spark, out, dataset)
 
 
@@ -167,19 +209,7 @@ def stream_trend_fit(spark: SparkSession, data_dir: str, source_dir: str, datase
     """
     out = job_dir(spark, "stream_trend_fit", out_dir)
     index = labeled_index(spark, data_dir, dataset, year)
-    points = _with_features(_rows_stream(spark, source_dir, files_per_trigger), index, year)
-    moments = points.agg(*moment_aggregates())
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (coefficients_from_moments(batch)
-         .select(F.lit(dataset).alias("dataset"), F.lit(batch_id).alias("batch_id"),
-                 "n_train", "coef_year", "coef_index", "intercept")
-         .write.mode("overwrite").parquet(f"{out}/fit/batch={batch_id}"))
-
-    query = (moments.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", f"{out}/checkpoints/fit")
-             .trigger(availableNow=True).start())
-    _run(query, timeout)
+    _run(start_trend_fit(spark, index, dataset, source_dir, out, files_per_trigger, year=year), timeout)
     last = _latest(spark, f"{out}/fit", "dataset string, batch_id long, n_train long, coef_year double, "
                                         "coef_index double, intercept double")
     if last.isEmpty():
