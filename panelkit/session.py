@@ -24,7 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        context = _context(spark)
+        root = context.getCheckpointDir() if context is not None else None
     if not root:
         raise ValueError(
             "set spark.checkpoint.dir to a folder shared by all executors; "
@@ -33,10 +34,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext, or None for a Spark Connect session (which has none)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable with the session's shared folder."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
+    """Make ``DataFrame.checkpoint`` usable with the session's shared folder.
+
+    Under Spark Connect the server's ``spark.checkpoint.dir`` applies as is.
+    """
+    sc = _context(spark)
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
