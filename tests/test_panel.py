@@ -142,3 +142,17 @@ def test_staged_merge_is_reused_only_by_its_own_batch(spark, odd, out_dir):
     third = merge_batch(spark, out_dir + "/panel", out_dir + "/staging", 2, first)
     assert third.inserted == 0
     assert sorted(p for p in __import__("os").listdir(out_dir + "/staging")) == ["slot=0", "slot=1"]
+
+
+def test_keyed_totals_worked_case(spark):
+    from panelkit.operators import aggregates
+    rows = spark.createDataFrame([("A", 5.0), ("A", 2.0), ("B", 10.0), ("B", None), ("C", None)],
+                                 "country_code string, value double")
+    totals = {r.country_code: (r.total, r.n) for r in aggregates.sum_count_by_key(rows).collect()}
+    assert totals == {"A": (7.0, 2), "B": (10.0, 1), "C": (None, 0)}
+    means = {r.country_code: r.mean_value for r in aggregates.mean_by_key(rows).collect()}
+    assert means == {"A": 3.5, "B": 10.0}
+    stats = aggregates.column_stats(spark.createDataFrame([(10.0,), (20.0,), (30.0,)], "mean_value double")).first()
+    assert (stats.n, stats.mean, stats.variance, stats.sd) == (3, 20.0, 100.0, 10.0)
+    one = aggregates.column_stats(spark.createDataFrame([(10.0,)], "mean_value double")).first()
+    assert (one.n, one.mean, one.variance, one.sd) == (1, 10.0, None, None)
