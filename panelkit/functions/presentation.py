@@ -7,14 +7,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 # Reported doubles are rounded once, in the last projection, so that results
-# summed in a different order (another partitioning, another engine) agree.
+# summed in a different order (another partitioning, another engine) agree:
+# to REPORT_DECIMALS places, but never to more than SIGNIFICANT_DIGITS
+# significant digits, so money-scale values (up to about 1e14) are rounded too.
 REPORT_DECIMALS = 6
+SIGNIFICANT_DIGITS = 10
+_LARGEST_EXPONENT = 30
 
 
 def rounded(column: str | Column, places: int = REPORT_DECIMALS) -> Column:
-    """``column`` rounded half up to ``places`` decimals."""
+    """``column`` rounded half up to ``places`` decimals or ``SIGNIFICANT_DIGITS``
+    significant digits, whichever is coarser. Each magnitude band has its own
+    literal scale, so the expression stays a plain ``round``."""
     col = F.col(column) if isinstance(column, str) else column
-    return F.round(col, places)
+    size = F.abs(col)
+    first = SIGNIFICANT_DIGITS - places
+    result = F.when(size < 10.0 ** first, F.round(col, places))
+    for exponent in range(first, _LARGEST_EXPONENT):
+        result = result.when(size < 10.0 ** (exponent + 1), F.round(col, SIGNIFICANT_DIGITS - 1 - exponent))
+    return result.otherwise(col)
 
 
 def round_doubles(df: DataFrame, places: int = REPORT_DECIMALS) -> DataFrame:

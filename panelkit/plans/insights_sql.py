@@ -1,15 +1,17 @@
 """Reference SQL for the further panel analyses."""
 
-from panelkit.plans.sql_fragments import current_panel_cte, kmeans_ctes
+from panelkit.plans.sql_fragments import current_panel_cte, kmeans_ctes, rounded_sql
 
 INDICATOR_TREND_BY_ECONOMY_SQL = f"""WITH {current_panel_cte()}
-SELECT indicator_code, country_code, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year,
-       round(avg(value), 6) AS mean_value,
-       round(CASE WHEN var_pop(CAST(year AS DOUBLE)) > 0 THEN regr_slope(value, CAST(year AS DOUBLE)) END, 6)
-         AS slope
-FROM panel WHERE value IS NOT NULL GROUP BY indicator_code, country_code"""
+SELECT indicator_code, country_code, n_years, first_year, last_year,
+       {rounded_sql('mean_value')} AS mean_value, {rounded_sql('slope')} AS slope
+FROM (
+  SELECT indicator_code, country_code, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year,
+         avg(value) AS mean_value,
+         CASE WHEN var_pop(CAST(year AS DOUBLE)) > 0 THEN regr_slope(value, CAST(year AS DOUBLE)) END AS slope
+  FROM panel WHERE value IS NOT NULL GROUP BY indicator_code, country_code)"""
 
-RELEASE_REVISION_SUMMARY_SQL = """WITH per_release AS (
+RELEASE_REVISION_SUMMARY_SQL = f"""WITH per_release AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (
       PARTITION BY country_code, indicator_code, year, release_tag
@@ -23,9 +25,11 @@ marked AS (
          CASE WHEN lag(release_tag) OVER w IS NOT NULL THEN abs(value - lag(value) OVER w) END AS change
   FROM per_release
   WINDOW w AS (PARTITION BY country_code, indicator_code, year ORDER BY release_tag))
-SELECT indicator_code, release_tag, count(*) AS n_keys, count(*) FILTER (WHERE revised) AS n_revised,
-       round(avg(change) FILTER (WHERE revised), 6) AS mean_abs_revision
-FROM marked GROUP BY indicator_code, release_tag"""
+SELECT indicator_code, release_tag, n_keys, n_revised, {rounded_sql('mean_abs_revision')} AS mean_abs_revision
+FROM (
+  SELECT indicator_code, release_tag, count(*) AS n_keys, count(*) FILTER (WHERE revised) AS n_revised,
+         avg(change) FILTER (WHERE revised) AS mean_abs_revision
+  FROM marked GROUP BY indicator_code, release_tag)"""
 
 AREA_ROLLUP_CHECK_SQL = f"""WITH {current_panel_cte()},
 means AS (

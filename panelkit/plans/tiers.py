@@ -121,22 +121,26 @@ def cluster_wcss(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IN
     ))
 
 
-def country_tiers(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR, k: int = 3) -> DataFrame:
-    """Flagship tiers over sovereign countries only; aggregates and areas never count."""
+def _country_tiers(spark: SparkSession, data_dir: str, indicator: str, k: int) -> DataFrame:
     countries = read_table(spark, data_dir, "countries").where(F.col("is_aggregate") == F.lit(False))
     panel = select_indicators(load_panel(spark, data_dir), [indicator])
     panel = panel.join(countries.select("country_code"), "country_code", "left_semi")
     tiers, _ = tier_means(panel, k=k)
     named = tiers.join(countries.select("country_code", "short_name", "region", "income_group"), "country_code")
-    return round_doubles(named.select("country_code", "short_name", "region", "income_group",
-                                      "mean_value", "scaled_value", "cluster"))
+    return named.select("country_code", "short_name", "region", "income_group",
+                        "mean_value", "scaled_value", "cluster")
+
+
+def country_tiers(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR, k: int = 3) -> DataFrame:
+    """Flagship tiers over sovereign countries only; aggregates and areas never count."""
+    return round_doubles(_country_tiers(spark, data_dir, indicator, k))
 
 
 def region_tier_profile(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                         k: int = 3) -> DataFrame:
     """How many sovereign countries of each region and income group fall in
     each tier of ``country_tiers``, with their average mean."""
-    tiers = country_tiers(spark, data_dir, indicator, k)
+    tiers = _country_tiers(spark, data_dir, indicator, k)
     return round_doubles(tiers.groupBy("region", "income_group", "cluster").agg(
         F.count(F.lit(1)).alias("n_countries"),
         F.avg("mean_value").alias("avg_mean"),

@@ -5,6 +5,7 @@ from panelkit.plans.sql_fragments import (
     flagship_sql,
     kmeans_ctes,
     kmeans_features_ctes,
+    rounded_sql,
     scaled_means_ctes,
 )
 
@@ -77,8 +78,8 @@ pts AS (
   SELECT means.*, CASE WHEN s > 0 THEN (mean_value - m) / s ELSE 0.0 END AS scaled_value
   FROM means JOIN stats USING (indicator_code)),
 {kmeans_ctes('pts', 'scaled_value', 3, group='indicator_code')}
-SELECT indicator_code, country_code, round(mean_value, 6) AS mean_value, round(scaled_value, 6) AS scaled_value,
-       cluster
+SELECT indicator_code, country_code, {rounded_sql('mean_value')} AS mean_value,
+       round(scaled_value, 6) AS scaled_value, cluster
 FROM pts JOIN labels USING (indicator_code, country_code)"""
 
 _FEATURES = f"""WITH {current_panel_cte()},

@@ -36,6 +36,15 @@ def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
 
 
+def assert_exactly_same_rows(spark_df, sql: str, data_dir: str) -> None:
+    """Rows equal value for value (doubles included), in any order."""
+    def canon(rows):
+        return sorted((tuple(tuple(x) if isinstance(x, list) else
+                             (x.replace(tzinfo=None) if getattr(x, "tzinfo", None) else x) for x in r)
+                       for r in rows), key=_key)
+    assert canon(tuple(r) for r in spark_df.collect()) == canon(duckdb_rows(sql, data_dir))
+
+
 def assert_same_rows(spark_df, sql: str, data_dir: str, tol: float = 1e-6) -> None:
     got = normalise(tuple(r) for r in spark_df.collect())
     want = normalise(duckdb_rows(sql, data_dir))

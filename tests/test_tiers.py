@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from panelkit.plans import tiers, tiers_sql
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_exactly_same_rows, assert_same_rows
 
 CASES = [
     (tiers.cluster_report, tiers_sql.CLUSTER_REPORT_SQL),
@@ -35,3 +35,12 @@ def test_tier_jobs_match_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:2], ids=[c[0].__name__ for c in CASES[:2]])
 def test_tier_jobs_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
+
+
+@pytest.mark.parametrize("job,sql", [(tiers.cluster_all_indicators, tiers_sql.CLUSTER_ALL_INDICATORS_SQL),
+                                     (tiers.cluster_report, tiers_sql.CLUSTER_REPORT_SQL)],
+                         ids=["cluster_all_indicators", "cluster_report"])
+def test_reported_values_equal_the_sql_exactly(spark, sf001, job, sql):
+    # Rounding to 6 decimals or 10 significant digits absorbs summation-order differences,
+    # money-scale means included.
+    assert_exactly_same_rows(job(spark, sf001), sql, sf001)
