@@ -40,3 +40,13 @@ def test_streamed_r2_equals_batch_r2(spark, sf001, tmp_path):
     r2 = stream_r2(spark, sf001, source, "nuclear", out_dir=str(tmp_path / "out"))
     assert_same_rows(r2, trends_sql.forecast_ctes("true") + """
 SELECT dataset, n_test, round(r2, 4) FROM fit WHERE dataset = 'nuclear'""", sf001)
+
+
+def test_running_r2_is_published_after_every_trigger(spark, sf001, tmp_path):
+    from panelkit.streaming.trend import stream_trend_scoring
+    source, out = str(tmp_path / "test"), str(tmp_path / "out")
+    _trend_files(spark, sf001, "renewable", "test", source)
+    scored = stream_trend_scoring(spark, sf001, source, "renewable", out_dir=out)
+    history = sorted((r.batch_id, r.n_scored) for r in spark.read.parquet(out + "/r2").collect())
+    counts = [n for _, n in history]
+    assert len(history) == 3 and counts == sorted(counts) and counts[-1] == scored.count()
