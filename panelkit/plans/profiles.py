@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.functions.presentation import round_doubles
+from panelkit.sources.delimited import read_delimited
+from panelkit.sources.schemas import FRIEND_RECORDS
 from panelkit.sources.tables import read_table
 
 
@@ -14,12 +16,23 @@ def distinct_profiles(profiles: DataFrame) -> DataFrame:
     return profiles.dropDuplicates(["person_id"])
 
 
-def friends_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per age: total friends, people with a known count, and their mean."""
-    people = distinct_profiles(read_table(spark, data_dir, "profiles")).where(F.col("age").isNotNull())
+def friend_totals(people: DataFrame) -> DataFrame:
+    """Per non-null age of distinct people: total friends, people with a known
+    count, and their mean (a true division; null without known counts)."""
+    people = distinct_profiles(people).where(F.col("age").isNotNull())
     totals = people.groupBy("age").agg(
         F.sum("num_friends").alias("total_friends"),
         F.count("num_friends").alias("people"),
     )
     return round_doubles(totals.withColumn(
         "mean_friends", F.try_divide(F.col("total_friends").cast("double"), F.col("people").cast("double"))))
+
+
+def friends_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per age: total friends, people with a known count, and their mean."""
+    return friend_totals(read_table(spark, data_dir, "profiles"))
+
+
+def friends_by_age_from_file(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """The same totals over headerless ``id,name,age,num_friends`` text files."""
+    return friend_totals(read_delimited(spark, path, FRIEND_RECORDS, sep=sep))
