@@ -49,6 +49,24 @@ def cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return round_doubles(tiers.select("country_code", "country_name", "mean_value", "scaled_value", "cluster"))
 
 
+def cluster_report_from_extract(spark: SparkSession, extract_path: str, out_dir: str | None = None,
+                                k: int = 3, measure_name: str = "AvgElectricity") -> DataFrame:
+    """The flagship tiers computed from a one-indicator JSON extract instead of the panel.
+
+    The extract's rows (CountryCode, Country, Year, Value) are the indicator's
+    current rows, so the result equals ``cluster_report`` for that indicator.
+    """
+    from panelkit.plans.panel import read_series_extract
+
+    out = job_dir(spark, "cluster_report_from_extract", out_dir)
+    rows = read_series_extract(spark, extract_path).select(
+        F.lit("extract").alias("indicator_code"), "country_code",
+        F.col("country").alias("country_name"), "value")
+    tiers, _ = tier_means(rows, k=k)
+    write_cluster_report(tiers, f"{out}/report", "mean_value", measure_name)
+    return round_doubles(tiers.select("country_code", "country_name", "mean_value", "scaled_value", "cluster"))
+
+
 def cluster_report_shifted(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            indicator: str = DEFAULT_INDICATOR, k: int = 3,
                            measure_name: str = "AvgElectricity") -> DataFrame:

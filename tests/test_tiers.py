@@ -44,3 +44,11 @@ def test_reported_values_equal_the_sql_exactly(spark, sf001, job, sql):
     # Rounding to 6 decimals or 10 significant digits absorbs summation-order differences,
     # money-scale means included.
     assert_exactly_same_rows(job(spark, sf001), sql, sf001)
+
+
+def test_report_from_an_extract_equals_the_flagship(spark, odd, out_dir):
+    from panelkit.plans import panel
+    from tests.oracle import normalise
+    panel.extract_indicator_series(spark, odd, out_dir=out_dir)
+    from_extract = tiers.cluster_report_from_extract(spark, out_dir + "/EN.POW.ACC.PC.json")
+    assert normalise(from_extract.collect()) == normalise(tiers.cluster_report(spark, odd).collect())
