@@ -167,3 +167,23 @@ def predict_linear(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR)
     _, scored = forecast_models(spark, data_dir, "rest", year)
     return scored.select("dataset", "country_code", "year", rounded("label").alias("label"),
                          rounded("prediction", MODEL_DECIMALS).alias("prediction"))
+
+
+def trend_forecast_from_files(spark: SparkSession, train_path: str, test_path: str, dataset: str = "dataset",
+                              year: int = HOLDOUT_YEAR) -> DataFrame:
+    """The forecast of one dataset from its ';' train and test files
+    (value;year;country_code;country, as ``build_trend_datasets`` writes them)."""
+    from panelkit.sources.delimited import read_delimited
+    from panelkit.sources.schemas import TREND_ROWS
+
+    def rows(path: str, split: str) -> DataFrame:
+        return read_delimited(spark, path, TREND_ROWS, sep=";").select(
+            F.lit(dataset).alias("dataset"), F.lit(split).alias("split"), "country_code", "country", "year", "value")
+
+    ensure_checkpoint_dir(spark)
+    both = rows(train_path, "train").unionByName(rows(test_path, "test")).checkpoint(eager=True)
+    models, scored, _ = forecast_from_rows(both, "rest", year)
+    fit = r2_by_group(scored).select("dataset", F.col("n_scored").alias("n_test"), "r2")
+    return models.join(fit, "dataset", "left").select(
+        "dataset", "n_train", F.coalesce(F.col("n_test"), F.lit(0)).alias("n_test"),
+        *[rounded(c, MODEL_DECIMALS).alias(c) for c in ("coef_year", "coef_index", "intercept", "r2")])

@@ -79,3 +79,12 @@ def test_collinear_or_tiny_training_gives_null_model(spark):
         "dataset string, country_code string, year int, label double, t int, country_index int")
     model = fit_linear(points).first()
     assert model.coef_year is None and model.intercept is None
+
+
+def test_forecast_from_written_files_equals_the_forecast(spark, sf001, out_dir):
+    from tests.oracle import normalise
+    trends.build_trend_datasets(spark, sf001, out_dir=out_dir)
+    base = out_dir + "/trend/dataset=renewable"
+    from_files = trends.trend_forecast_from_files(spark, base + "/split=train", base + "/split=test", "renewable")
+    want = trends.trend_forecast(spark, sf001).where(F.col("dataset") == "renewable")
+    assert normalise(from_files.collect()) == normalise(want.collect())
