@@ -227,8 +227,13 @@ def death_rate_ranking(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Economies ranked by mean crude death rate, lowest first, from the JSON extract."""
     out = job_dir(spark, "death_rate_ranking", out_dir)
     extract_indicator_series(spark, data_dir, out_dir=out, indicator=indicator)
-    extract = read_series_extract(spark, f"{out}/{indicator}.json")
-    means = agg.mean_by_key(extract)
+    return rank_extract_by_mean(spark, f"{out}/{indicator}.json")
+
+
+def rank_extract_by_mean(spark: SparkSession, extract_path: str) -> DataFrame:
+    """Economies of a one-indicator JSON extract ranked by the mean of their
+    non-null values, lowest first, ties by code."""
+    means = agg.mean_by_key(read_series_extract(spark, extract_path))
     ranked = number_rows(means, [F.asc("mean_value"), F.asc("country_code")])
     return round_doubles(ranked.select("position", "country_code", "mean_value"))
 
