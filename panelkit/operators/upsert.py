@@ -47,14 +47,13 @@ def _rank(prefix: str) -> Column:
 STAGING_SLOTS = 2
 
 
-def _staged(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The merge staged at ``path`` if it belongs to ``batch_id``."""
+def _staged(spark: SparkSession, slot: str, batch_id: int) -> DataFrame | None:
+    """The merge staged in ``slot`` if it belongs to ``batch_id`` (its folder is
+    ``<slot>/_batch=<id>``, so no data is read to tell)."""
     try:
-        staged = spark.read.parquet(path)
+        return spark.read.parquet(f"{slot}/_batch={batch_id}")
     except AnalysisException:
         return None
-    first = staged.select("_batch").first()
-    return staged if first is not None and first[0] == batch_id else None
 
 
 def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, rows: DataFrame,
@@ -93,8 +92,8 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, ro
         kept = [F.col(c) if c in PANEL_KEY else F.when(new_wins, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
                 for c in PANEL_COLUMNS]
         (joined.select(*kept, status.alias("_status"), F.lit(batch_id).cast("bigint").alias("_batch"))
-         .write.mode("overwrite").parquet(stage))
-        merged = spark.read.parquet(stage)
+         .write.mode("overwrite").partitionBy("_batch").parquet(stage))
+        merged = spark.read.parquet(f"{stage}/_batch={batch_id}")
     counts = {r["_status"]: r["count"] for r in merged.groupBy("_status").count().collect()}
-    write_panel_table(merged.drop("_status", "_batch"), table, dynamic=True)
+    write_panel_table(merged.drop("_status"), table, dynamic=True)
     return MergeCounts(*[int(counts.get(s) or 0) for s in _STATUSES])
