@@ -131,3 +131,21 @@ def test_upserts_equal_brute_force(spark, tmp_path_factory, batches):
     if stored:
         got = normalise(read_panel_table(spark, out + "/panel").collect())
         assert got == normalise((r[1], r[0], r[3], r[2], r[4], r[5], r[6], r[7]) for r in stored.values())
+
+
+@SETTINGS
+@given(st.lists(st.integers(-30, 30).map(float), min_size=1, max_size=25), st.integers(1, 4))
+def test_converged_kmeans_laws_on_random_values(spark, values, k):
+    pts = spark.createDataFrame([("g", i, [v]) for i, v in enumerate(values)],
+                                "g string, id int, features array<double>")
+    rows = lloyd(pts, ["g"], dim=1, k=k, mode="converged", carry=["id"]).labelled.collect()
+    members: dict = {}
+    for r in rows:
+        members.setdefault(r.cluster, []).append(r.features[0])
+    assert sorted(members) == list(range(len(members)))
+    assert len(members) == min(k, len(set(values)))
+    centres = [sum(members[c]) / len(members[c]) for c in sorted(members)]
+    assert centres == sorted(centres)
+    for r in rows:
+        own = (r.features[0] - centres[r.cluster]) ** 2
+        assert all(own <= (r.features[0] - c) ** 2 + 1e-9 for c in centres)
