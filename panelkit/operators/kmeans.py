@@ -23,6 +23,7 @@ Two modes:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,7 +39,6 @@ from panelkit.session import ensure_checkpoint_dir
 BROADCAST_CENTRE_ROWS = 200_000
 # Up to this many groups the centres are passed as a literal map in the plan.
 LITERAL_GROUPS = 8
-CONVERGED_MAX_ROUNDS = 300
 
 
 def squared_distance(features: Column, centre: Column) -> Column:
@@ -161,7 +161,7 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
         else spread_start(points, group_cols, dim, k)
     previous = None
     rounds = 0
-    limit = max_rounds if mode == "reproducible" else CONVERGED_MAX_ROUNDS
+    limit = max_rounds if mode == "reproducible" else math.inf  # on to the fixed point
     # Groups whose assignment stopped changing are at a fixed point: their
     # centres are final, and later rounds attach centres to (and so read)
     # only the points of groups still moving.

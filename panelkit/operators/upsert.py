@@ -8,12 +8,13 @@ a dynamic partition overwrite. Untouched partitions are never rewritten.
 A stored row is replaced only when the arriving row wins under the panel's
 ranking (latest release, then load time, value, names), so a late row from an
 older release never overwrites a newer one and replaying a batch changes
-nothing. Each merge is staged first, tagged with its batch id, in one of two
-alternating slots under ``<staging>``; if a run dies while replacing
-partitions, the retried batch copies its staged result again instead of
-re-reading half-replaced partitions. Two slots bound the staging storage of a
-stream that runs for months; a batch whose slot holds another batch's merge
-recomputes it, which is safe because merging is idempotent.
+nothing. Each merge is staged first, in one of two alternating slots under
+``<staging>``, and the batch is named in ``<slot>-complete`` once all of it is
+written. Only then is the table touched: if a run dies while replacing partitions,
+the retried batch copies its staged result again instead of reading half-replaced
+partitions, and if it dies before, the retried batch merges anew. A staging folder
+belongs to one run (or one stream with its restarts). Two slots bound the storage
+of a stream that runs for months.
 """
 
 from __future__ import annotations
@@ -48,12 +49,12 @@ STAGING_SLOTS = 2
 
 
 def _staged(spark: SparkSession, slot: str, batch_id: int) -> DataFrame | None:
-    """The merge staged in ``slot`` if it belongs to ``batch_id`` (its folder is
-    ``<slot>/_batch=<id>``, so no data is read to tell)."""
+    """The merge staged in ``slot`` if it is ``batch_id``'s and was written to its end."""
     try:
-        return spark.read.parquet(f"{slot}/_batch={batch_id}")
+        complete = spark.read.schema("batch bigint").parquet(f"{slot}-complete").collect()
     except AnalysisException:
         return None
+    return spark.read.parquet(f"{slot}/_batch={batch_id}") if [r.batch for r in complete] == [batch_id] else None
 
 
 def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, rows: DataFrame,
@@ -80,11 +81,11 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, ro
             stored = read_panel_table(spark, table).where(F.col("indicator_code").isin(touched))
         else:
             stored = spark.createDataFrame([], PANEL)
-        joined = stored.alias("o").join(arriving.alias("n"), PANEL_KEY, "full_outer")
-        new_wins = F.col("n.release_tag").isNotNull() & (
-            F.col("o.release_tag").isNull() | (_rank("n") > _rank("o")))
+        here = F.lit(True).alias("_here")  # tells a missing row from one with nulls
+        joined = stored.select("*", here).alias("o").join(arriving.select("*", here).alias("n"), PANEL_KEY, "full_outer")
+        new_wins = F.col("n._here").isNotNull() & (F.col("o._here").isNull() | (_rank("n") > _rank("o")))
         status = (
-            F.when(F.col("o.release_tag").isNull(), "inserted")
+            F.when(F.col("o._here").isNull(), "inserted")
             .when(~new_wins, None)
             .when(~F.col("o.value").eqNullSafe(F.col("n.value")), "revised")
             .otherwise("unchanged")
@@ -93,6 +94,7 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, ro
                 for c in PANEL_COLUMNS]
         (joined.select(*kept, status.alias("_status"), F.lit(batch_id).cast("bigint").alias("_batch"))
          .write.mode("overwrite").partitionBy("_batch").parquet(stage))
+        spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(f"{stage}-complete")
         merged = spark.read.parquet(f"{stage}/_batch={batch_id}")
     counts = {r["_status"]: r["count"] for r in merged.groupBy("_status").count().collect()}
     write_panel_table(merged.drop("_status"), table, dynamic=True)

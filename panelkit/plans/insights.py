@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.presentation import round_doubles
 from panelkit.operators.panel import latest_per_key, select_indicators, usable_rows
 from panelkit.plans.common import load_panel
 from panelkit.sources.tables import read_table
@@ -22,13 +21,13 @@ def indicator_trend_by_economy(spark: SparkSession, data_dir: str) -> DataFrame:
     fast an indicator moves.
     """
     valued = load_panel(spark, data_dir).where(F.col("value").isNotNull())
-    return round_doubles(valued.groupBy("indicator_code", "country_code").agg(
+    return valued.groupBy("indicator_code", "country_code").agg(
         F.count(F.lit(1)).alias("n_years"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
         F.avg("value").alias("mean_value"),
         F.regr_slope(F.col("value"), F.col("year").cast("double")).alias("slope"),
-    ))
+    )
 
 
 def release_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,11 +50,11 @@ def release_revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         (had_key & ~F.col("value").eqNullSafe(before)).alias("_revised"),
         F.when(had_key, F.abs(F.col("value") - before)).alias("_change"),
     )
-    return round_doubles(marked.groupBy("indicator_code", "release_tag").agg(
+    return marked.groupBy("indicator_code", "release_tag").agg(
         F.count(F.lit(1)).alias("n_keys"),
         F.count_if("_revised").alias("n_revised"),
         F.avg(F.when(F.col("_revised"), F.col("_change"))).alias("mean_abs_revision"),
-    ))
+    )
 
 
 def area_rollup_check(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
@@ -75,10 +74,10 @@ def area_rollup_check(spark: SparkSession, data_dir: str, indicator: str = DEFAU
         .agg(F.count(F.lit(1)).alias("n_areas"), F.avg("mean_value").alias("areas_mean"))
     )
     joined = means.join(area_means, means.country_code == area_means.parent_code)
-    return round_doubles(joined.select(
+    return joined.select(
         "country_code", "n_areas", F.col("mean_value").alias("country_mean"), "areas_mean",
         (F.col("areas_mean") - F.col("mean_value")).alias("gap"),
-    ))
+    )
 
 
 def latest_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Reference SQL for the further panel analyses."""
 
-from panelkit.plans.sql_fragments import current_panel_cte, kmeans_ctes, rounded_sql
+from panelkit.plans.sql_fragments import current_panel_cte, kmeans_ctes
 
 INDICATOR_TREND_BY_ECONOMY_SQL = f"""WITH {current_panel_cte()}
 SELECT indicator_code, country_code, n_years, first_year, last_year,
-       {rounded_sql('mean_value')} AS mean_value, {rounded_sql('slope')} AS slope
+       mean_value, slope
 FROM (
   SELECT indicator_code, country_code, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year,
          avg(value) AS mean_value,
@@ -25,7 +25,7 @@ marked AS (
          CASE WHEN lag(release_tag) OVER w IS NOT NULL THEN abs(value - lag(value) OVER w) END AS change
   FROM per_release
   WINDOW w AS (PARTITION BY country_code, indicator_code, year ORDER BY release_tag))
-SELECT indicator_code, release_tag, n_keys, n_revised, {rounded_sql('mean_abs_revision')} AS mean_abs_revision
+SELECT indicator_code, release_tag, n_keys, n_revised, mean_abs_revision
 FROM (
   SELECT indicator_code, release_tag, count(*) AS n_keys, count(*) FILTER (WHERE revised) AS n_revised,
          avg(change) FILTER (WHERE revised) AS mean_abs_revision
@@ -38,8 +38,8 @@ means AS (
 area_means AS (
   SELECT a.country_code AS parent_code, count(*) AS n_areas, avg(m.mean_value) AS areas_mean
   FROM means m JOIN areas a ON m.country_code = a.area_code GROUP BY a.country_code)
-SELECT m.country_code, n_areas, round(m.mean_value, 6) AS country_mean, round(areas_mean, 6) AS areas_mean,
-       round(areas_mean - m.mean_value, 6) AS gap
+SELECT m.country_code, n_areas, m.mean_value AS country_mean, areas_mean,
+       areas_mean - m.mean_value AS gap
 FROM means m JOIN area_means am ON m.country_code = am.parent_code"""
 
 LATEST_VALUES_SQL = f"""WITH {current_panel_cte()}

@@ -8,12 +8,12 @@ indicator reaches the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.presentation import round_doubles
 from panelkit.operators import aggregates as agg
 from panelkit.operators.ordering import number_rows
 from panelkit.operators.sizing import broadcast_if_small
@@ -34,7 +34,8 @@ from panelkit.plans.common import load_panel
 from panelkit.session import ensure_checkpoint_dir, job_dir
 from panelkit.sources.json_extract import read_json_extract, write_json_extract
 from panelkit.sources.panel_table import read_panel_table, write_panel_table
-from panelkit.sources.schemas import NAMED_EXTRACT, SERIES_EXTRACT
+from panelkit.sources.schemas import NAMED_EXTRACT, PANEL, SERIES_EXTRACT
+from panelkit.sources.schemas import PANEL
 from panelkit.sources.tables import read_table
 
 DEFAULT_INDICATOR = "EN.POW.ACC.PC"
@@ -120,17 +121,17 @@ def _indicator_rows(spark: SparkSession, data_dir: str, indicator: str) -> DataF
 
 def sum_count_by_key(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Sum and count of one indicator's values per economy."""
-    return round_doubles(agg.sum_count_by_key(_indicator_rows(spark, data_dir, indicator)))
+    return agg.sum_count_by_key(_indicator_rows(spark, data_dir, indicator))
 
 
 def mean_by_key(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Mean of one indicator's values per economy over the years present."""
-    return round_doubles(agg.mean_by_key(_indicator_rows(spark, data_dir, indicator)))
+    return agg.mean_by_key(_indicator_rows(spark, data_dir, indicator))
 
 
 def column_stats(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """n, mean, sample variance and sd of the per-economy means of one indicator."""
-    return round_doubles(agg.column_stats(agg.mean_by_key(_indicator_rows(spark, data_dir, indicator))))
+    return agg.column_stats(agg.mean_by_key(_indicator_rows(spark, data_dir, indicator)))
 
 
 def attach_entity_names(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
@@ -138,8 +139,7 @@ def attach_entity_names(spark: SparkSession, data_dir: str, indicator: str = DEF
     rows = _indicator_rows(spark, data_dir, indicator)
     names = rows.groupBy("country_code").agg(F.min("country_name").alias("country_name"))
     means = agg.mean_by_key(rows)
-    return round_doubles(means.join(names, "country_code", "left")
-                         .select("country_code", "country_name", "mean_value"))
+    return means.join(names, "country_code", "left").select("country_code", "country_name", "mean_value")
 
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,7 +235,7 @@ def rank_extract_by_mean(spark: SparkSession, extract_path: str) -> DataFrame:
     non-null values, lowest first, ties by code."""
     means = agg.mean_by_key(read_series_extract(spark, extract_path))
     ranked = number_rows(means, [F.asc("mean_value"), F.asc("country_code")])
-    return round_doubles(ranked.select("position", "country_code", "mean_value"))
+    return ranked.select("position", "country_code", "mean_value")
 
 
 def release_changes(observations: DataFrame) -> DataFrame:
@@ -284,13 +284,16 @@ def panel_release_merge(spark: SparkSession, data_dir: str, out_dir: str | None
             *[F.count_if(F.col("_status") == s).alias(s) for s in ("inserted", "revised", "unchanged")])
     if method != "upsert":
         raise ValueError("method must be 'upsert' or 'replay'")
+    # The panel starts empty, whatever an earlier run left, and staged merges are this run's own.
+    write_panel_table(spark.createDataFrame([], PANEL), f"{out}/panel")
+    staging = f"{out}/staging/{uuid.uuid4().hex}"
     # One small job lists every release with the indicators it touches.
     touched: dict[str, list[str]] = {}
     for row in observations.select("release_tag", "indicator_code").distinct().collect():
         touched.setdefault(row[0], []).append(row[1])
     report = []
     for i, release in enumerate(sorted(touched)):
-        counts = merge_batch(spark, f"{out}/panel", f"{out}/staging", i,
+        counts = merge_batch(spark, f"{out}/panel", staging, i,
                              observations.where(F.col("release_tag") == release), touched[release],
                              table_exists=i > 0)
         report.append((release, counts.inserted, counts.revised, counts.unchanged))

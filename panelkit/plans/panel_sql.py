@@ -35,21 +35,21 @@ HAVING bool_or(coalesce(contains(lower(indicator_name), 'poverty'), false))"""
 PROJECT_OBSERVATIONS_SQL = _PANEL + """SELECT country_code, indicator_code, CAST(value AS DOUBLE) AS value
 FROM panel WHERE indicator_code = 'PO.MORT.CRD'"""
 
-SUM_COUNT_BY_KEY_SQL = _PANEL + """SELECT country_code, round(sum(value), 6) AS total, count(value) AS n
+SUM_COUNT_BY_KEY_SQL = _PANEL + """SELECT country_code, sum(value) AS total, count(value) AS n
 FROM panel WHERE indicator_code = 'EN.POW.ACC.PC' GROUP BY country_code"""
 
-MEAN_BY_KEY_SQL = _PANEL + """SELECT country_code, round(avg(value), 6) AS mean_value
+MEAN_BY_KEY_SQL = _PANEL + """SELECT country_code, avg(value) AS mean_value
 FROM panel WHERE indicator_code = 'EN.POW.ACC.PC' AND value IS NOT NULL GROUP BY country_code"""
 
 COLUMN_STATS_SQL = _PANEL + """, means AS (
   SELECT country_code, avg(value) AS mean_value
   FROM panel WHERE indicator_code = 'EN.POW.ACC.PC' AND value IS NOT NULL GROUP BY country_code)
-SELECT count(mean_value) AS n, round(avg(mean_value), 6) AS mean, round(var_samp(mean_value), 6) AS variance,
-       round(stddev_samp(mean_value), 6) AS sd
+SELECT count(mean_value) AS n, avg(mean_value) AS mean, var_samp(mean_value) AS variance,
+       stddev_samp(mean_value) AS sd
 FROM means"""
 
 ATTACH_ENTITY_NAMES_SQL = _PANEL + """SELECT country_code, min(country_name) AS country_name,
-       round(avg(value), 6) AS mean_value
+       avg(value) AS mean_value
 FROM panel WHERE indicator_code = 'EN.POW.ACC.PC'
 GROUP BY country_code HAVING count(value) > 0"""
 
@@ -86,7 +86,7 @@ DEATH_RATE_RANKING_SQL = _PANEL + """, means AS (
   SELECT country_code, avg(value) AS mean_value
   FROM panel WHERE indicator_code = 'PO.MORT.CRD' AND value IS NOT NULL GROUP BY country_code)
 SELECT CAST(row_number() OVER (ORDER BY mean_value, country_code) AS INTEGER) AS position,
-       country_code, round(mean_value, 6) AS mean_value
+       country_code, mean_value
 FROM means"""
 
 PANEL_RELEASE_MERGE_SQL = """WITH usable AS (

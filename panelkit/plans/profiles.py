@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.functions.presentation import round_doubles
 from panelkit.sources.delimited import read_delimited
 from panelkit.sources.schemas import FRIEND_RECORDS
 from panelkit.sources.tables import read_table
@@ -24,8 +23,8 @@ def friend_totals(people: DataFrame) -> DataFrame:
         F.sum("num_friends").alias("total_friends"),
         F.count("num_friends").alias("people"),
     )
-    return round_doubles(totals.withColumn(
-        "mean_friends", F.try_divide(F.col("total_friends").cast("double"), F.col("people").cast("double"))))
+    return totals.withColumn(
+        "mean_friends", F.try_divide(F.col("total_friends").cast("double"), F.col("people").cast("double")))
 
 
 def friends_by_age(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ idf AS (
          CASE WHEN count(*) >= 2 THEN ln((any_value(n_docs) + 1.0) / (count(*) + 1.0)) ELSE 0.0 END AS idf
   FROM tf CROSS JOIN n GROUP BY term)"""
 
-INVERSE_DOC_FREQUENCY_SQL = _IDF + "\nSELECT term, df, round(idf, 6) AS idf FROM idf"
+INVERSE_DOC_FREQUENCY_SQL = _IDF + "\nSELECT term, df, idf FROM idf"
 
-TFIDF_SQL = _IDF + "\nSELECT article_id, term, round(tf * idf, 6) AS weight FROM tf JOIN idf USING (term)"
+TFIDF_SQL = _IDF + "\nSELECT article_id, term, tf * idf AS weight FROM tf JOIN idf USING (term)"
 
 
 def _keyword(match: str) -> str:
@@ -38,17 +38,17 @@ scored AS (
   FROM kw CROSS JOIN stat)"""
 
 
-ATTACH_TITLES_SQL = _keyword("term = 'that'") + "\nSELECT article_id, title, round(score, 6) AS score FROM scored"
+ATTACH_TITLES_SQL = _keyword("term = 'that'") + "\nSELECT article_id, title, score FROM scored"
 
 NEWS_KEYWORD_SEARCH_SQL = _keyword("term = 'that'") + """
-SELECT article_id, title, round(score, 6) AS score,
+SELECT article_id, title, score,
        row_number() OVER (ORDER BY score DESC, title DESC NULLS LAST, article_id) = 1 AS best
 FROM scored WHERE score > 0"""
 
 HASHED_KEYWORD_SEARCH_SQL = _keyword(
     "term <> '' AND ('0x' || substr(md5(term), 1, 8))::BIGINT % 100000 = "
     "('0x' || substr(md5('that'), 1, 8))::BIGINT % 100000") + """
-SELECT article_id, title, round(score, 6) AS score FROM scored WHERE score > 0"""
+SELECT article_id, title, score FROM scored WHERE score > 0"""
 
 KEYWORD_SEARCH_BATCH_SQL = _DOCS + """,
 words(keyword) AS (VALUES ('that'), ('energy'), ('listrik'), ('harga')),
@@ -61,6 +61,6 @@ scored AS (
   SELECT keyword, article_id, title,
          tf * CASE WHEN df >= 2 THEN ln((n + 1.0) / (df + 1.0)) ELSE 0.0 END AS score
   FROM kw JOIN stat USING (keyword))
-SELECT keyword, article_id, title, round(score, 6) AS score,
+SELECT keyword, article_id, title, score,
        row_number() OVER (PARTITION BY keyword ORDER BY score DESC, title DESC NULLS LAST, article_id) = 1 AS best
 FROM scored WHERE score > 0"""

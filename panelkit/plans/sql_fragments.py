@@ -9,15 +9,6 @@ unrolls the reproducible one-dimensional k-means round by round.
 from __future__ import annotations
 
 
-def rounded_sql(expr: str, places: int = 6, digits: int = 10) -> str:
-    """``expr`` rounded to ``places`` decimals or ``digits`` significant digits,
-    whichever is coarser (the rounding of reported doubles)."""
-    first = digits - places
-    cases = [f"WHEN abs({expr}) < 1e{first} THEN round({expr}, {places})"]
-    cases += [f"WHEN abs({expr}) < 1e{e + 1} THEN round({expr}, {digits - 1 - e})" for e in range(first, 30)]
-    return f"CASE {' '.join(cases)} ELSE {expr} END"
-
-
 def current_panel_cte(name: str = "panel") -> str:
     """CTE ``name``: one current row per (country_code, indicator_code, year)."""
     return f"""{name} AS (

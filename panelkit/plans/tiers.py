@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.presentation import round_doubles
 from panelkit.functions.stats import zscore
 from panelkit.operators.aggregates import economy_means
 from panelkit.operators.kmeans import KMeansResult, lloyd, mllib_start
@@ -46,7 +45,7 @@ def cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out = job_dir(spark, "cluster_report", out_dir)
     tiers, _ = flagship_tiers(spark, data_dir, indicator, k)
     write_cluster_report(tiers, f"{out}/report", "mean_value", measure_name)
-    return round_doubles(tiers.select("country_code", "country_name", "mean_value", "scaled_value", "cluster"))
+    return tiers.select("country_code", "country_name", "mean_value", "scaled_value", "cluster")
 
 
 def cluster_report_from_extract(spark: SparkSession, extract_path: str, out_dir: str | None = None,
@@ -64,7 +63,7 @@ def cluster_report_from_extract(spark: SparkSession, extract_path: str, out_dir:
         F.col("country").alias("country_name"), "value")
     tiers, _ = tier_means(rows, k=k)
     write_cluster_report(tiers, f"{out}/report", "mean_value", measure_name)
-    return round_doubles(tiers.select("country_code", "country_name", "mean_value", "scaled_value", "cluster"))
+    return tiers.select("country_code", "country_name", "mean_value", "scaled_value", "cluster")
 
 
 def cluster_report_shifted(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -74,7 +73,7 @@ def cluster_report_shifted(spark: SparkSession, data_dir: str, out_dir: str | No
     out = job_dir(spark, "cluster_report_shifted", out_dir)
     tiers, _ = flagship_tiers(spark, data_dir, indicator, k, measure="shifted_value")
     write_cluster_report(tiers, f"{out}/report", "shifted_value", measure_name)
-    return round_doubles(tiers.select("country_code", "country_name", "shifted_value", "cluster"))
+    return tiers.select("country_code", "country_name", "shifted_value", "cluster")
 
 
 def _with_cluster_means(tiers: DataFrame, value: str, result: KMeansResult,
@@ -105,25 +104,25 @@ def cluster_report_raw_k4(spark: SparkSession, data_dir: str, out_dir: str | Non
     fitted = next(iter(result.centres.values()), [])
     observed = {r["cluster"]: r["center"] for r in rows.select("cluster", "center").distinct().collect()}
     write_centres_line(spark, [observed.get(j, c[0]) for j, c in enumerate(fitted)], f"{out}/centres")
-    return round_doubles(rows.select("country_code", "country_name", "mean_value", "cluster", "center"))
+    return rows.select("country_code", "country_name", "mean_value", "cluster", "center")
 
 
 def cluster_all_indicators(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The flagship tiers of every indicator, computed together (one k-means per indicator)."""
     tiers, _ = tier_means(load_panel(spark, data_dir), k=k)
-    return round_doubles(tiers.select("indicator_code", "country_code", "mean_value", "scaled_value", "cluster"))
+    return tiers.select("indicator_code", "country_code", "mean_value", "scaled_value", "cluster")
 
 
 def cluster_tier_summary(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                          k: int = 3) -> DataFrame:
     """Per tier: economies, least, greatest and average mean."""
     tiers, _ = flagship_tiers(spark, data_dir, indicator, k)
-    return round_doubles(tiers.groupBy("cluster").agg(
+    return tiers.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_economies"),
         F.min("mean_value").alias("min_mean"),
         F.max("mean_value").alias("max_mean"),
         F.avg("mean_value").alias("avg_mean"),
-    ))
+    )
 
 
 def cluster_wcss(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR, k: int = 3) -> DataFrame:
@@ -133,10 +132,10 @@ def cluster_wcss(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_IN
     numerically stable merge.
     """
     tiers, _ = flagship_tiers(spark, data_dir, indicator, k)
-    return round_doubles(tiers.groupBy("cluster").agg(
+    return tiers.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_economies"),
         (F.var_pop("mean_value") * F.count(F.lit(1))).alias("wcss"),
-    ))
+    )
 
 
 def _country_tiers(spark: SparkSession, data_dir: str, indicator: str, k: int) -> DataFrame:
@@ -151,7 +150,7 @@ def _country_tiers(spark: SparkSession, data_dir: str, indicator: str, k: int) -
 
 def country_tiers(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR, k: int = 3) -> DataFrame:
     """Flagship tiers over sovereign countries only; aggregates and areas never count."""
-    return round_doubles(_country_tiers(spark, data_dir, indicator, k))
+    return _country_tiers(spark, data_dir, indicator, k)
 
 
 def region_tier_profile(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
@@ -159,22 +158,22 @@ def region_tier_profile(spark: SparkSession, data_dir: str, indicator: str = DEF
     """How many sovereign countries of each region and income group fall in
     each tier of ``country_tiers``, with their average mean."""
     tiers = _country_tiers(spark, data_dir, indicator, k)
-    return round_doubles(tiers.groupBy("region", "income_group", "cluster").agg(
+    return tiers.groupBy("region", "income_group", "cluster").agg(
         F.count(F.lit(1)).alias("n_countries"),
         F.avg("mean_value").alias("avg_mean"),
-    ))
+    )
 
 
 def standardize(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Each economy's mean and its z-score against all economies' means."""
     means = scaled_means(economy_means(select_indicators(load_panel(spark, data_dir), [indicator])))
-    return round_doubles(means.select("country_code", "mean_value", F.col("scaled_value").alias("z")))
+    return means.select("country_code", "mean_value", F.col("scaled_value").alias("z"))
 
 
 def shift_by_mean_ratio(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR) -> DataFrame:
     """Each economy's mean shifted down by mean / sd of all economies' means."""
     means = scaled_means(economy_means(select_indicators(load_panel(spark, data_dir), [indicator])))
-    return round_doubles(means.select("country_code", "mean_value", F.col("shifted_value").alias("shifted")))
+    return means.select("country_code", "mean_value", F.col("shifted_value").alias("shifted"))
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR, k: int = 3,
@@ -196,7 +195,7 @@ def kmeans_assign(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_I
         raise ValueError("init must be 'spread' or 'mllib'")
     tiers, result = tier(points, "z", k=k, mode="converged", start=start)
     rows = _with_cluster_means(tiers, "z", result)
-    return round_doubles(rows.select("country_code", "z", "cluster", "center"))
+    return rows.select("country_code", "z", "cluster", "center")
 
 
 def assembled_features(panel: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -215,8 +214,7 @@ def assembled_features(panel: DataFrame, codes: Sequence[str]) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str, codes: Sequence[str] = DEFAULT_FEATURES) -> DataFrame:
     """Per-economy indicator means as one feature array, economies missing a code left out."""
-    rows = assembled_features(load_panel(spark, data_dir), codes)
-    return rows.select("country_code", F.transform("features", lambda x: F.round(x, 6)).alias("features"))
+    return assembled_features(load_panel(spark, data_dir), codes).select("country_code", "features")
 
 
 def kmeans_reproducible(spark: SparkSession, data_dir: str, codes: Sequence[str] = DEFAULT_FEATURES,
@@ -237,16 +235,16 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first n rows of the flagship report by country_code, numbered from 1."""
     tiers, _ = flagship_tiers(spark, data_dir)
     first = tiers.orderBy("country_code").limit(n)
-    return round_doubles(first.select(
+    return first.select(
         F.row_number().over(Window.orderBy("country_code")).alias("position"),
         "country_code", "mean_value", "cluster",
-    ))
+    )
 
 
 def cluster_scatter_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter points: x is the economy's scaled mean, y its tier."""
     tiers, _ = flagship_tiers(spark, data_dir)
-    return round_doubles(tiers.select("country_code", F.col("scaled_value").alias("x"), F.col("cluster").alias("y")))
+    return tiers.select("country_code", F.col("scaled_value").alias("x"), F.col("cluster").alias("y"))
 
 
 def cluster_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -260,11 +258,11 @@ def cluster_map_layers(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.col("measure").alias("value"),
         F.col("cluster").cast("double").alias("cluster"),
     ).unpivot(["location", "label"], ["value", "cluster"], "layer", "z")
-    return round_doubles(layers)
+    return layers
 
 
 def scan_cluster_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the shifted report, then read it back by position."""
     out = job_dir(spark, "scan_cluster_report", out_dir)
     cluster_report_shifted(spark, data_dir, out_dir=f"{out}/shifted")
-    return round_doubles(read_cluster_report(spark, f"{out}/shifted/report"))
+    return read_cluster_report(spark, f"{out}/shifted/report")

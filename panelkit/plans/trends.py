@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from panelkit.functions.presentation import round_doubles, rounded
 from panelkit.operators import panel as panel_ops
 from panelkit.operators.regression import encode_category as encode
 from panelkit.operators.regression import fit_linear, predict_linear as predict, r2_by_group
@@ -33,13 +32,12 @@ TREND_DATASETS = {
 }
 # Model outputs are reported to four decimals: least squares amplifies the
 # last-bit differences of sums taken in another order.
-MODEL_DECIMALS = 4
 
 
 def blend_indicators(spark: SparkSession, data_dir: str, left: str = "EN.GEN.HYD.PC",
                      right: str = "EN.GEN.GAS.PC") -> DataFrame:
     """Mean of two indicators per economy and year where both have a value."""
-    return round_doubles(panel_ops.blend_indicators(load_panel(spark, data_dir), left, right))
+    return panel_ops.blend_indicators(load_panel(spark, data_dir), left, right)
 
 
 def _holdout_rows(spark: SparkSession, data_dir: str, indicator: str) -> DataFrame:
@@ -54,7 +52,7 @@ def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
     out = job_dir(spark, "holdout_split", out_dir)
     rows = panel_ops.holdout_split(_holdout_rows(spark, data_dir, indicator), year, train)
     rows.write.mode("overwrite").partitionBy("split").parquet(f"{out}/splits")
-    return round_doubles(rows)
+    return rows
 
 
 def holdout_split_before(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -79,7 +77,7 @@ def build_trend_datasets(spark: SparkSession, data_dir: str, out_dir: str | None
     rows = trend_rows(load_panel(spark, data_dir), year=year)
     write_delimited(rows.select("value", "year", "country_code", "country", "dataset", "split"),
                     f"{out}/trend", sep=";", partition_by=["dataset", "split"])
-    return round_doubles(rows)
+    return rows
 
 
 def labeled(rows: DataFrame, year: int = HOLDOUT_YEAR, index: DataFrame | None = None) -> DataFrame:
@@ -107,7 +105,7 @@ def encode_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labeled_points(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Trend rows as label plus numeric features; test labels are kept."""
-    return round_doubles(labeled(checkpointed_trend_rows(spark, data_dir, year), year))
+    return labeled(checkpointed_trend_rows(spark, data_dir, year), year)
 
 
 def _datasets_frame(spark: SparkSession) -> DataFrame:
@@ -148,10 +146,10 @@ def trend_forecast(spark: SparkSession, data_dir: str, train: str = "rest",
             "dataset",
             F.coalesce(F.col("n_train"), F.lit(0)).alias("n_train"),
             F.coalesce(F.col("n_test"), F.lit(0)).alias("n_test"),
-            rounded("coef_year", MODEL_DECIMALS).alias("coef_year"),
-            rounded("coef_index", MODEL_DECIMALS).alias("coef_index"),
-            rounded("intercept", MODEL_DECIMALS).alias("intercept"),
-            rounded("r2", MODEL_DECIMALS).alias("r2"),
+            "coef_year",
+            "coef_index",
+            "intercept",
+            "r2",
         )
     )
     return report
@@ -165,8 +163,8 @@ def trend_forecast_before(spark: SparkSession, data_dir: str, year: int = HOLDOU
 def predict_linear(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Every held-out row scored with its dataset's model."""
     _, scored = forecast_models(spark, data_dir, "rest", year)
-    return scored.select("dataset", "country_code", "year", rounded("label").alias("label"),
-                         rounded("prediction", MODEL_DECIMALS).alias("prediction"))
+    return scored.select("dataset", "country_code", "year", "label",
+                         "prediction")
 
 
 def trend_forecast_from_files(spark: SparkSession, train_path: str, test_path: str, dataset: str = "dataset",
@@ -186,4 +184,4 @@ def trend_forecast_from_files(spark: SparkSession, train_path: str, test_path: s
     fit = r2_by_group(scored).select("dataset", F.col("n_scored").alias("n_test"), "r2")
     return models.join(fit, "dataset", "left").select(
         "dataset", "n_train", F.coalesce(F.col("n_test"), F.lit(0)).alias("n_test"),
-        *[rounded(c, MODEL_DECIMALS).alias(c) for c in ("coef_year", "coef_index", "intercept", "r2")])
+        *("coef_year", "coef_index", "intercept", "r2"))

@@ -52,33 +52,33 @@ names(dataset) AS (VALUES ('renewable'), ('exhaustible'), ('nuclear'))"""
 
 TREND_FORECAST_SQL = forecast_ctes("true") + """
 SELECT names.dataset, coalesce(n_train, 0) AS n_train, coalesce(n_test, 0) AS n_test,
-       round(coef_year, 4) AS coef_year, round(coef_index, 4) AS coef_index, round(intercept, 4) AS intercept,
-       round(r2, 4) AS r2
+       coef_year, coef_index, intercept,
+       r2
 FROM names LEFT JOIN coef USING (dataset) LEFT JOIN fit USING (dataset)"""
 
 TREND_FORECAST_BEFORE_SQL = TREND_FORECAST_SQL.replace("split = 'train' AND true", "split = 'train' AND year < 2012")
 
 PREDICT_LINEAR_SQL = forecast_ctes("true") + """
-SELECT dataset, country_code, year, round(label, 6) AS label, round(prediction, 4) AS prediction FROM scored"""
+SELECT dataset, country_code, year, label, prediction FROM scored"""
 
 BUILD_TREND_DATASETS_SQL = _DATASETS + """
-SELECT dataset, split, country_code, country, year, round(value, 6) AS value FROM ds"""
+SELECT dataset, split, country_code, country, year, value FROM ds"""
 
 ENCODE_CATEGORY_SQL = _DATASETS + """
 SELECT dataset, country_code, country_index FROM idx"""
 
 LABELED_POINTS_SQL = _DATASETS + """
-SELECT dataset, split, country_code, year, round(label, 6) AS label, t, country_index FROM lp"""
+SELECT dataset, split, country_code, year, label, t, country_index FROM lp"""
 
 BLEND_INDICATORS_SQL = f"""WITH {current_panel_cte()}
 SELECT a.country_code, least(a.country_name, b.country_name) AS country_name, a.year,
-       round(a.value, 6) AS left_value, round(b.value, 6) AS right_value, round((a.value + b.value) / 2, 6) AS value
+       a.value AS left_value, b.value AS right_value, (a.value + b.value) / 2 AS value
 FROM panel a JOIN panel b ON a.country_code = b.country_code AND a.year = b.year
 WHERE a.indicator_code = 'EN.GEN.HYD.PC' AND b.indicator_code = 'EN.GEN.GAS.PC'
   AND a.value IS NOT NULL AND b.value IS NOT NULL"""
 
 HOLDOUT_SPLIT_SQL = f"""WITH {current_panel_cte()}
-SELECT country_code, country_name, year, round(value, 6) AS value,
+SELECT country_code, country_name, year, value,
        CASE WHEN year = 2012 THEN 'test' ELSE 'train' END AS split
 FROM panel WHERE indicator_code = 'EN.GEN.NUC.PC' AND value IS NOT NULL"""
 

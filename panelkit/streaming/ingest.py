@@ -49,11 +49,13 @@ def start_panel_ingest(spark: SparkSession, source_dir: str, out: str, files_per
 
 
 def stream_ingest_panel(spark: SparkSession, source_dir: str, out_dir: str | None = None,
-                        files_per_trigger: int = 1, timeout: float = 3600) -> DataFrame:
+                        files_per_trigger: int = 1, timeout: float | None = None) -> DataFrame:
     """Ingest every file now in ``source_dir`` and return the curated panel table."""
     out = job_dir(spark, "stream_ingest_panel", out_dir)
     query = start_panel_ingest(spark, source_dir, out, files_per_trigger)
-    if not query.awaitTermination(timeout):
+    if timeout is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout):
         query.stop()
         raise TimeoutError(f"panel ingest did not finish within {timeout} s")
     if query.exception():

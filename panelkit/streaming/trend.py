@@ -22,10 +22,9 @@ from panelkit.operators.regression import (
     r2_aggregates,
     r2_from_aggregates,
 )
-from panelkit.functions.presentation import rounded
 from panelkit.operators.regression import encode_category
 from panelkit.operators.sizing import broadcast_if_small
-from panelkit.plans.trends import HOLDOUT_YEAR, MODEL_DECIMALS, checkpointed_trend_rows, forecast_from_rows
+from panelkit.plans.trends import HOLDOUT_YEAR, checkpointed_trend_rows, forecast_from_rows
 from panelkit.session import job_dir
 from panelkit.sources.schemas import TREND_ROWS
 
@@ -81,8 +80,10 @@ def _score(points: DataFrame, model: TrendModel) -> DataFrame:
     return points.withColumn("prediction", pred)
 
 
-def _run(query, timeout: float) -> None:
-    if not query.awaitTermination(timeout):
+def _run(query, timeout: float | None) -> None:
+    if timeout is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout):
         query.stop()
         raise TimeoutError(f"stream did not finish within {timeout} s")
     if query.exception():
@@ -167,11 +168,11 @@ def latest_r2(spark: SparkSession, out: str, dataset: str) -> DataFrame:
     if last.isEmpty():
         return spark.createDataFrame([(dataset, 0, None)], "dataset string, n_scored long, r2 double")
     return last.select(F.lit(dataset).alias("dataset"), "n_scored",
-                       rounded("r2", MODEL_DECIMALS).alias("r2"))
+                       "r2")
 
 
 def stream_trend_scoring(spark: SparkSession, data_dir: str, source_dir: str, dataset: str = "renewable",
-                         out_dir: str | None = None, files_per_trigger: int = 1, timeout: float = 3600,
+                         out_dir: str | None = None, files_per_trigger: int = 1, timeout: float | None = None,
                          year: int = HOLDOUT_YEAR) -> DataFrame:
     """Score held-out rows arriving as files with the batch model; keep a running R-squared.
 
@@ -184,12 +185,12 @@ def stream_trend_scoring(spark: SparkSession, data_dir: str, source_dir: str, da
         _run(query, timeout)
     scored_rows = spark.read.schema("country_code string, year int, label double, prediction double").parquet(
         f"{out}/scored")
-    return scored_rows.select("country_code", "year", rounded("label").alias("label"),
-                              rounded("prediction", MODEL_DECIMALS).alias("prediction"))
+    return scored_rows.select("country_code", "year", "label",
+                              "prediction")
 
 
 def stream_r2(spark: SparkSession, data_dir: str, source_dir: str, dataset: str = "nuclear",
-              out_dir: str | None = None, files_per_trigger: int = 1, timeout: float = 3600,
+              out_dir: str | None = None, files_per_trigger: int = 1, timeout: float | None = None,
               year: int = HOLDOUT_YEAR) -> DataFrame:
     """R-squared of the fixed batch model over all held-out rows streamed so far."""
     out = job_dir(spark, "stream_r2", out_dir)
@@ -199,7 +200,7 @@ def stream_r2(spark: SparkSession, data_dir: str, source_dir: str, dataset: str
 
 
 def stream_trend_fit(spark: SparkSession, data_dir: str, source_dir: str, dataset: str = "exhaustible",
-                     out_dir: str | None = None, files_per_trigger: int = 1, timeout: float = 3600,
+                     out_dir: str | None = None, files_per_trigger: int = 1, timeout: float | None = None,
                      year: int = HOLDOUT_YEAR) -> DataFrame:
     """Fit the trend model on training rows arriving as files.
 
@@ -216,6 +217,5 @@ def stream_trend_fit(spark: SparkSession, data_dir: str, source_dir: str, datase
         return spark.createDataFrame([(dataset, 0, None, None, None)],
                                      "dataset string, n_train long, coef_year double, coef_index double, "
                                      "intercept double")
-    return last.select("dataset", "n_train", *[rounded(c, MODEL_DECIMALS).alias(c)
-                                               for c in ("coef_year", "coef_index", "intercept")])
+    return last.select("dataset", "n_train", *("coef_year", "coef_index", "intercept"))
 

@@ -19,7 +19,7 @@ def test_predictions_reproduce_the_forecast_r2(spark, sf001):
         mean = sum(y for y, _ in rows) / len(rows)
         sse = sum((y - p) ** 2 for y, p in rows)
         sst = sum((y - mean) ** 2 for y, _ in rows)
-        assert 1 - sse / sst == pytest.approx(r2, abs=2e-3)
+        assert 1 - sse / sst == pytest.approx(r2, abs=1e-9)
 
 
 def test_leak_free_training_drops_only_later_years(spark, sf001):

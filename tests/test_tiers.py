@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from panelkit.plans import tiers, tiers_sql
-from tests.oracle import assert_exactly_same_rows, assert_same_rows
+from tests.oracle import assert_same_rows
 
 CASES = [
     (tiers.cluster_report, tiers_sql.CLUSTER_REPORT_SQL),
@@ -40,10 +40,9 @@ def test_tier_jobs_on_odd_rows(spark, odd, job, sql):
 @pytest.mark.parametrize("job,sql", [(tiers.cluster_all_indicators, tiers_sql.CLUSTER_ALL_INDICATORS_SQL),
                                      (tiers.cluster_report, tiers_sql.CLUSTER_REPORT_SQL)],
                          ids=["cluster_all_indicators", "cluster_report"])
-def test_reported_values_equal_the_sql_exactly(spark, sf001, job, sql):
-    # Rounding to 6 decimals or 10 significant digits absorbs summation-order differences,
-    # money-scale means included.
-    assert_exactly_same_rows(job(spark, sf001), sql, sf001)
+def test_reported_values_equal_the_sql_closely(spark, sf001, job, sql):
+    # Sums taken in another order differ in the last digits only, money-scale means included.
+    assert_same_rows(job(spark, sf001), sql, sf001, tol=1e-9)
 
 
 def test_report_from_an_extract_equals_the_flagship(spark, odd, out_dir):
