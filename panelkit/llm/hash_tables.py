@@ -72,7 +72,7 @@ def sum_by_key(arrays: Arrays) -> Arrays:
     order = np.argsort(arrays["key"])
     keys = arrays["key"][order]
     at = first_of_each(keys)
-    return {"key": keys[at]} | {c: np.add.reduceat(v[order], at) if len(at) else v[:0] for c, v in arrays.items() if c != "key"}
+    return {"key": keys[at]} | {c: np.add.reduceat(v[order], at, dtype=v.dtype) if len(at) else v[:0] for c, v in arrays.items() if c != "key"}
 
 
 def write_shard(folder: str, shard: int, arrays: Arrays) -> None:

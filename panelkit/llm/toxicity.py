@@ -86,23 +86,31 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).join(drawn, "id")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label, text, sentence, word = ([np.zeros(0, np.int64)] for _ in range(4))
+        label, text, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        spread = np.zeros(1 << 22, np.int32)  # in how many texts the words are that share their first 22 bits
         texts = sentences = 0
         for batch in batches:
             label.append(batch.column("label").to_numpy().astype(np.int64))
             for words in read_words(batch.column("text"), lower=True, separators=NOT_ALPHANUMERIC):
-                own, of_text = _sentences(words), words.text_of_word()
+                own, of_text, hashes = _sentences(words), words.text_of_word(), words.hashes()
                 new = first_of_each(own)
                 number = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(own))))
-                s, w = _distinct(number, words.hashes())
+                np.add.at(spread, _distinct(of_text, hashes)[1] >> np.uint64(42), 1)
                 text.append(of_text[new] + texts + words.rows[0])
-                sentence.append(s + sentences)
-                word.append(w.view(np.int64))
+                s, w = _distinct(number, hashes)
+                held.append(((s + sentences).astype(np.int32), w))
                 sentences += len(new)
             texts += len(batch)
+        # Most words are too rare or too common to count and go before anything is sorted as a whole.
+        useful = (spread >= LEAST_TEXTS) & (spread <= 2 * MOST_TEXTS * texts + LEAST_TEXTS)
+        sentence, word = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        while held:
+            s, w = held.pop()
+            keep = useful[w >> np.uint64(42)]
+            sentence.append(s[keep].astype(np.int64))
+            word.append(w[keep])
         model = fit(*map(np.concatenate, (label, text, sentence, word)))
-        by = np.argsort(model.words.view(np.uint64))
-        yield pa.RecordBatch.from_arrays([pa.array([model.words[by].tobytes()]), pa.array([model.weights[by].tobytes()]), pa.array([model.bias])], ["words", "weights", "bias"])
+        yield pa.RecordBatch.from_arrays([pa.array([model.words.tobytes()]), pa.array([model.weights.tobytes()]), pa.array([model.bias])], ["words", "weights", "bias"])
 
     one = texts.select("text", "label").repartition(1).mapInArrow(learn, "words binary, weights binary, bias double").first()
     if one is None:
