@@ -30,7 +30,7 @@ def test_streamed_fit_equals_batch_fit(spark, sf001, tmp_path):
     _trend_files(spark, sf001, "exhaustible", "train", source)
     fit = stream_trend_fit(spark, sf001, source, "exhaustible", out_dir=str(tmp_path / "out"))
     assert_same_rows(fit, trends_sql.forecast_ctes("true") + """
-SELECT dataset, n_train, round(coef_year, 4), round(coef_index, 4), round(intercept, 4)
+SELECT dataset, n_train, coef_year, coef_index, intercept
 FROM coef WHERE dataset = 'exhaustible'""", sf001)
 
 
@@ -39,7 +39,7 @@ def test_streamed_r2_equals_batch_r2(spark, sf001, tmp_path):
     _trend_files(spark, sf001, "nuclear", "test", source)
     r2 = stream_r2(spark, sf001, source, "nuclear", out_dir=str(tmp_path / "out"))
     assert_same_rows(r2, trends_sql.forecast_ctes("true") + """
-SELECT dataset, n_test, round(r2, 4) FROM fit WHERE dataset = 'nuclear'""", sf001)
+SELECT dataset, n_test, r2 FROM fit WHERE dataset = 'nuclear'""", sf001)
 
 
 def test_running_r2_is_published_after_every_trigger(spark, sf001, tmp_path):
