@@ -2,7 +2,8 @@
 
 Multiple-instance learning: each sentence gets a probability from the words it has, and a text is toxic unless
 all its sentences are harmless (noisy-or). Fitting the labels of texts this way teaches the model which
-sentences are to blame, and scoring names them.
+sentences are to blame, and scoring names them. Beginnings of words count beside the words themselves, so that
+forms of a word that no labelled text has are still known by their stem.
 
 The model is fitted in one task on a sample of at most ``SAMPLE`` labelled texts, drawn by a hash of their
 ids; every text is scored in full. Null and empty texts have no sentences and score 0. Without labelled
@@ -20,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.hash_tables import first_of_each
-from panelkit.llm.words import NOT_ALPHANUMERIC, Words, read_words
+from panelkit.llm.words import NOT_ALPHANUMERIC, Words, mix, read_words
 
 #: Labelled texts to learn from. Words count that are in so many of them at least, and in so small a share.
 SAMPLE, LEAST_TEXTS, MOST_TEXTS = 20_000, 3, 0.2
-STEPS, RATE, DECAY = 150, 0.1, 1e-5
+STEPS, RATE, DECAY = 400, 0.1, 1e-5
+#: Bytes of a word's beginning.
+STEM = 4
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -41,6 +44,13 @@ def _sentences(words: Words) -> np.ndarray:
     return (ends[words.start] if len(ends) else words.start) + words.text_of_word()
 
 
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and of the beginnings of longer ones, and the word that each belongs to."""
+    longer = np.flatnonzero(words.end - words.start > STEM)
+    stems = mix(words.hashes(words.start[longer], words.start[longer] + STEM))
+    return np.concatenate([words.hashes(), stems]), np.concatenate([np.arange(len(words.start)), longer])
+
+
 def _distinct(sentence: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each sentence's words once."""
     by = np.lexsort((word, sentence))
@@ -92,12 +102,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
         for batch in batches:
             label.append(batch.column("label").to_numpy().astype(np.int64))
             for words in read_words(batch.column("text"), lower=True, separators=NOT_ALPHANUMERIC):
-                own, of_text, hashes = _sentences(words), words.text_of_word(), words.hashes()
+                own, of_text, (hashes, word_of) = _sentences(words), words.text_of_word(), _features(words)
                 new = first_of_each(own)
                 number = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(own))))
-                np.add.at(spread, _distinct(of_text, hashes)[1] >> np.uint64(42), 1)
+                np.add.at(spread, _distinct(of_text[word_of], hashes)[1] >> np.uint64(42), 1)
                 text.append(of_text[new] + texts + words.rows[0])
-                s, w = _distinct(number, hashes)
+                s, w = _distinct(number[word_of], hashes)
                 held.append(((s + sentences).astype(np.int32), w))
                 sentences += len(new)
             texts += len(batch)
@@ -131,12 +141,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", na
                 part = batch.slice(words.rows[0], words.rows[1] - words.rows[0])
                 score, blamed = np.zeros(len(part)), [None] * len(part)
                 if len(words.start) and len(known.words):
-                    sentence, hashes = _sentences(words), words.hashes()
+                    sentence, (hashes, word_of) = _sentences(words), _features(words)
                     new = first_of_each(sentence)
                     number = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(sentence))))
                     row = np.minimum(np.searchsorted(known.words, hashes), len(known.words) - 1)
                     hit = np.flatnonzero(known.words[row] == hashes)
-                    s, w = _distinct(number[hit], row[hit])
+                    s, w = _distinct(number[word_of[hit]], row[hit])
                     own = known.bias + np.bincount(s, known.weights[w], len(new))
                     text_of = words.text_of_word()[new]
                     score = -np.expm1(-np.bincount(text_of, _softplus(own), len(part)))

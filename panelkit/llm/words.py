@@ -64,8 +64,9 @@ class Words:
     end: np.ndarray  #: byte after each word
     first: np.ndarray  #: index of each text's first word, and the number of words at the end
 
-    def hashes(self) -> np.ndarray:
-        return span_hashes(_BYTE_VALUES[self.data], self.start, self.end)
+    def hashes(self, start: np.ndarray | None = None, end: np.ndarray | None = None) -> np.ndarray:
+        """Hashes of the words, or of the bytes from each start to its end."""
+        return span_hashes(_BYTE_VALUES[self.data], self.start if start is None else start, self.end if end is None else end)
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
