@@ -5,8 +5,9 @@ all its sentences are harmless (noisy-or). Fitting the labels of texts this way
 sentences are to blame, and scoring names them. Beginnings of words count beside the words themselves, so that
 forms of a word that no labelled text has are still known by their stem.
 
-The model is fitted in one task on a sample of at most ``SAMPLE`` labelled texts, drawn by a hash of their
-ids; every text is scored in full. Null and empty texts have no sentences and score 0. Without labelled
+The model learns from a sample of at most ``SAMPLE`` labelled texts, drawn by a hash of their ids. All tasks choose
+the words that tell toxic texts from others and reduce the texts to these; one task fits the weights. Every text
+is scored in full. Null and empty texts have no sentences and score 0. Without labelled
 texts of both kinds there is nothing to learn, and every text scores 0.
 """
 
@@ -20,14 +21,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelkit.llm import hash_tables as tables
 from panelkit.llm.hash_tables import first_of_each
 from panelkit.llm.words import NOT_ALPHANUMERIC, Words, mix, read_words
+from panelkit.session import job_dir
 
-#: Labelled texts to learn from. Words count that are in so many of them at least, and in so small a share.
-SAMPLE, LEAST_TEXTS, MOST_TEXTS = 20_000, 3, 0.2
+#: Labelled texts to learn from. Words count that so many toxic ones have, and so many times the share of the others.
+SAMPLE, LEAST_TEXTS, LIFT = 20_000, 3, 2
 STEPS, RATE, DECAY = 400, 0.1, 1e-5
 #: Bytes of a word's beginning.
 STEM = 4
+#: What fitting needs of the texts: see ``fit``.
+REDUCED = ["toxic", "plain", "text", "sentence", "word"]
 _ENDS = np.isin(np.arange(256), list(b".!?\n"))
 
 
@@ -63,69 +68,106 @@ def _softplus(x: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, x)
 
 
-def fit(label: np.ndarray, text: np.ndarray, sentence: np.ndarray, word: np.ndarray) -> ToxicityModel:
-    """label: of each text; text: of each sentence, in order; sentence, word: each sentence's words."""
-    known, column = np.unique(word, return_inverse=True)
-    pairs = np.unique(column * len(label) + text[sentence])
-    texts = np.bincount(pairs // max(len(label), 1), minlength=len(known))
-    often = (texts >= LEAST_TEXTS) & (texts <= MOST_TEXTS * len(label))
-    keep = often[column]
-    column, sentence = (np.cumsum(often) - 1)[column[keep]], sentence[keep]
-    known = known[often]
-    weights, bias = np.zeros(len(known)), -5.0
-    if label.min(initial=1) == label.max(initial=0):
-        return ToxicityModel(known[:0], weights[:0], -np.inf)
-    moments = [np.zeros(len(known) + 1) for _ in range(2)]
+def _known_words(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word of each sentence; and pairs of a sentence and a known word (its row) that it has."""
+    sentence, (hashes, word_of) = _sentences(words), _features(words)
+    new = first_of_each(sentence)
+    number = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(sentence))))
+    row = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    hit = np.flatnonzero(known[row] == hashes)
+    return new, *_distinct(number[word_of[hit]], row[hit])
+
+
+def fit(n_words: int, toxic: np.ndarray, plain: np.ndarray, text: np.ndarray, sentence: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights and bias.
+
+    toxic: of each text; plain: how many of its sentences have no known word; text: of each other sentence;
+    sentence, word: the known words that these have.
+    """
+    weights, bias = np.zeros(n_words), -5.0
+    moments = [np.zeros(n_words + 1) for _ in range(2)]
     for step in range(1, STEPS + 1):
-        score = bias + np.bincount(sentence, weights[column], len(text))
-        harmless = np.bincount(text, _softplus(score), len(label))  # -log of the chance that no sentence is toxic
-        blame = np.where(label == 1, 1 / np.maximum(-np.expm1(-harmless), 1e-9) - 1, -1.0)
+        score = bias + np.bincount(sentence, weights[word], len(text))
+        # -log of the chance that no sentence is toxic
+        harmless = np.bincount(text, _softplus(score), len(toxic)) + plain * _softplus(bias)
+        blame = np.where(toxic, 1 / np.maximum(-np.expm1(-harmless), 1e-9) - 1, -1.0)
         pull = blame[text] / (1 + np.exp(-score))
-        gradient = np.append(np.bincount(column, pull[sentence], len(known)), pull.sum()) / len(label)
+        of_bias = pull.sum() + blame @ plain / (1 + np.exp(-bias))
+        gradient = np.append(np.bincount(word, pull[sentence], n_words), of_bias) / len(toxic)
         gradient[:-1] -= DECAY * weights
         moments = [0.9 * moments[0] + 0.1 * gradient, 0.99 * moments[1] + 0.01 * gradient**2]
         move = RATE * moments[0] / (1 - 0.9**step) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8)
         weights, bias = weights + move[:-1], bias + move[-1]
-    return ToxicityModel(known, weights, float(bias))
+    return weights, float(bias)
+
+
+def _telling_words(texts: DataFrame) -> np.ndarray:
+    """Hashes of the words that toxic texts have more often than others, in order."""
+    bits = tables.shard_bits(texts.sparkSession)
+    texts_of = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    if len(texts_of) < 2:
+        return np.zeros(0, np.uint64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
+            for words in read_words(batch.column("text"), lower=True, separators=NOT_ALPHANUMERIC):
+                hashes, word_of = _features(words)
+                text, word = _distinct(words.text_of_word()[word_of], hashes)
+                toxic = is_toxic[words.rows[0] + text]
+                yield tables.pack(tables.sum_by_key({"key": word, "toxic": toxic.astype(np.uint32), "other": (~toxic).astype(np.uint32)}), bits)
+
+    def choose(_: int, counts: tables.Arrays) -> pa.Table:
+        counts = tables.sum_by_key(counts)
+        often = counts["toxic"] / texts_of[True] >= LIFT * counts["other"] / texts_of[False]
+        return pa.table({"word": counts["key"][often & (counts["toxic"] >= LEAST_TEXTS)].view(np.int64)})
+
+    columns = {"key": "u8", "toxic": "u4", "other": "u4"}
+    telling = tables.build(texts.mapInArrow(count, tables.packed_schema(columns)), columns, choose, "word long")
+    return np.sort(np.array([r.word for r in telling.collect()], np.int64).view(np.uint64))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
     """Learn from the labelled documents; labels that are null or whose document is missing don't count."""
-    drawn = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
-    drawn = F.broadcast(drawn.orderBy(F.xxhash64("id"), "id", "label").limit(SAMPLE))  # ids and labels only
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).join(drawn, "id")
+    spark = docs.sparkSession
+    drawn = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), (F.col(label).cast("int") == 1).alias("toxic"))
+    drawn = F.broadcast(drawn.orderBy(F.xxhash64("id"), "id", "toxic").limit(SAMPLE))  # ids and labels only
+    sample = job_dir(spark, "toxicity-sample")
+    docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).join(drawn, "id").select("text", "toxic").write.parquet(sample)
+    texts = spark.read.parquet(sample)
+    known = _telling_words(texts)
+    if not len(known):
+        return ToxicityModel(known, np.zeros(0), -np.inf)
+    shared = spark.sparkContext.broadcast(known)
+
+    def reduce_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per chunk with all that fitting needs of its texts."""
+        for batch in batches:
+            is_toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
+            for words in read_words(batch.column("text"), lower=True, separators=NOT_ALPHANUMERIC):
+                new, sentence, word = _known_words(words, shared.value)
+                telling, sentence = np.unique(sentence, return_inverse=True)
+                text_of = words.text_of_word()[new]
+                n = len(words.first) - 1
+                plain = np.bincount(text_of, minlength=n) - np.bincount(text_of[telling], minlength=n)
+                parts = is_toxic[slice(*words.rows)], plain, text_of[telling], sentence, word
+                yield pa.RecordBatch.from_arrays([pa.array([p.astype(np.int32).tobytes()]) for p in parts], REDUCED)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        label, text, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
-        spread = np.zeros(1 << 22, np.int32)  # in how many texts the words are that share their first 22 bits
+        parts: list[list[np.ndarray]] = [[] for _ in REDUCED]
         texts = sentences = 0
         for batch in batches:
-            label.append(batch.column("label").to_numpy().astype(np.int64))
-            for words in read_words(batch.column("text"), lower=True, separators=NOT_ALPHANUMERIC):
-                own, of_text, (hashes, word_of) = _sentences(words), words.text_of_word(), _features(words)
-                new = first_of_each(own)
-                number = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(own))))
-                np.add.at(spread, _distinct(of_text[word_of], hashes)[1] >> np.uint64(42), 1)
-                text.append(of_text[new] + texts + words.rows[0])
-                s, w = _distinct(number[word_of], hashes)
-                held.append(((s + sentences).astype(np.int32), w))
-                sentences += len(new)
-            texts += len(batch)
-        # Most words are too rare or too common to count and go before anything is sorted as a whole.
-        useful = (spread >= LEAST_TEXTS) & (spread <= 2 * MOST_TEXTS * texts + LEAST_TEXTS)
-        sentence, word = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        while held:
-            s, w = held.pop()
-            keep = useful[w >> np.uint64(42)]
-            sentence.append(s[keep].astype(np.int64))
-            word.append(w[keep])
-        model = fit(*map(np.concatenate, (label, text, sentence, word)))
-        yield pa.RecordBatch.from_arrays([pa.array([model.words.tobytes()]), pa.array([model.weights.tobytes()]), pa.array([model.bias])], ["words", "weights", "bias"])
-
-    one = texts.select("text", "label").repartition(1).mapInArrow(learn, "words binary, weights binary, bias double").first()
-    if one is None:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-    return ToxicityModel(np.frombuffer(one.words, np.uint64), np.frombuffer(one.weights), one.bias)
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                toxic, plain, text, sentence, word = (np.frombuffer(v, np.int32) for v in row)
+                for part, values in zip(parts, (toxic == 1, plain, text + texts, sentence + sentences, word)):
+                    part.append(values)
+                texts, sentences = texts + len(toxic), sentences + len(text)
+        weights, bias = fit(len(shared.value), *map(np.concatenate, parts))
+        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()]), pa.array([bias])], ["weights", "bias"])
+
+    reduced = texts.mapInArrow(reduce_texts, ", ".join(f"{c} binary" for c in REDUCED))
+    fitted = reduced.repartition(1).mapInArrow(learn, "weights binary, bias double").first()
+    return ToxicityModel(known, np.frombuffer(fitted.weights), fitted.bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score", worst: str = "worst_sentence") -> DataFrame:
@@ -141,16 +183,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", na
                 part = batch.slice(words.rows[0], words.rows[1] - words.rows[0])
                 score, blamed = np.zeros(len(part)), [None] * len(part)
                 if len(words.start) and len(known.words):
-                    sentence, (hashes, word_of) = _sentences(words), _features(words)
-                    new = first_of_each(sentence)
-                    number = np.repeat(np.arange(len(new)), np.diff(np.append(new, len(sentence))))
-                    row = np.minimum(np.searchsorted(known.words, hashes), len(known.words) - 1)
-                    hit = np.flatnonzero(known.words[row] == hashes)
-                    s, w = _distinct(number[word_of[hit]], row[hit])
+                    new, s, w = _known_words(words, known.words)
                     own = known.bias + np.bincount(s, known.weights[w], len(new))
                     text_of = words.text_of_word()[new]
                     score = -np.expm1(-np.bincount(text_of, _softplus(own), len(part)))
-                    last = np.append(new[1:], len(sentence)) - 1
+                    last = np.append(new[1:], len(words.start)) - 1
                     by = np.lexsort((own, text_of))
                     top = by[np.append(text_of[by][1:] != text_of[by][:-1], True)]
                     for i in top[score[text_of[top]] >= 0.5]:

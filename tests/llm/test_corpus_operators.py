@@ -200,6 +200,15 @@ def test_toxicity_learns_the_words_and_names_the_sentence(spark):
     assert unlearnt.where("score > 0").count() == 0
 
 
+def test_toxicity_knows_new_forms_of_a_word(spark):
+    # "vileness" and other forms of "vile" stand for offensive words; each text has a form of its own.
+    rows = [(i, f"river {i % 7} stone. " + (f"so vile{i}x here." if i % 3 == 0 else f"so fine{i}x here.")) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)], "doc_id long, toxic int")
+    docs = frame(spark, rows)
+    got = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).where("doc_id >= 200").collect()
+    assert len(got) == 100 and all((r.score >= 0.5) == (r.doc_id % 3 == 0) for r in got)
+
+
 def test_empty_tables(spark):
     docs = frame(spark, [(0, "x")]).where("doc_id < 0")
     items = spark.createDataFrame([], "item_id long, text string")
