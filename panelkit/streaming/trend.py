@@ -59,7 +59,7 @@ def labeled_index(spark: SparkSession, data_dir: str, dataset: str, year: int =
 
 def _rows_stream(spark: SparkSession, source_dir: str, files_per_trigger: int) -> DataFrame:
     return (
-        spark.readStream.schema(TREND_ROWS)
+        spark.readStream.option("mode", "FAILFAST").schema(TREND_ROWS)
         .option("sep", ";")
         .option("header", False)
         .option("maxFilesPerTrigger", files_per_trigger)
