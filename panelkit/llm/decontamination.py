@@ -17,7 +17,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.words import NOT_ALPHANUMERIC, mix, ngrams, read_words
@@ -74,7 +74,7 @@ def _classes(items: list[tuple[int, str]], shingle: int) -> dict[int, list[_Size
     """Size classes of the items, by shingle length."""
     sets: dict[tuple[int, int], list] = {}
     texts = pa.array([t for _, t in items], pa.string())
-    for words in read_words(texts, lower=True, separators=NOT_ALPHANUMERIC):
+    for words in read_words(texts, separators=NOT_ALPHANUMERIC):
         shingles, text = ngrams(words, words.hashes(), shingle)
         edge, n = np.searchsorted(text, np.arange(len(words.first))), words.counts()
         for i in np.flatnonzero(n):
@@ -87,6 +87,11 @@ def _classes(items: list[tuple[int, str]], shingle: int) -> dict[int, list[_Size
     return out
 
 
+def _caseless(text: str) -> Column:
+    """The same text for every spelling in small and capital letters, whatever the alphabet: ß equals SS, ς equals Σ."""
+    return F.upper(F.lower(F.col(text).cast("string")))
+
+
 def find_test_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text",
                     shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """doc_id, item_id and containment of every test item found in a document.
@@ -96,15 +101,15 @@ def find_test_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", i
     spark = docs.sparkSession
     out, schema = job_dir(spark, "test-items"), "doc_id long, item_id long, containment double"
     spark.createDataFrame([], schema).write.parquet(out)
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    rows = items.select(F.col(item_id).cast("long"), F.col(text).cast("string")).toLocalIterator()
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), _caseless(text).alias("text"))
+    rows = items.select(F.col(item_id).cast("long"), _caseless(text)).toLocalIterator()
     while block := [tuple(r) for r in islice(rows, BLOCK)]:
         classes = spark.sparkContext.broadcast(_classes(block, shingle))
 
         def search(batches: Iterator[pa.RecordBatch], classes=classes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, found = batch.column("doc_id").to_pylist(), []
-                for words in read_words(batch.column("text"), lower=True, separators=NOT_ALPHANUMERIC):
+                for words in read_words(batch.column("text"), separators=NOT_ALPHANUMERIC):
                     hashes = words.hashes()
                     for length, sizes in classes.value.items():
                         shingles, owner = ngrams(words, hashes, length)

@@ -131,6 +131,13 @@ def test_benchmark_items_are_found(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 0, 1.0), (3, 1, 1.0)]
 
 
+def test_benchmark_items_are_found_in_capitals_of_any_alphabet(spark):
+    items = [(0, "L'été dernière, où étaient les élèves"), (1, "Große Straße"), (2, "ο σοφός λόγος")]
+    docs = [(i, f"x {t.upper()} y") for i, t in items] + [(3, "l'ete derniere, ou etaient les eleves")]
+    found = decontamination.find_test_items(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"), shingle=2)
+    assert sorted(map(tuple, found.collect())) == [(i, i, 1.0) for i in range(3)]
+
+
 def test_url_rules_and_globs(spark):
     urls = ["http://A.example.org/es/1", "https://example.org", "x", None, "http://evil.net/a.org/x", "http://spam.net/", "http://u.com/de/?q", "http://notorg/", "ftp://org/?://b.com/fr/"]
     got = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
