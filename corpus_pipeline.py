@@ -27,10 +27,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group that shares 80 % of its five-word shingles."""
+    """The first document of each group that shares 80 % of its five-word shingles, once if its row is repeated."""
     groups = similarity_groups(docs).select(F.col("doc_id").alias("_id"), "component_id")
     copies = groups.where("_id <> component_id").select("_id")
-    return docs.join(copies, docs["doc_id"] == copies["_id"], "left_anti")
+    kept = docs.join(copies, docs["doc_id"] == copies["_id"], "left_anti")
+    # Ids alone tell whether rows can be repeated, so that texts are only shuffled where they are.
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from panelkit.llm import (
     decontamination, language_model, near_duplicates, pseudonyms, repeated_passages, sentence_pieces, shards, top_k,
     toxicity, url_filter,
@@ -82,6 +83,14 @@ def test_lists_longer_than_a_block_lose_no_link(spark, texts, monkeypatch):
     assert len(whole) == len(texts)
 
 
+def test_repeated_rows_are_kept_once(spark):
+    base = " ".join(f"w{i}" for i in range(60))
+    rows = [(0, base), (1, base + " end"), (2, "another text"), (3, None)]
+    for docs, want in ((rows * 2, [0, 2, 3]), (rows, [0, 2, 3]), ([*rows, (2, "shares an id only")], [0, 2, 2, 3])):
+        kept = corpus_pipeline.drop_near_duplicates(spark, frame(spark, docs), "")
+        assert kept.columns == ["doc_id", "text", "shard", "n"] and sorted(r.doc_id for r in kept.collect()) == want
+
+
 def test_components(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(90, 80), (80, 90), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
