@@ -6,6 +6,7 @@ postings into a dense array of scores, from which only scores that can still be
 
 Vectors that are null, or hold null or non-finite components, take no part. Vectors may differ in length;
 a missing component is 0. Rows whose id equals the query's own are no candidates. Equal scores rank by id.
+Query rows that share an id are searched and ranked each by itself.
 """
 
 from __future__ import annotations
@@ -48,8 +49,11 @@ class _Best:
 
     def add(self, scores: np.ndarray, ids: np.ndarray) -> None:
         """scores: queries by rows."""
-        if scores.shape[1] > self.k:  # what is below this chunk's own k-th score can go at once
-            self.least = np.maximum(self.least, np.partition(scores, -self.k - 1, axis=1)[:, -self.k - 1])
+        if scores.shape[1] >= self.k:  # what is below this chunk's own k-th score can go at once
+            asking = np.flatnonzero(np.isin(ids, self.queries))
+            own = self.queries[:, None] == ids[asking]
+            scores[:, asking] = np.where(own, np.iinfo(np.int64).min, scores[:, asking])
+            self.least = np.maximum(self.least, np.partition(scores, -self.k, axis=1)[:, -self.k])
         query, row = np.nonzero(scores >= self.least[:, None])
         other = ids[row] != self.queries[query]
         query, row = query[other], row[other]
@@ -87,7 +91,7 @@ def exact_top_k(rows: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     spark = rows.sparkSession
     out = job_dir(spark, "top-k")
     rows = rows.where("id is not null and vector is not null")
-    found = "query_id long, vec_id long, score long"
+    found = "query long, query_id long, vec_id long, score long"  # query: its place in the block
     spark.createDataFrame([], "query_id long, rank int, vec_id long, score long").write.parquet(out)
     for ids, vectors in _blocks(rows.where(is_query)):
 
@@ -97,9 +101,9 @@ def exact_top_k(rows: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
                 for at in range(0, len(batch), ROWS):
                     part = batch.slice(at, ROWS)
                     best.add(_scores(vectors, _dense(part.column("vector"))), part.column("id").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[best.query], best.id, best.score)], ["query_id", "vec_id", "score"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (best.query, ids[best.query], best.id, best.score)], ["query", "query_id", "vec_id", "score"])
 
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
         merged = rows.select("id", "vector").mapInArrow(search, found).withColumn("rank", F.row_number().over(order))
         merged.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(out)
     return spark.read.parquet(out)

@@ -202,6 +202,15 @@ def test_top_k_breaks_ties_by_id(spark):
     assert got == sorted(want)
 
 
+def test_top_k_ranks_every_query_row_by_itself(spark):
+    rows = [(i, [i, 1]) for i in range(30)] + [(100, [1, 2])] * 2 + [(100, [-1, 40])] + [(200, [90, 90])] * 8
+    frame_ = spark.createDataFrame(rows, "id long, vector array<long>").coalesce(1)
+    got = sorted(map(tuple, top_k.exact_top_k(frame_, F.col("id") >= 100, k=5).collect()))
+    dot = lambda a, b: sum(x * y for x, y in zip(a, b))
+    want = [(q, k + 1, i, -s) for q, v in rows if q >= 100 for k, (s, i) in enumerate(sorted((-dot(v, w), i) for i, w in rows if i != q)[:5])]
+    assert got == sorted(want)
+
+
 def test_toxicity_learns_the_words_and_names_the_sentence(spark):
     rng = random.Random(4)
     plain = lambda: " ".join(rng.choice("red blue green tree house river stone cloud".split()) + str(rng.randrange(9)) for _ in range(8)) + "."
