@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm import hash_tables as tables
-from panelkit.llm.words import Words, read_words, span_hashes
+from panelkit.llm.words import Words, kept_texts, read_words, span_hashes
 
 WINDOW = 20
 PHRASE = 8
@@ -177,7 +177,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
                 np.add.at(covered, again, 1)
                 np.add.at(covered, again + window, -1)
                 gone = np.cumsum(covered)[:-1] > 0
-                kept = list(_kept_texts(words, gone))
+                kept = list(kept_texts(words, gone))
                 columns = [batch.column("doc_id")[slice(*words.rows)], pa.array(words.counts()),
                            pa.array(np.diff(np.append(0, np.cumsum(gone))[words.first])),
                            pa.array([hashlib.sha256(x).hexdigest() for x in kept])]
@@ -189,24 +189,6 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     return texts.mapInArrow(removed, schema)
 
 
-def _kept_texts(words: Words, gone: np.ndarray) -> Iterator[bytes]:
-    """Each text's kept words, joined by one space."""
-    kept = np.flatnonzero(~gone)
-    if not len(kept):
-        yield from [b""] * (len(words.first) - 1)
-        return
-    length = words.end[kept] - words.start[kept] + 1
-    stop = np.cumsum(length)
-    out = np.full(stop[-1], 32, np.uint8)
-    source = np.arange(stop[-1]) - np.repeat(stop - length - words.start[kept], length)
-    is_letter = np.ones(stop[-1], bool)
-    is_letter[stop - 1] = False
-    out[is_letter] = words.data[source[is_letter]]
-    joined, edge = out.tobytes(), np.append(0, stop)[np.searchsorted(kept, words.first)].tolist()
-    for a, b in zip(edge, edge[1:]):
-        yield joined[a : max(a, b - 1)]
-
-
 def deduplicated_passages(spark, data_dir: str) -> DataFrame:
     """Every document of the corpus without the passages of 20 or more words that came before."""
     return remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"), keep_text=False)

@@ -109,3 +109,21 @@ def ngrams(words: Words, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.nda
     text = np.repeat(np.arange(len(counts)), runs)
     start = np.arange(len(text)) - np.repeat(np.cumsum(runs) - runs, runs) + words.first[text]
     return span_hashes(hashes, start, np.minimum(start + n, words.first[text + 1])), text
+
+
+def kept_texts(words: Words, gone: np.ndarray) -> Iterator[bytes]:
+    """Each text's words that aren't gone, joined by one space."""
+    kept = np.flatnonzero(~gone)
+    if not len(kept):
+        yield from [b""] * (len(words.first) - 1)
+        return
+    length = words.end[kept] - words.start[kept] + 1
+    stop = np.cumsum(length)
+    out = np.full(stop[-1], 32, np.uint8)
+    source = np.arange(stop[-1]) - np.repeat(stop - length - words.start[kept], length)
+    is_letter = np.ones(stop[-1], bool)
+    is_letter[stop - 1] = False
+    out[is_letter] = words.data[source[is_letter]]
+    joined, edge = out.tobytes(), np.append(0, stop)[np.searchsorted(kept, words.first)].tolist()
+    for a, b in zip(edge, edge[1:]):
+        yield joined[a : max(a, b - 1)]
