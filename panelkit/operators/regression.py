@@ -14,11 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelkit.functions.stats import r_squared, two_feature_ols
+from panelkit.functions.stats import COLLINEAR_TOLERANCE, r_squared, two_feature_ols
 from panelkit.operators.ordering import number_rows
+from panelkit.session import ensure_checkpoint_dir
 
 MODEL_COLUMNS = ["coef_year", "coef_index", "intercept"]
 
@@ -97,3 +99,49 @@ def r2_from_aggregates(df: DataFrame) -> DataFrame:
 def r2_by_group(scored: DataFrame, group: Sequence[str] = ("dataset",)) -> DataFrame:
     """1 - SSE / SST per group; null without rows, with SST 0 or without a model."""
     return r2_from_aggregates(scored.groupBy(*group).agg(*r2_aggregates()))
+
+
+def solve_least_squares(moments: Sequence[Row], target: int, features: Sequence[int]) -> np.ndarray | None:
+    """Coefficients of ``features`` and, last, the intercept, from the moments of every two columns.
+
+    None when the cases don't determine them: too few cases, a constant feature, or features that are (numerically)
+    a combination of others. Columns are scaled to unit variance first, so that their units don't matter.
+    """
+    if not moments or moments[0]["n"] <= len(features):
+        return None
+    size = 1 + max(m["right"] for m in moments)
+    products, means, varies = np.zeros((size, size)), np.zeros(size), np.zeros(size, bool)
+    for m in moments:
+        products[m["left"], m["right"]] = products[m["right"], m["left"]] = m["product"]
+        if m["left"] == m["right"]:
+            means[m["left"]], varies[m["left"]] = m["mean_left"], m["min_left"] < m["max_left"]
+    features = list(features)
+    if not varies[features].all():
+        return None
+    scale = np.sqrt(products.diagonal()[features])
+    together = products[np.ix_(features, features)] / scale[:, None] / scale
+    if features and np.linalg.eigvalsh(together)[0] < COLLINEAR_TOLERANCE:
+        return None
+    coefficients = np.linalg.solve(together, products[features, target] / scale) / scale
+    return np.append(coefficients, means[target] - coefficients @ means[features])
+
+
+def fit_economy_effects(rows: DataFrame, year: int) -> DataFrame:
+    """Per dataset, a level of its own for every economy and one common yearly slope.
+
+    rows: dataset, split, country_code, year and value. Returns one row per dataset and economy: effect (its prediction
+    for ``year``), n_train, actual (its test value), coef_year and r2. The slope comes from each economy's deviations
+    from its own means, so one aggregation per economy and one per dataset fit any number of levels.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    train = F.col("split") == "train"
+    t, y = F.when(train, (F.col("year") - year).cast("double")), F.when(train, F.col("value"))
+    economies = rows.groupBy("dataset", "country_code").agg(
+        F.count(t).alias("n_train"), F.avg(t).alias("_t"), F.avg(y).alias("_y"), (F.count(t) * F.var_pop(t)).alias("_tt"),
+        (F.count(t) * F.covar_pop(t, y)).alias("_ty"), F.max(F.when(~train, F.col("value"))).alias("actual"),
+    ).checkpoint(eager=True)
+    slopes = economies.groupBy("dataset").agg(F.try_divide(F.sum("_ty"), F.sum("_tt")).alias("coef_year"))
+    effects = economies.join(slopes, "dataset").withColumn("effect", F.col("_y") - F.col("coef_year") * F.col("_t"))
+    scored = effects.where(F.col("actual").isNotNull() & F.col("effect").isNotNull())
+    fits = r2_by_group(scored.select("dataset", F.col("actual").alias("label"), F.col("effect").alias("prediction")))
+    return effects.join(fits, "dataset", "left").select("dataset", "country_code", "effect", "n_train", "actual", "coef_year", "r2")

@@ -18,7 +18,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelkit.operators import panel as panel_ops
 from panelkit.operators.regression import encode_category as encode
-from panelkit.operators.regression import fit_linear, predict_linear as predict, r2_by_group
+from panelkit.operators.regression import fit_economy_effects, fit_linear, predict_linear as predict, r2_by_group
 from panelkit.plans.common import load_panel
 from panelkit.session import ensure_checkpoint_dir, job_dir
 from panelkit.sources.delimited import write_delimited
@@ -30,8 +30,6 @@ TREND_DATASETS = {
     "exhaustible": ("EN.GEN.COL.PC", "EN.GEN.OIL.PC"),
     "nuclear": ("EN.GEN.NUC.PC",),
 }
-# Model outputs are reported to four decimals: least squares amplifies the
-# last-bit differences of sums taken in another order.
 
 
 def blend_indicators(spark: SparkSession, data_dir: str, left: str = "EN.GEN.HYD.PC",
@@ -160,6 +158,11 @@ def trend_forecast_before(spark: SparkSession, data_dir: str, year: int = HOLDOU
     return trend_forecast(spark, data_dir, train="before", year=year)
 
 
+def trend_economy_effects(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
+    """Each trend dataset fitted with a level of its own for every economy and one yearly slope, scored on the held-out year."""
+    return fit_economy_effects(trend_rows(load_panel(spark, data_dir), year=year), year)
+
+
 def predict_linear(spark: SparkSession, data_dir: str, year: int = HOLDOUT_YEAR) -> DataFrame:
     """Every held-out row scored with its dataset's model."""
     _, scored = forecast_models(spark, data_dir, "rest", year)

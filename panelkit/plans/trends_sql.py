@@ -83,3 +83,18 @@ SELECT country_code, country_name, year, value,
 FROM panel WHERE indicator_code = 'EN.GEN.NUC.PC' AND value IS NOT NULL"""
 
 HOLDOUT_SPLIT_BEFORE_SQL = HOLDOUT_SPLIT_SQL + " AND year <= 2012"
+
+TREND_ECONOMY_EFFECTS_SQL = _DATASETS + """,
+levels AS (
+  SELECT dataset, country_code, count(*) FILTER (split = 'train') AS n_train, avg(year - 2012) FILTER (split = 'train') AS mt,
+         avg(value) FILTER (split = 'train') AS my, max(value) FILTER (split = 'test') AS actual
+  FROM ds GROUP BY dataset, country_code),
+slopes AS (
+  SELECT dataset, sum((year - 2012 - mt) * (value - my)) / nullif(sum((year - 2012 - mt) * (year - 2012 - mt)), 0) AS coef_year
+  FROM ds JOIN levels USING (dataset, country_code) WHERE split = 'train' GROUP BY dataset),
+effects AS (
+  SELECT dataset, country_code, my - coef_year * mt AS effect, n_train, actual, coef_year FROM levels LEFT JOIN slopes USING (dataset)),
+fits AS (
+  SELECT dataset, 1 - sum((actual - effect) * (actual - effect)) / nullif(var_pop(actual) * count(*), 0) AS r2
+  FROM effects WHERE actual IS NOT NULL AND effect IS NOT NULL GROUP BY dataset)
+SELECT dataset, country_code, effect, n_train, actual, coef_year, r2 FROM effects LEFT JOIN fits USING (dataset)"""
