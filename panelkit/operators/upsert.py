@@ -1,101 +1,58 @@
-"""Upserting a batch of observations into the curated panel table.
+"""A panel that takes its observations batch by batch.
 
-The panel table is Parquet partitioned by indicator_code. A batch is first
-reduced to one winning row per key; only the indicator partitions the batch
-touches are read, merged with a full outer join on the key, and replaced with
-a dynamic partition overwrite. Untouched partitions are never rewritten.
+Each batch (a release, or a trigger of a stream) is reduced to one winning row per key and written to a folder of its
+own. A batch that is retried or delivered again replaces its folder whole, so it can't count twice. What a batch costs
+depends on its own rows only; nothing stored is read or rewritten for it.
 
-A stored row is replaced only when the arriving row wins under the panel's
-ranking (latest release, then load time, value, names), so a late row from an
-older release never overwrites a newer one and replaying a batch changes
-nothing. Each merge is staged first, in one of two alternating slots under
-``<staging>``, and the batch is named in ``<slot>-complete`` once all of it is
-written. Only then is the table touched: if a run dies while replacing partitions,
-the retried batch copies its staged result again instead of reading half-replaced
-partitions, and if it dies before, the retried batch merges anew. A staging folder
-belongs to one run (or one stream with its restarts). Two slots bound the storage
-of a stream that runs for months.
+The panel is the winner of each key over all batches. Winners of winners are winners, so neither the order in which
+batches arrived nor rows they share matter: a late row of an older release never replaces a newer release's.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from panelkit.operators.panel import PANEL_COLUMNS, PANEL_KEY, WINNER_ORDER, latest_per_key, usable_rows
-from panelkit.sources.panel_table import panel_table_exists, read_panel_table, write_panel_table
+from panelkit.sources.panel_table import write_panel_table
 from panelkit.sources.schemas import PANEL
 
 
-_STATUSES = ("inserted", "revised", "unchanged")
-
-
-@dataclass
-class MergeCounts:
-    """Keys a merged batch inserted, revised or left unchanged."""
-    inserted: int = 0
-    revised: int = 0
-    unchanged: int = 0
-
-
-def _rank(prefix: str) -> Column:
-    return F.struct(*[F.col(f"{prefix}.{c}").alias(c) for c in WINNER_ORDER])
+def store_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Write the winning rows of a batch to ``<folder>/batch=<id>``, replacing what an earlier try left there."""
+    latest_per_key(usable_rows(rows)).select(*PANEL_COLUMNS).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
-STAGING_SLOTS = 2
-
-
-def _staged(spark: SparkSession, slot: str, batch_id: int) -> DataFrame | None:
-    """The merge staged in ``slot`` if it is ``batch_id``'s and was written to its end."""
+def read_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all stored batches, with their ``batch``; no rows before the first one."""
+    schema = StructType([*PANEL, StructField("batch", LongType())])
     try:
-        complete = spark.read.schema("batch bigint").parquet(f"{slot}-complete").collect()
+        return spark.read.schema(schema).parquet(folder)
     except AnalysisException:
-        return None
-    return spark.read.parquet(f"{slot}/_batch={batch_id}") if [r.batch for r in complete] == [batch_id] else None
+        return spark.createDataFrame([], schema)
+
+
+def merge_batches(batches: DataFrame, table: str) -> None:
+    """Write the panel that ``batches`` add up to, partitioned by indicator, to ``table``."""
+    write_panel_table(latest_per_key(batches.select(*PANEL_COLUMNS)), table)
 
 
-def merge_batch(spark: SparkSession, table: str, staging: str, batch_id: int, rows: DataFrame,
-                touched: list[str] | None = None, table_exists: bool | None = None) -> MergeCounts:
-    """Merge usable ``rows`` into the panel table at ``table``; return change counts.
+def batch_changes(batches: DataFrame, batch: str = "batch") -> DataFrame:
+    """Keys that each batch inserted, revised or left unchanged, when merged in the order of the column ``batch``.
 
-    A key is *inserted* when the table lacks it, *revised* when the winning
-    row's value differs from the stored one (null differs from any number),
-    *unchanged* otherwise. Rows that do not win leave the stored row in place.
-    ``touched`` lists the batch's indicator codes and ``table_exists`` says
-    whether the table has been written, when the caller knows.
+    A key is *inserted* when no earlier batch has it, *revised* when the arriving row wins and its value differs from the
+    one stored (null differs from any number), and *unchanged* when it wins with the same value. Rows that don't win
+    count nowhere. A window holds the rows of one key, at most one per batch.
     """
-    stage = f"{staging}/slot={batch_id % STAGING_SLOTS}"
-    merged = _staged(spark, stage, batch_id)
-    if merged is None:
-        arriving = latest_per_key(usable_rows(rows).select(*PANEL_COLUMNS)).select(*PANEL_COLUMNS)
-        if touched is None:
-            touched = [r[0] for r in arriving.select("indicator_code").distinct().collect()]
-        if not touched:
-            return MergeCounts()
-        if table_exists is None:
-            table_exists = panel_table_exists(spark, table)
-        if table_exists:
-            stored = read_panel_table(spark, table).where(F.col("indicator_code").isin(touched))
-        else:
-            stored = spark.createDataFrame([], PANEL)
-        here = F.lit(True).alias("_here")  # tells a missing row from one with nulls
-        joined = stored.select("*", here).alias("o").join(arriving.select("*", here).alias("n"), PANEL_KEY, "full_outer")
-        new_wins = F.col("n._here").isNotNull() & (F.col("o._here").isNull() | (_rank("n") > _rank("o")))
-        status = (
-            F.when(F.col("o._here").isNull(), "inserted")
-            .when(~new_wins, None)
-            .when(~F.col("o.value").eqNullSafe(F.col("n.value")), "revised")
-            .otherwise("unchanged")
-        )
-        kept = [F.col(c) if c in PANEL_KEY else F.when(new_wins, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
-                for c in PANEL_COLUMNS]
-        (joined.select(*kept, status.alias("_status"), F.lit(batch_id).cast("bigint").alias("_batch"))
-         .write.mode("overwrite").partitionBy("_batch").parquet(stage))
-        spark.createDataFrame([(batch_id,)], "batch bigint").write.mode("overwrite").parquet(f"{stage}-complete")
-        merged = spark.read.parquet(f"{stage}/_batch={batch_id}")
-    counts = {r["_status"]: r["count"] for r in merged.groupBy("_status").count().collect()}
-    write_panel_table(merged.drop("_status"), table, dynamic=True)
-    return MergeCounts(*[int(counts.get(s) or 0) for s in _STATUSES])
+    rank = F.struct(*WINNER_ORDER)
+    stored = F.max(rank).over(Window.partitionBy(*PANEL_KEY).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1))
+    status = (
+        F.when(F.col("_stored").isNull(), "inserted")
+        .when(rank <= F.col("_stored"), None)
+        .when(F.col("value").eqNullSafe(F.col("_stored.value")), "unchanged")
+        .otherwise("revised")
+    )
+    counted = batches.withColumn("_stored", stored).withColumn("_status", status)
+    return counted.groupBy(batch).agg(*[F.count_if(F.col("_status") == s).alias(s) for s in ("inserted", "revised", "unchanged")])

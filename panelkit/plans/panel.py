@@ -8,13 +8,13 @@ indicator reaches the Parquet scan.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.operators import aggregates as agg
+from panelkit.operators.history import release_winners
 from panelkit.operators.ordering import number_rows
 from panelkit.operators.sizing import broadcast_if_small
 from panelkit.operators.panel import (
@@ -22,20 +22,18 @@ from panelkit.operators.panel import (
     PANEL_COLUMNS,
     current_panel,
     key_is_null,
-    latest_per_key,
     name_contains,
     select_indicators,
     unusable_rows,
-    usable_rows,
 )
 from panelkit.operators.panel import project_observations as project
 from panelkit.operators.panel import search_indicators as search
+from panelkit.operators.upsert import batch_changes, merge_batches
 from panelkit.plans.common import load_panel
-from panelkit.session import ensure_checkpoint_dir, job_dir
+from panelkit.session import job_dir
 from panelkit.sources.json_extract import read_json_extract, write_json_extract
 from panelkit.sources.panel_table import read_panel_table, write_panel_table
-from panelkit.sources.schemas import NAMED_EXTRACT, PANEL, SERIES_EXTRACT
-from panelkit.sources.schemas import PANEL
+from panelkit.sources.schemas import PANEL, SERIES_EXTRACT
 from panelkit.sources.tables import read_table
 
 DEFAULT_INDICATOR = "EN.POW.ACC.PC"
@@ -214,14 +212,6 @@ def read_series_extract(spark: SparkSession, path: str) -> DataFrame:
         F.col("Year").alias("year"), F.col("Value").alias("value"))
 
 
-def read_named_extract(spark: SparkSession, path: str) -> DataFrame:
-    """A multi-indicator JSON extract as typed rows."""
-    return read_json_extract(spark, path, NAMED_EXTRACT).select(
-        F.col("CountryCode").alias("country_code"), F.col("Country").alias("country"),
-        F.col("IndicatorCode").alias("indicator_code"), F.col("Year").alias("year"),
-        F.col("Value").alias("value"))
-
-
 def death_rate_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        indicator: str = DEATH_RATE) -> DataFrame:
     """Economies ranked by mean crude death rate, lowest first, from the JSON extract."""
@@ -238,63 +228,24 @@ def rank_extract_by_mean(spark: SparkSession, extract_path: str) -> DataFrame:
     return ranked.select("position", "country_code", "mean_value")
 
 
-def release_changes(observations: DataFrame) -> DataFrame:
-    """Per-release winners with their change status against the previous release.
-
-    Each release is reduced to one winning row per key (partial aggregation),
-    then a window per key, ordered by release, compares every winner with the
-    one before it; a window partition holds at most one row per release.
-    """
-    per_release = latest_per_key(
-        usable_rows(observations), key=["country_code", "indicator_code", "year", "release_tag"],
-        order=["loaded_at", "value", "country_name", "indicator_name"])
-    key = Window.partitionBy("country_code", "indicator_code", "year").orderBy("release_tag")
-    status = (
-        F.when(F.lag("release_tag").over(key).isNull(), "inserted")
-        .when(~F.col("value").eqNullSafe(F.lag("value").over(key)), "revised")
-        .otherwise("unchanged")
-    )
-    return per_release.withColumn("_status", status).withColumn(
-        "_last", F.lead("release_tag").over(key).isNull())
-
-
 def panel_release_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        method: str = "upsert") -> DataFrame:
+                        releases: Sequence[str] | None = None) -> DataFrame:
     """Merge the releases into ``<out>/panel`` in release order.
 
-    Returns per release how many keys it inserted, revised or left unchanged;
-    after the last release the table equals ``ingest_panel``'s output.
+    Returns per release how many keys it inserted, revised or left unchanged; the table then equals
+    ``ingest_panel``'s output.
 
-    ``method='upsert'`` merges one release at a time into the table, rewriting
-    the indicator partitions each release touches, exactly as new releases are
-    merged as they arrive. ``method='replay'`` reaches the same counts and table
-    in one pass (each key's releases compared in a window, the last winner
-    written once), which is the cheaper way to rebuild a long history.
+    Each release's winning rows are written once, to ``<out>/releases/release_tag=<tag>``; the counts and the panel
+    come from these folders. When new releases arrive, name them in ``releases``: only their rows are read from the
+    observations, and the folders of earlier ones stay as they are.
     """
-    from panelkit.operators.upsert import merge_batch
-
     out = job_dir(spark, "panel_release_merge", out_dir)
-    observations = read_table(spark, data_dir, "observations").where(~key_is_null())
-    schema = "release_tag string, inserted bigint, revised bigint, unchanged bigint"
-    if method == "replay":
-        ensure_checkpoint_dir(spark)
-        changes = release_changes(observations).checkpoint(eager=True)
-        write_panel_table(changes.where(F.col("_last")).select(*PANEL_COLUMNS), f"{out}/panel")
-        return changes.groupBy("release_tag").agg(
-            *[F.count_if(F.col("_status") == s).alias(s) for s in ("inserted", "revised", "unchanged")])
-    if method != "upsert":
-        raise ValueError("method must be 'upsert' or 'replay'")
-    # The panel starts empty, whatever an earlier run left, and staged merges are this run's own.
-    write_panel_table(spark.createDataFrame([], PANEL), f"{out}/panel")
-    staging = f"{out}/staging/{uuid.uuid4().hex}"
-    # One small job lists every release with the indicators it touches.
-    touched: dict[str, list[str]] = {}
-    for row in observations.select("release_tag", "indicator_code").distinct().collect():
-        touched.setdefault(row[0], []).append(row[1])
-    report = []
-    for i, release in enumerate(sorted(touched)):
-        counts = merge_batch(spark, f"{out}/panel", staging, i,
-                             observations.where(F.col("release_tag") == release), touched[release],
-                             table_exists=i > 0)
-        report.append((release, counts.inserted, counts.revised, counts.unchanged))
-    return spark.createDataFrame(report, schema)
+    observations = read_table(spark, data_dir, "observations")
+    if releases is not None:
+        observations = observations.where(F.col("release_tag").isin(list(releases)))
+    winners = release_winners(observations).select(*PANEL_COLUMNS).hint("rebalance", "release_tag")
+    replaced = "static" if releases is None else "dynamic"  # all folders, or those of the named releases
+    winners.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("release_tag").parquet(f"{out}/releases")
+    merged = spark.read.schema(PANEL).parquet(f"{out}/releases")
+    merge_batches(merged, f"{out}/panel")
+    return batch_changes(merged, "release_tag")

@@ -21,10 +21,12 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     )
 
 
-def write_delimited(rows: DataFrame, path: str, sep: str = ";", partition_by: list[str] | None = None) -> None:
-    """Write headerless rows; fields keep their leading and trailing spaces."""
+def write_delimited(rows: DataFrame, path: str, sep: str = ";", partition_by: list[str] | None = None,
+                    rows_per_file: int = 0) -> None:
+    """Write headerless rows; fields keep their leading and trailing spaces. 0 sets no limit to a file's rows."""
     writer = (rows.write.mode("overwrite").option("sep", sep).option("header", False)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("maxRecordsPerFile", rows_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

@@ -8,41 +8,29 @@ min/max statistics also prune by economy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from panelkit.operators.panel import PANEL_COLUMNS
 from panelkit.sources.schemas import PANEL
 
 
-def write_panel_table(panel: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
-    """Write ``panel``; with ``dynamic`` only the indicator partitions present are replaced.
+def write_panel_table(panel: DataFrame, path: str) -> None:
+    """Write ``panel``, replacing the whole table.
 
     The rows are rebalanced on indicator_code first: adaptive execution sizes
     the write tasks from the data, splitting a hot indicator over several
     files and packing small indicators together, instead of every task writing
     a small file for every indicator it happens to hold.
     """
-    writer = (
+    (
         panel.select(*PANEL_COLUMNS)
         .hint("rebalance", "indicator_code")
         .sortWithinPartitions("indicator_code", "country_code", "year")
-        .write.mode(mode)
+        .write.mode("overwrite")
         .partitionBy("indicator_code")
+        .parquet(path)
     )
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
 
 
 def read_panel_table(spark: SparkSession, path: str) -> DataFrame:
     """The curated panel table in panel column order."""
     return spark.read.schema(PANEL).parquet(path).select(*PANEL_COLUMNS)
-
-
-def panel_table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a panel table has been written at ``path``."""
-    try:
-        spark.read.schema(PANEL).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False

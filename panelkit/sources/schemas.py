@@ -103,14 +103,6 @@ SERIES_EXTRACT = _schema(
     ("Value", DoubleType()),
 )
 
-NAMED_EXTRACT = _schema(
-    ("CountryCode", StringType()),
-    ("Country", StringType()),
-    ("IndicatorCode", StringType()),
-    ("Year", LongType()),
-    ("Value", DoubleType()),
-)
-
 # Headerless ';' trend rows: value;year;country_code;country.
 TREND_ROWS = _schema(
     ("value", DoubleType()),

@@ -18,8 +18,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Column pruning and filter pushdown reach the Parquet scan unchanged.
     """
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def scan_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw indicator panel, every row as delivered, repeats included."""
-    return read_table(spark, data_dir, "observations")

@@ -102,13 +102,14 @@ def test_keyword_scores_equal_brute_force(spark, bodies, keyword):
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.lists(observation, min_size=1, max_size=12), min_size=1, max_size=3))
 def test_upserts_equal_brute_force(spark, tmp_path_factory, batches):
-    from panelkit.operators.upsert import merge_batch
+    from panelkit.operators.upsert import batch_changes, merge_batches, read_batches, store_batch
     from panelkit.sources.panel_table import read_panel_table
 
     out = str(tmp_path_factory.mktemp("upsert"))
     stored: dict = {}
+    counts = {}
     for i, rows in enumerate(batches):
-        counts = merge_batch(spark, out + "/panel", out + "/staging", i, spark.createDataFrame(rows, OBS_SCHEMA))
+        store_batch(spark.createDataFrame(rows, OBS_SCHEMA), out + "/batches", i)
         arriving: dict = {}
         for r in rows:
             if r[1] is None or r[3] is None or r[4] is None:
@@ -126,9 +127,11 @@ def test_upserts_equal_brute_force(spark, tmp_path_factory, batches):
             else:
                 continue
             stored[key] = r
-        assert (counts.inserted, counts.revised, counts.unchanged) == (
-            want["inserted"], want["revised"], want["unchanged"])
+        if arriving:
+            counts[i] = (want["inserted"], want["revised"], want["unchanged"])
+    assert {r.batch: tuple(r)[1:] for r in batch_changes(read_batches(spark, out + "/batches")).collect()} == counts
     if stored:
+        merge_batches(read_batches(spark, out + "/batches"), out + "/panel")
         got = normalise(read_panel_table(spark, out + "/panel").collect())
         assert got == normalise((r[1], r[0], r[3], r[2], r[4], r[5], r[6], r[7]) for r in stored.values())
 

@@ -78,9 +78,8 @@ def test_search_ignores_word_case(spark, odd):
     assert lower == upper and len(lower) == 2
 
 
-@pytest.mark.parametrize("method", ["upsert", "replay"])
-def test_release_merge_matches_reference_sql_and_ingest(spark, odd, out_dir, method):
-    merged = panel.panel_release_merge(spark, odd, out_dir=out_dir, method=method)
+def test_release_merge_matches_reference_sql_and_ingest(spark, odd, out_dir):
+    merged = panel.panel_release_merge(spark, odd, out_dir=out_dir)
     assert_same_rows(merged, panel_sql.PANEL_RELEASE_MERGE_SQL, odd)
     final = read_panel_table(spark, out_dir + "/panel")
     assert normalise(final.collect()) == normalise(panel.ingest_panel(spark, odd).collect())
@@ -129,19 +128,17 @@ def test_extract_files_are_in_position_order(spark, sf001, out_dir):
     assert [(r["CountryCode"], r["Year"]) for r in records] == want
 
 
-def test_staged_merge_is_reused_only_by_its_own_batch(spark, odd, out_dir):
-    from panelkit.operators.upsert import merge_batch
+def test_a_release_delivered_again_changes_nothing(spark, odd, out_dir):
+    from panelkit.operators.upsert import batch_changes, read_batches, store_batch
     rows = spark.read.parquet(odd + "/observations.parquet")
     first = rows.where(F.col("release_tag") == "R2019-03")
     second = rows.where(F.col("release_tag") == "R2019-06")
-    merge_batch(spark, out_dir + "/panel", out_dir + "/staging", 0, first)
-    b = merge_batch(spark, out_dir + "/panel", out_dir + "/staging", 1, second)
-    # A stream replays only its latest batch: it finds its own staged merge, same counts.
-    assert merge_batch(spark, out_dir + "/panel", out_dir + "/staging", 1, second) == b
-    # Batch 2 lands in batch 0's slot and must not reuse batch 0's merge.
-    third = merge_batch(spark, out_dir + "/panel", out_dir + "/staging", 2, first)
-    assert third.inserted == 0
-    assert sorted(p for p in __import__("os").listdir(out_dir + "/staging")) == ["slot=0", "slot=1"]
+    for batch, release in enumerate([first, second, first]):
+        store_batch(release, out_dir, batch)
+    counts = normalise(batch_changes(read_batches(spark, out_dir)).collect())
+    store_batch(second, out_dir, 1)
+    assert normalise(batch_changes(read_batches(spark, out_dir)).collect()) == counts
+    assert [tuple(c[1:]) for c in counts if c[0] == 2] == [(0, 0, 0)]
 
 
 def test_keyed_totals_worked_case(spark):

@@ -30,7 +30,7 @@ def test_history_agrees_with_the_merged_panel(spark, odd, out_dir):
     now = panel.ingest_panel(spark, odd).select("country_code", "indicator_code", "year", "value")
     assert normalise(history.where("valid_to is null").select(*now.columns).collect()) == normalise(now.collect())
     started = {r.valid_from: r["count"] for r in history.groupBy("valid_from").count().collect()}
-    merged = panel.panel_release_merge(spark, odd, method="replay").collect()
+    merged = panel.panel_release_merge(spark, odd).collect()
     assert started == {r.release_tag: r.inserted + r.revised for r in merged if r.inserted + r.revised}
     release = sorted(started)[len(started) // 2]
     observations = spark.read.parquet(f"{odd}/observations.parquet").where(f"release_tag <= '{release}'")
