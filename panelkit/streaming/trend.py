@@ -10,13 +10,17 @@ every trigger they equal a batch computation over the rows seen so far.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from panelkit.operators.regression import (
+    MODEL_COLUMNS,
     coefficients_from_moments,
     moment_aggregates,
     r2_aggregates,
@@ -80,29 +84,52 @@ def _score(points: DataFrame, model: TrendModel) -> DataFrame:
     return points.withColumn("prediction", pred)
 
 
-def _run(query, timeout: float | None) -> None:
-    if timeout is None:
-        query.awaitTermination()
-    elif not query.awaitTermination(timeout):
-        query.stop()
-        raise TimeoutError(f"stream did not finish within {timeout} s")
-    if query.exception():
-        raise query.exception()
+def _run(queries: Sequence[StreamingQuery], timeout: float | None) -> None:
+    """Wait for all queries; when one fails or takes too long, the others are stopped as well."""
+    until = None if timeout is None else time.monotonic() + timeout
+    try:
+        for query in queries:
+            if until is None:
+                query.awaitTermination()
+            elif not query.awaitTermination(max(1, int(until - time.monotonic()))):
+                raise TimeoutError(f"stream did not finish within {timeout} s")
+            if query.exception():
+                raise query.exception()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
 
 
 def _trigger(writer, available_now: bool, processing_time: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
 
 
+def _publish(result: DataFrame, path: str, dataset: str, batch_id: int) -> None:
+    """Write a trigger's result over the one before the last, so that a complete one can always be read."""
+    result = result.select(F.lit(dataset).alias("dataset"), F.lit(batch_id).cast("long").alias("batch_id"), *result.columns)
+    result.coalesce(1).write.mode("overwrite").parquet(f"{path}/{batch_id % 2}")
+
+
+def _latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The result of the last trigger; no rows before the first one."""
+    published = spark.createDataFrame([], schema)
+    for turn in (0, 1):
+        try:
+            published = published.unionByName(spark.read.schema(schema).parquet(f"{path}/{turn}"))
+        except AnalysisException:
+            continue
+    return published.orderBy(F.desc("batch_id")).limit(1)
+
+
 def start_running_r2(scored: DataFrame, model: TrendModel, out: str, available_now: bool = True,
                      processing_time: str = "1 second"):
     """Start publishing R-squared over all rows scored so far, once per trigger,
-    under ``<out>/r2/batch=<id>`` (complete-mode aggregation of a few sums)."""
+    under ``<out>/r2`` (complete-mode aggregation of a few sums); see ``latest_r2``."""
     running = r2_from_aggregates(scored.agg(*r2_aggregates()))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.lit(model.dataset).alias("dataset"), F.lit(batch_id).alias("batch_id"), "n_scored", "r2")
-         .write.mode("overwrite").parquet(f"{out}/r2/batch={batch_id}"))
+        _publish(batch.select("n_scored", "r2"), f"{out}/r2", model.dataset, batch_id)
 
     writer = (running.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{out}/checkpoints/r2"))
@@ -137,31 +164,19 @@ def start_trend_fit(spark: SparkSession, index: DataFrame, dataset: str, source_
                     files_per_trigger: int = 1, available_now: bool = True,
                     processing_time: str = "1 second", year: int = HOLDOUT_YEAR):
     """Start fitting on training files as they arrive; coefficients are published
-    per trigger under ``<out>/fit/batch=<id>``."""
+    per trigger under ``<out>/fit``."""
     points = _with_features(_rows_stream(spark, source_dir, files_per_trigger), index, year)
     moments = points.agg(*moment_aggregates())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (coefficients_from_moments(batch)
-         .select(F.lit(dataset).alias("dataset"), F.lit(batch_id).alias("batch_id"),
-                 "n_train", "coef_year", "coef_index", "intercept")
-         .write.mode("overwrite").parquet(f"{out}/fit/batch={batch_id}"))
+        fit = coefficients_from_moments(batch).select("n_train", *MODEL_COLUMNS)
+        _publish(fit, f"{out}/fit", dataset, batch_id)
 
     writer = (moments.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", f"{out}/checkpoints/fit"))
     return _trigger(writer, available_now, processing_time).start()
 
 
-def _latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows published by the last trigger under ``path/batch=<id>``."""
-    try:
-        history = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    last = history.agg(F.max("batch_id")).first()[0]
-    return history.where(F.col("batch_id") == last)
-
-
 def latest_r2(spark: SparkSession, out: str, dataset: str) -> DataFrame:
     """The running R-squared published after the last trigger (n 0 before any file)."""
     last = _latest(spark, f"{out}/r2", "dataset string, batch_id long, n_scored long, r2 double")
@@ -177,12 +192,11 @@ def stream_trend_scoring(spark: SparkSession, data_dir: str, source_dir: str, da
     """Score held-out rows arriving as files with the batch model; keep a running R-squared.
 
     Scored rows are appended to ``<out>/scored``; the R-squared over all rows
-    scored so far is published per trigger under ``<out>/r2``.
+    scored so far is published per trigger under ``<out>/r2``; see ``latest_r2``.
     """
     out = job_dir(spark, "stream_trend_scoring", out_dir)
     model = batch_model(spark, data_dir, dataset, year)
-    for query in start_trend_scoring(spark, model, source_dir, out, files_per_trigger, year=year):
-        _run(query, timeout)
+    _run(start_trend_scoring(spark, model, source_dir, out, files_per_trigger, year=year), timeout)
     scored_rows = spark.read.schema("country_code string, year int, label double, prediction double").parquet(
         f"{out}/scored")
     return scored_rows.select("country_code", "year", "label",
@@ -195,7 +209,7 @@ def stream_r2(spark: SparkSession, data_dir: str, source_dir: str, dataset: str
     """R-squared of the fixed batch model over all held-out rows streamed so far."""
     out = job_dir(spark, "stream_r2", out_dir)
     model = batch_model(spark, data_dir, dataset, year)
-    _run(start_running_r2(scored_stream(spark, model, source_dir, files_per_trigger, year), model, out), timeout)
+    _run([start_running_r2(scored_stream(spark, model, source_dir, files_per_trigger, year), model, out)], timeout)
     return latest_r2(spark, out, dataset)
 
 
@@ -205,12 +219,12 @@ def stream_trend_fit(spark: SparkSession, data_dir: str, source_dir: str, datase
     """Fit the trend model on training rows arriving as files.
 
     The state is the model's moments; after each trigger the coefficients,
-    published under ``<out>/fit/batch=<id>``, equal a batch fit on the rows
+    published under ``<out>/fit``, equal a batch fit on the rows
     seen so far, whatever their order or split into files.
     """
     out = job_dir(spark, "stream_trend_fit", out_dir)
     index = labeled_index(spark, data_dir, dataset, year)
-    _run(start_trend_fit(spark, index, dataset, source_dir, out, files_per_trigger, year=year), timeout)
+    _run([start_trend_fit(spark, index, dataset, source_dir, out, files_per_trigger, year=year)], timeout)
     last = _latest(spark, f"{out}/fit", "dataset string, batch_id long, n_train long, coef_year double, "
                                         "coef_index double, intercept double")
     if last.isEmpty():

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from panelkit.operators.regression import r2_by_group
 from panelkit.plans import panel_sql, trends_sql
 from panelkit.plans.common import load_panel
 from panelkit.plans.trends import trend_rows
 from panelkit.sources.delimited import write_delimited
 from panelkit.streaming.ingest import stream_ingest_panel
-from panelkit.streaming.trend import stream_r2, stream_trend_fit
+from panelkit.streaming.trend import latest_r2, stream_r2, stream_trend_fit, stream_trend_scoring
 from tests.oracle import assert_same_rows
 
 
@@ -42,11 +47,22 @@ def test_streamed_r2_equals_batch_r2(spark, sf001, tmp_path):
 SELECT dataset, n_test, r2 FROM fit WHERE dataset = 'nuclear'""", sf001)
 
 
-def test_running_r2_is_published_after_every_trigger(spark, sf001, tmp_path):
-    from panelkit.streaming.trend import stream_trend_scoring
-    source, out = str(tmp_path / "test"), str(tmp_path / "out")
-    _trend_files(spark, sf001, "renewable", "test", source)
-    scored = stream_trend_scoring(spark, sf001, source, "renewable", out_dir=out)
-    history = sorted((r.batch_id, r.n_scored) for r in spark.read.parquet(out + "/r2").collect())
-    counts = [n for _, n in history]
-    assert len(history) == 3 and counts == sorted(counts) and counts[-1] == scored.count()
+def test_running_r2_describes_the_rows_so_far(spark, sf001, tmp_path):
+    written, source, out = tmp_path / "written", tmp_path / "test", str(tmp_path / "out")
+    _trend_files(spark, sf001, "renewable", "test", str(written))
+    source.mkdir()
+    for i, file in enumerate(sorted(written.glob("*.csv"))):
+        os.link(file, source / file.name)
+        scored = stream_trend_scoring(spark, sf001, str(source), "renewable", out_dir=out)
+        running = latest_r2(spark, out, "renewable").first()
+        assert (running.n_scored, running.r2) == (scored.count(), pytest.approx(r2_by_group(scored.withColumn("dataset", F.lit("d"))).first().r2))
+        assert len(os.listdir(f"{out}/r2")) == min(i + 1, 2)  # old results are written over
+
+
+def test_a_failing_stream_stops_the_other(spark, sf001, tmp_path):
+    source = tmp_path / "test"
+    source.mkdir()
+    (source / "a.csv").write_text("not a number;2012;AAA;A\n")
+    with pytest.raises(StreamingQueryException):
+        stream_trend_scoring(spark, sf001, str(source), "renewable", out_dir=str(tmp_path / "out"))
+    assert not spark.streams.active
