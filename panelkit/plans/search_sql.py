@@ -64,3 +64,17 @@ scored AS (
 SELECT keyword, article_id, title, score,
        row_number() OVER (PARTITION BY keyword ORDER BY score DESC, title DESC NULLS LAST, article_id) = 1 AS best
 FROM scored WHERE score > 0"""
+
+ARTICLE_KEYWORDS_SQL = _IDF + """
+SELECT article_id, CAST(position AS INTEGER) AS position, term, weight FROM (
+  SELECT article_id, term, tf * idf AS weight, row_number() OVER (PARTITION BY article_id ORDER BY tf * idf DESC, term) AS position
+  FROM tf JOIN idf USING (term) WHERE tf * idf > 0)
+WHERE position <= 10"""
+
+PHRASE_SEARCH_SQL = _DOCS + """,
+words AS (SELECT article_id, title, list_filter(tokens, lambda t: t <> '') AS w FROM toks),
+hits AS (
+  SELECT article_id, title, len(list_filter(range(1, len(w)), lambda i: w[i] = 'of' AND w[i + 1] = 'the')) AS occurrences FROM words),
+stat AS (SELECT count(*) AS n, count(*) FILTER (occurrences > 0) AS df FROM hits)
+SELECT article_id, title, occurrences, occurrences * CASE WHEN df >= 2 THEN ln((n + 1.0) / (df + 1.0)) ELSE 0.0 END AS score
+FROM hits CROSS JOIN stat WHERE occurrences > 0"""
