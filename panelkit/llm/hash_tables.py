@@ -17,6 +17,7 @@ from urllib.parse import unquote, urlparse
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.session import job_dir
 
@@ -75,6 +76,11 @@ def sum_by_key(arrays: Arrays) -> Arrays:
     return {"key": keys[at]} | {c: np.add.reduceat(v[order], at, dtype=v.dtype) if len(at) else v[:0] for c, v in arrays.items() if c != "key"}
 
 
+def compact(counts: np.ndarray) -> np.ndarray:
+    """Counts in 32 bits where they fit, else in 64."""
+    return counts.astype(np.uint32 if counts.max(initial=0) < 1 << 32 else np.uint64)
+
+
 def write_shard(folder: str, shard: int, arrays: Arrays) -> None:
     """Write a shard's files whole or not at all, so that a repeated task does no harm."""
     os.makedirs(folder, exist_ok=True)
@@ -85,8 +91,15 @@ def write_shard(folder: str, shard: int, arrays: Arrays) -> None:
         os.replace(own, path)
 
 
-def build(packed: DataFrame, columns: dict[str, str], merge: Callable[[int, Arrays], pa.Table], schema: str) -> DataFrame:
-    """Bring each shard together and hand its arrays to ``merge``, which writes it and returns rows of ``schema``."""
+def build(packed: DataFrame, columns: dict[str, str], merge: Callable[[int, Arrays], pa.Table], schema: str, shards: int = 0) -> DataFrame:
+    """Bring each shard together and hand its arrays to ``merge``, which writes it and returns rows of ``schema``.
+
+    With ``shards``, that many shards are merged even if they have no keys. A table then has files for all of its
+    shards, and one whose file is missing has been lost.
+    """
+    if shards:
+        nothing = [F.lit(b"").alias(name) for name in columns]
+        packed = packed.unionByName(packed.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), *nothing))
 
     def one(table: pa.Table) -> pa.Table:
         return merge(table["shard"][0].as_py(), unpack(table, columns))
@@ -100,20 +113,17 @@ class HashTable:
     def __init__(self, folder: str, bits: int):
         self.folder, self.bits = folder, bits
 
-    def shard(self, i: int) -> Arrays | None:
+    def shard(self, i: int) -> Arrays:
+        """The shard's arrays; an error if a file is missing, as its keys would count as absent."""
         if (self.folder, i) not in _opened:
             if len(_opened) > 2000:
                 _opened.clear()
-            found = {}
-            if os.path.exists(f"{self.folder}/{i}.key.npy"):
-                found = {c: np.load(f"{self.folder}/{i}.{c}.npy", mmap_mode="r") for c in self.columns()}
-            _opened[self.folder, i] = found
-        return _opened[self.folder, i] or None
+            _opened[self.folder, i] = {c: np.load(f"{self.folder}/{i}.{c}.npy", mmap_mode="r") for c in self.columns()}
+        return _opened[self.folder, i]
 
     def columns(self) -> list[str]:
         if not hasattr(self, "_columns"):
-            names = os.listdir(self.folder) if os.path.isdir(self.folder) else []
-            self._columns = sorted({n.split(".")[1] for n in names if n.endswith(".npy")})
+            self._columns = sorted({"key"} | {n.split(".")[1] for n in os.listdir(self.folder) if n.endswith(".npy")})
         return self._columns
 
     def __getstate__(self) -> dict:
@@ -124,7 +134,7 @@ class HashTable:
         edges = np.searchsorted(keys, np.arange(1 << self.bits, dtype=np.uint64) << np.uint64(64 - self.bits))
         edges = np.append(edges, len(keys))
         for i in np.flatnonzero(np.diff(edges)):
-            if (arrays := self.shard(int(i))) and len(arrays["key"]):
+            if len((arrays := self.shard(int(i)))["key"]):
                 part = keys[edges[i] : edges[i + 1]]
                 rows = np.minimum(np.searchsorted(arrays["key"], part), len(arrays["key"]) - 1)
                 hit = np.flatnonzero(arrays["key"][rows] == part)
@@ -137,7 +147,8 @@ class HashTable:
         for at, arrays, rows in self.find(distinct):
             for name, default in missing.items():
                 if out[name] is None:
-                    out[name] = np.full(len(distinct), default, arrays[name].dtype)
+                    kind = arrays[name].dtype  # shards may hold counts of different width
+                    out[name] = np.full(len(distinct), default, np.int64 if kind.kind == "u" else kind)
                 out[name][at] = arrays[name][rows]
         return {n: (np.full(len(distinct), missing[n]) if v is None else v)[back] for n, v in out.items()}
 

@@ -110,16 +110,16 @@ def _gather(bits: int):
 
 #: What distinct pairs say of a word: its followers, how many of them came once, twice and more often,
 #: and how many different words stand before it.
-SIDES = {"key": "u8", "n": "u4", "once": "u4", "twice": "u4", "more": "u4", "follows": "u4"}
+SIDES = {"key": "u8", "n": "u8", "once": "u4", "twice": "u4", "more": "u4", "follows": "u4"}
 #: Sums over a table: all counts, how many keys, and how many were seen once to four times.
 SUMS = ("total", "keys", "seen1", "seen2", "seen3", "seen4")
 
 
 def _sides(pairs: tables.Arrays) -> tables.Arrays:
-    both, n = _unmix(pairs["key"]), pairs["n"].astype(np.uint32)
+    both, n = _unmix(pairs["key"]), pairs["n"]
     none = np.zeros(len(n), np.uint32)
     stands_first = [n, *((x).astype(np.uint32) for x in (n == 1, n == 2, n > 2)), none]
-    stands_second = [none] * 4 + [none + np.uint32(1)]
+    stands_second = [np.zeros(len(n), np.uint64), none, none, none, none + np.uint32(1)]
     keys = np.concatenate([both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)])
     return tables.sum_by_key(dict(zip(SIDES, [mix(keys), *map(np.concatenate, zip(stands_first, stands_second))])))
 
@@ -139,7 +139,7 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
         """Write a shard of word or pair counts; return its sums and what its pairs say of words."""
         kind, shard = ("pairs", shard - (1 << bits)) if shard >> bits else ("words", shard)
         counts = tables.sum_by_key({"key": counts["key"], "n": counts["n"].astype(np.uint64)})
-        tables.write_shard(f"{folder}/{kind}", shard, {"key": counts["key"], "n": counts["n"].astype(np.uint32)})
+        tables.write_shard(f"{folder}/{kind}", shard, {"key": counts["key"], "n": tables.compact(counts["n"])})
         out = pa.table({"kind": [kind]} | {c: [v] for c, v in zip(SUMS, _sums(counts["n"]))})
         if kind == "pairs":
             out = pa.concat_tables([out, pa.Table.from_batches([tables.pack(_sides(counts), bits)])], promote_options="default")
@@ -150,7 +150,7 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
         return out.select(["kind", *SUMS, "shard", *SIDES])
 
     counts = texts.select(text).mapInArrow(_gather(bits), tables.packed_schema(counted))
-    merged = tables.build(counts, counted, merge, f"kind string, {sums_schema}, {tables.packed_schema(SIDES)}")
+    merged = tables.build(counts, counted, merge, f"kind string, {sums_schema}, {tables.packed_schema(SIDES)}", 2 << bits)
     merged.write.parquet(f"file://{folder}/merged")
     merged = spark.read.parquet(f"file://{folder}/merged")
     sums = {kind: np.array(s) for kind, *s in merged.where("kind is not null").groupBy("kind").agg(*map(F.sum, SUMS)).collect()}
@@ -162,11 +162,11 @@ def train(texts: DataFrame, text: str = "text") -> LanguageModel:
         s = tables.sum_by_key({c: v if c == "key" else v.astype(np.float64) for c, v in sides.items()})
         left = (discounts[0] * s["once"] + discounts[1] * s["twice"] + discounts[2] * s["more"]) / np.maximum(s["n"], 1)
         tables.write_shard(f"{folder}/contexts", shard, {
-            "key": s["key"], "n": s["n"].astype(np.uint32), "left": left.astype(np.float32), "follows": s["follows"].astype(np.uint32)})
+            "key": s["key"], "n": tables.compact(s["n"]), "left": left.astype(np.float32), "follows": tables.compact(s["follows"])})
         return pa.table({c: [v] for c, v in zip(SUMS, _sums(s["follows"][s["follows"] > 0]))})
 
     sides = merged.where("shard is not null").select("shard", *SIDES)
-    written = tables.build(sides, SIDES, contexts, sums_schema).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in SUMS)).first()
+    written = tables.build(sides, SIDES, contexts, sums_schema, 1 << bits).agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in SUMS)).first()
     total, keys, *seen = written
     lower = _discounts(np.array(seen))
     discounted = lower[0] * seen[0] + lower[1] * seen[1] + lower[2] * (keys - seen[0] - seen[1])

@@ -181,7 +181,7 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         often = tables.sum_by_key({"key": found["key"][~is_set], "n": found["place"][~is_set].astype(np.int64)})
         return pa.table({"shingle": often["key"].view(np.int64), "n": often["n"]})
 
-    surveyed = tables.build(texts.mapInArrow(survey, tables.packed_schema(tables.PLACED)), tables.PLACED, settle, "shingle long, n long")
+    surveyed = tables.build(texts.mapInArrow(survey, tables.packed_schema(tables.PLACED)), tables.PLACED, settle, "shingle long, n long", 1 << bits)
     common = np.array(surveyed.orderBy(F.desc("n"), "shingle").limit(FREQUENT).collect(), np.int64).reshape(-1, 2)
     order = spark.sparkContext.broadcast(_Order(common[:, 0].copy().view(np.uint64), common[:, 1]))
 
@@ -212,7 +212,7 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         return pa.table({"n": [len(counts["key"])]})
 
     counted = {"key": "u8", "n": "u4"}
-    tables.build(texts.mapInArrow(prefixes, tables.packed_schema(counted)), counted, keep_shared, "n long").agg(F.sum("n")).collect()
+    tables.build(texts.mapInArrow(prefixes, tables.packed_schema(counted)), counted, keep_shared, "n long", 1 << bits).agg(F.sum("n")).collect()
 
     documents = {"doc_id": "long", "n_shingles": "long", "first": "long"}
     list_schema = tables.packed_schema(LISTED)

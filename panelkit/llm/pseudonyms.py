@@ -104,15 +104,25 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    def permuted(pattern: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit("1900-01-01").cast("date"))
+    first = F.lit("1900-01-01").cast("date")
+
+    def other_day(day: Column) -> Column:
         permuted = feistel(F.floor(day / DAYS[1]), day % DAYS[1], tuple(F.lit(d).cast("long") for d in DAYS), key, "date")
-        since = _once(permuted, lambda p: (p["a"] * DAYS[1] + p["b"]).cast("int"))
-        changed = F.date_format(F.date_add(F.lit("1900-01-01").cast("date"), since), pattern)
-        return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), changed)
+        return _once(permuted, lambda p: (p["a"] * DAYS[1] + p["b"]).cast("int"))
+
+    def past_twelfth(day: Column) -> Column:
+        """Permuted on until the day of the month is past the 12th; each turn has three chances in five."""
+        is_past = lambda d: F.dayofmonth(F.date_add(first, d)) > 12
+        return F.aggregate(F.sequence(F.lit(1), F.lit(99)), other_day(day), lambda d, _: F.when(is_past(d), d).otherwise(other_day(d)))
+
+    def permuted(pattern: str, change: Callable[[Column], Column] = other_day) -> Column:
+        day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first)
+        return F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(F.date_add(first, change(day)), pattern))
 
-    # Of dates with slashes, those that can't have the day first have the month first.
-    return F.coalesce(F.when(value.contains("-"), permuted("yyyy-MM-dd")), F.when(value.contains("/"), F.coalesce(permuted("dd/MM/yyyy"), permuted("MM/dd/yyyy"))), value)
+    # Of dates with slashes, those that can't have the day first have the month first. They are permuted among
+    # themselves, so that no pseudonym stands for dates of both kinds.
+    slashes = F.coalesce(permuted("dd/MM/yyyy"), permuted("MM/dd/yyyy", past_twelfth))
+    return F.coalesce(F.when(value.contains("-"), permuted("yyyy-MM-dd")), F.when(value.contains("/"), slashes), value)
 
 
 def _email(value: Column, key: str) -> Column:

@@ -134,7 +134,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         return pa.table({"n": [len(keys)]})
 
     counted = {"key": "u8", "n": "u4"}
-    tables.build(texts.mapInArrow(phrases_of, tables.packed_schema(counted)), counted, confirm, "n long").agg(F.sum("n")).collect()
+    tables.build(texts.mapInArrow(phrases_of, tables.packed_schema(counted)), counted, confirm, "n long", 1 << bits).agg(F.sum("n")).collect()
 
     placed = tables.PLACED
 
@@ -166,7 +166,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         tables.write_shard(places.folder, shard, first)
         return pa.table({"n": [len(first["key"])]})
 
-    tables.build(texts.mapInArrow(windows_of, tables.packed_schema(placed)), placed, keep_first, "n long").agg(F.sum("n")).collect()
+    tables.build(texts.mapInArrow(windows_of, tables.packed_schema(placed)), placed, keep_first, "n long", 1 << bits).agg(F.sum("n")).collect()
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

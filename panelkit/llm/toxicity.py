@@ -127,14 +127,15 @@ def _telling_words(texts: DataFrame) -> np.ndarray:
     return np.sort(np.array([r.word for r in telling.collect()], np.int64).view(np.uint64))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Learn from the labelled documents; labels that are null or whose document is missing don't count."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> ToxicityModel:
+    """Learn from at most ``sample`` labelled documents; labels that are null or whose document is missing don't count."""
     spark = docs.sparkSession
     drawn = labels.where(F.col(label).isNotNull()).select(F.col(doc_id).alias("id"), (F.col(label).cast("int") == 1).alias("toxic"))
-    drawn = F.broadcast(drawn.orderBy(F.xxhash64("id"), "id", "toxic").limit(SAMPLE))  # ids and labels only
-    sample = job_dir(spark, "toxicity-sample")
-    docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).join(drawn, "id").select("text", "toxic").write.parquet(sample)
-    texts = spark.read.parquet(sample)
+    drawn = drawn.join(docs.select(F.col(doc_id).alias("id")), "id", "left_semi")
+    drawn = F.broadcast(drawn.orderBy(F.xxhash64("id"), "id", "toxic").limit(sample))  # ids and labels only
+    drawn_texts = job_dir(spark, "toxicity-sample")
+    docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).join(drawn, "id").select("text", "toxic").write.parquet(drawn_texts)
+    texts = spark.read.parquet(drawn_texts)
     known = _telling_words(texts)
     if not len(known):
         return ToxicityModel(known, np.zeros(0), -np.inf)
