@@ -1,4 +1,4 @@
-"""Yearly series of the panel: filling their gaps, and finding the year in which they jump.
+"""Yearly series of the panel: filling their gaps, finding the year in which they jump, and replaying forecasts.
 
 A series is the reported values of one economy and indicator. It has at most one row per year, so it is a window of
 bounded size however large the panel is; all series are worked on together.
@@ -73,3 +73,23 @@ def breaks(panel: DataFrame) -> DataFrame:
     first = F.min_by(F.struct("jump", (1 - F.col("_error") / F.col("_plain")).alias("explained")), "year").alias("_best")
     return fits.withColumn("_good", good).where("_good").groupBy(*SERIES).agg(F.min("year").alias("break_year"), first).select(
         *SERIES, "break_year", "_best.jump", "_best.explained")
+
+
+def backtest(panel: DataFrame) -> DataFrame:
+    """How well a straight line forecasts each indicator, against repeating the last value.
+
+    Every row with two or more rows before it in its series is forecast from those alone, both ways. Per indicator:
+    n_series, n_forecasts, and the mean absolute errors mae_trend and mae_last over all its forecasts.
+    """
+    by_year = Window.partitionBy(*SERIES).orderBy("year")
+    before = by_year.rowsBetween(Window.unboundedPreceding, -1)
+    rows = reported(panel).select(*SERIES, "year", "value", F.col("year").cast("double").alias("_t"))
+    slope = F.try_divide(F.covar_pop("_t", "value").over(before), F.var_pop("_t").over(before))
+    line = F.avg("value").over(before) + slope * (F.col("_t") - F.avg("_t").over(before))
+    forecasts = rows.select(*SERIES, F.count("value").over(before).alias("_n"), F.abs(line - F.col("value")).alias("_trend"),
+                            F.abs(F.lag("value").over(by_year) - F.col("value")).alias("_last"))
+    # Series are added up where they lie; one row for each is shuffled.
+    series = forecasts.where("_n >= 2").groupBy(*SERIES).agg(F.count("*").alias("_n"), F.sum("_trend").alias("_trend"), F.sum("_last").alias("_last"))
+    return series.groupBy("indicator_code").agg(
+        F.count("*").alias("n_series"), F.sum("_n").alias("n_forecasts"),
+        (F.sum("_trend") / F.sum("_n")).alias("mae_trend"), (F.sum("_last") / F.sum("_n")).alias("mae_last"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelkit.operators.panel import latest_per_key, select_indicators, usable_rows
+from panelkit.operators.series import reported
 from panelkit.plans.common import load_panel
 from panelkit.sources.tables import read_table
 
@@ -118,3 +119,23 @@ def tier_transitions(spark: SparkSession, data_dir: str, indicator: str = DEFAUL
         "country_code", F.col("cluster").alias("tier_after"))
     return before.join(after, "country_code").withColumn(
         "changed", F.col("tier_before") != F.col("tier_after"))
+
+
+def peer_group_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every indicator's yearly mean and median over the countries of each region, each income level, and all countries.
+
+    Only countries themselves count, never aggregates or sub-national areas. A country without a region or income
+    level belongs to no group of that kind. n_members counts the group's countries, n_countries those that report.
+    """
+    kinds = F.array(*[F.struct(F.lit(kind).alias("group_kind"), name.alias("group_name"))
+                      for kind, name in (("all", F.lit("all")), ("region", F.col("region")), ("income_group", F.col("income_group")))])
+    members = (
+        read_table(spark, data_dir, "countries").where(~F.col("is_aggregate"))
+        .select("country_code", F.explode(kinds).alias("_group")).select("country_code", "_group.*").where("group_name is not null"))
+    group = ["group_kind", "group_name"]
+    sizes = members.groupBy(*group).agg(F.count(F.lit(1)).alias("n_members"))
+    values = reported(load_panel(spark, data_dir)).select("country_code", "indicator_code", "year", "value")
+    # A group has at most one value per country and year, so its median is taken exactly.
+    found = values.join(members, "country_code").groupBy("indicator_code", "year", *group).agg(
+        F.count("value").alias("n_countries"), F.avg("value").alias("mean_value"), F.median("value").alias("median_value"))
+    return found.join(sizes, group).select("indicator_code", "year", *group, "n_members", "n_countries", "mean_value", "median_value")

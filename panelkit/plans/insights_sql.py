@@ -65,3 +65,14 @@ TIER_TRANSITIONS_SQL = f"""WITH {current_panel_cte()},
 {_period_tiers('after', 'year >= 2012')}
 SELECT b.country_code, b.cluster AS tier_before, a.cluster AS tier_after, b.cluster <> a.cluster AS changed
 FROM labels_before b JOIN labels_after a USING (country_code)"""
+
+PEER_GROUP_AVERAGES_SQL = f"""WITH {current_panel_cte()},
+members AS (
+  SELECT country_code, 'all' AS group_kind, 'all' AS group_name FROM countries WHERE NOT is_aggregate
+  UNION ALL SELECT country_code, 'region', region FROM countries WHERE NOT is_aggregate AND region IS NOT NULL
+  UNION ALL SELECT country_code, 'income_group', income_group FROM countries WHERE NOT is_aggregate AND income_group IS NOT NULL)
+SELECT indicator_code, year, group_kind, group_name,
+       (SELECT count(*) FROM members n WHERE n.group_kind = m.group_kind AND n.group_name = m.group_name) AS n_members,
+       count(*) AS n_countries, avg(value) AS mean_value, median(value) AS median_value
+FROM panel JOIN members m USING (country_code) WHERE isfinite(value)
+GROUP BY indicator_code, year, group_kind, group_name"""

@@ -1,11 +1,11 @@
-"""Series jobs: every version of the panel's values, series without gaps, and breaks in series."""
+"""Series jobs: every version of the panel's values, series without gaps, breaks in series, and replayed forecasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators.history import HISTORY_COLUMNS, as_of, value_versions
-from panelkit.operators.series import breaks, fill_gaps
+from panelkit.operators.series import backtest, breaks, fill_gaps
 from panelkit.plans.common import load_panel
 from panelkit.session import job_dir
 from panelkit.sources.tables import read_table
@@ -42,3 +42,8 @@ def fill_panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year in which each series jumps away from its own trend, the jump, and how much of the error it explains."""
     return breaks(load_panel(spark, data_dir))
+
+
+def trend_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator, how well a straight-line trend forecasts its series, against repeating the last value."""
+    return backtest(load_panel(spark, data_dir))

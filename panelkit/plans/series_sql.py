@@ -33,3 +33,15 @@ SELECT s.country_code, s.indicator_code, s.year,
 FROM sides s
 JOIN reported b ON b.country_code = s.country_code AND b.indicator_code = s.indicator_code AND b.year = before
 JOIN reported a ON a.country_code = s.country_code AND a.indicator_code = s.indicator_code AND a.year = after"""
+
+# Every row is joined with the earlier rows of its series.
+TREND_BACKTEST_SQL = f"""WITH {current_panel_cte()},
+rows AS (SELECT country_code, indicator_code, year, value FROM panel WHERE isfinite(value)),
+forecasts AS (
+  SELECT r.country_code, r.indicator_code, r.year, any_value(r.value) AS value, arg_max(b.value, b.year) AS last,
+         avg(b.value) + covar_pop(b.value, b.year) / var_pop(b.year) * (r.year - avg(b.year)) AS trend
+  FROM rows r JOIN rows b ON b.country_code = r.country_code AND b.indicator_code = r.indicator_code AND b.year < r.year
+  GROUP BY r.country_code, r.indicator_code, r.year HAVING count(*) >= 2)
+SELECT indicator_code, count(DISTINCT country_code) AS n_series, count(*) AS n_forecasts,
+       avg(abs(trend - value)) AS mae_trend, avg(abs(last - value)) AS mae_last
+FROM forecasts GROUP BY indicator_code"""

@@ -9,6 +9,7 @@ CASES = [
     (insights.indicator_trend_by_economy, insights_sql.INDICATOR_TREND_BY_ECONOMY_SQL),
     (insights.release_revision_summary, insights_sql.RELEASE_REVISION_SUMMARY_SQL),
     (insights.area_rollup_check, insights_sql.AREA_ROLLUP_CHECK_SQL),
+    (insights.peer_group_averages, insights_sql.PEER_GROUP_AVERAGES_SQL),
 ]
 
 

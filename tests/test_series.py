@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from panelkit.operators.history import as_of, value_versions
-from panelkit.operators.series import breaks, fill_gaps
+from panelkit.operators.series import backtest, breaks, fill_gaps
 from panelkit.plans import panel, series, series_sql
 from panelkit.sources.schemas import OBSERVATIONS
 from tests.oracle import assert_same_rows, normalise
@@ -20,7 +20,8 @@ PANEL = "country_code string, indicator_code string, year int, value double"
 @pytest.mark.parametrize("job,sql", [
     (series.panel_history, series_sql.PANEL_HISTORY_SQL),
     (series.fill_panel_gaps, series_sql.FILL_PANEL_GAPS_SQL),
-], ids=["panel_history", "fill_panel_gaps"])
+    (series.trend_backtest, series_sql.TREND_BACKTEST_SQL),
+], ids=["panel_history", "fill_panel_gaps", "trend_backtest"])
 def test_series_jobs_match_reference_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd)
 
@@ -97,3 +98,8 @@ def test_breaks_of_the_panel_match_fits(spark, odd):
     assert got.keys() == want.keys()
     for code, fit in want.items():
         assert got[code] == pytest.approx(fit, rel=1e-6, abs=1e-9), code
+
+
+def test_backtest_worked_case(spark):
+    rows = [("A", "I", 2010 + i, float(v)) for i, v in enumerate([1, 2, 3, 5, 7])] + [("B", "I", 2000, 1.0), ("B", "I", 2001, 4.0), ("B", "J", 2002, 4.0)]
+    assert [tuple(r) for r in backtest(spark.createDataFrame(rows, PANEL)).collect()] == [("I", 1, 3, pytest.approx(2 / 3), pytest.approx(5 / 3))]
