@@ -119,3 +119,16 @@ def tier_means(panel: DataFrame, k: int = 3, measure: str = "scaled_value",
     means = economy_means(panel).checkpoint(eager=True)
     scaled, stats_rows = _scaled(means)
     return tier(scaled, measure, k=k, mode=mode, start=spread_start_from_stats(stats_rows, measure, k))
+
+
+def tier_means_by_k(panel: DataFrame, ks: Sequence[int], measure: str = "scaled_value") -> DataFrame:
+    """The tiers of ``tier_means`` for several numbers of tiers, told apart by the column ``k``.
+
+    Each (indicator, k) is a group of its own in one k-means, so that all of them share its rounds.
+    """
+    ensure_checkpoint_dir(panel.sparkSession)
+    means = economy_means(panel).checkpoint(eager=True)
+    scaled, stats_rows = _scaled(means)
+    start = {(*group, k): centres for k in ks for group, centres in spread_start_from_stats(stats_rows, measure, k).items()}
+    for_each_k = scaled.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
+    return tier(for_each_k, measure, max(ks), ["indicator_code", "k"], start=start)[0]

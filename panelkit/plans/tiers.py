@@ -20,8 +20,9 @@ from panelkit.functions.stats import zscore
 from panelkit.operators.aggregates import economy_means
 from panelkit.operators.kmeans import KMeansResult, lloyd, mllib_start
 from panelkit.operators.panel import select_indicators
+from panelkit.operators.silhouette import silhouettes
 from panelkit.operators.sizing import BROADCAST_MAX_ROWS
-from panelkit.operators.tiers import scaled_means, tier, tier_means
+from panelkit.operators.tiers import scaled_means, tier, tier_means, tier_means_by_k
 from panelkit.plans.common import load_panel
 from panelkit.session import ensure_checkpoint_dir, job_dir
 from panelkit.sources.reports import read_cluster_report, write_centres_line, write_cluster_report
@@ -113,6 +114,19 @@ def cluster_all_indicators(spark: SparkSession, data_dir: str, k: int = 3) -> Da
     return tiers.select("indicator_code", "country_code", "mean_value", "scaled_value", "cluster")
 
 
+def tier_count_choice(spark: SparkSession, data_dir: str, ks: Sequence[int] = range(2, 9)) -> DataFrame:
+    """Silhouette of every indicator's tiers for each number of tiers k, the best k marked.
+
+    The tiers are those of ``cluster_all_indicators``, for all k in one k-means. Silhouettes that agree in six
+    decimals tie, and the least k wins.
+    """
+    tiers = tier_means_by_k(load_panel(spark, data_dir), sorted(set(ks)))
+    judged = silhouettes(tiers, "scaled_value", ["indicator_code", "k"])
+    order = Window.partitionBy("indicator_code").orderBy(F.desc_nulls_last(F.round("silhouette", 6)), "k")
+    best = (F.row_number().over(order) == 1) & F.col("silhouette").isNotNull()
+    return judged.select("indicator_code", "k", "n_tiers", "silhouette", best.alias("best"))
+
+
 def cluster_tier_summary(spark: SparkSession, data_dir: str, indicator: str = DEFAULT_INDICATOR,
                          k: int = 3) -> DataFrame:
     """Per tier: economies, least, greatest and average mean."""
