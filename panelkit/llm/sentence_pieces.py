@@ -3,9 +3,15 @@
 The transducer is compiled from a model file. It has three parts: the normaliser, which marks spaces and adds one in
 front; the pieces, as a trie whose every end gives out an id; and byte fallback for characters without a piece.
 Composed with an input it is a lattice of pieces, and the encoding is the shortest path through it in the
-tropical semiring. The models are byte-pair models: two pieces may stand side by side only if merging their
-characters by the model's scores would leave them apart. Such a step costs 0, all others are infinitely far,
-which leaves exactly one finite path; it is the library's own encoding.
+tropical semiring. The model's kind gives the weights:
+
+* Unigram: a piece weighs its score with the sign turned, a character without a piece more than any piece.
+* Byte pairs: two pieces may stand side by side only if merging their characters by the model's scores would leave
+  them apart. Such a step costs 0, all others are infinitely far, which leaves exactly one finite path.
+
+Either way it is the library's own encoding. (The library adds up unigram scores in single precision, so two paths of
+nearly equal weight may change places.) Rules that a model has for replacing characters are applied by the
+library. Models of other kinds, without byte fallback or with pieces defined by users are refused.
 
 Paths never cross from a word into the next space, so each distinct word is composed once per worker and then
 remembered. Null texts encode as null, empty ones as no ids. Decoding gives back the text, but for U+2581, which
@@ -16,12 +22,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -32,15 +39,17 @@ REMEMBERED = 300_000
 
 
 class PieceTransducer:
-    """Compiled from the bytes of a model file whose normaliser is the identity and whose pieces are byte pairs."""
+    """Compiled from the bytes of a model file."""
 
     def __init__(self, model: bytes):
+        self.normalise, self.paths = self._rules(model)
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
         ids = range(library.get_piece_size())
         pieces = library.id_to_piece(list(ids))
         plain = [i for i in ids if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i) or library.is_unused(i))]
         self.ids = {pieces[i]: i for i in plain}
         self.scores = {pieces[i]: library.get_score(i) for i in plain}
+        self.unknown = 10 - min(self.scores.values())
         self.bytes = {int(pieces[i][3:5], 16): i for i in ids if library.is_byte(i)}
         self.spelled = [b""] * len(pieces)
         for i in plain:
@@ -60,6 +69,21 @@ class PieceTransducer:
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
+    def _rules(self, model: bytes) -> tuple[Callable[[str], str], Callable[[str], bytes]]:
+        """How the model's texts are normalised, and how their paths are weighed."""
+        spec = sentencepiece_model_pb2.ModelProto.FromString(model)
+        trainer, rules = spec.trainer_spec, spec.normalizer_spec
+        paths = {trainer.UNIGRAM: self._lightest, trainer.BPE: self._path}.get(trainer.model_type)
+        if paths is None:
+            raise ValueError("only unigram and byte-pair models can be compiled")
+        if not trainer.byte_fallback or any(p.type == p.USER_DEFINED for p in spec.pieces):
+            raise ValueError("models without byte fallback, or with pieces defined by users, can't be compiled")
+        marks_spaces_only = rules.add_dummy_prefix and rules.escape_whitespaces and not (
+            rules.precompiled_charsmap or rules.remove_extra_whitespaces or trainer.treat_whitespace_as_suffix)
+        if marks_spaces_only:
+            return lambda text: SPACE + text.replace(" ", SPACE), paths
+        return sentencepiece.SentencePieceProcessor(model_proto=model).normalize, paths
+
     def _merged(self, text: str) -> list[str]:
         """Characters merged in the order of the scores, the best first, from the left."""
         parts = list(text)
@@ -79,8 +103,24 @@ class PieceTransducer:
         free = self.neighbours[pair] = self._merged(pair[0] + pair[1]) == [p for p in pair if p]
         return free
 
+    def _lightest(self, word: str) -> bytes:
+        """The ids on the shortest path of a unigram model through the word's lattice."""
+        weight, last = [0.0] + [np.inf] * len(word), [""] * (len(word) + 1)
+        for i, letter in enumerate(word):
+            steps = [] if letter in self.ids else [(letter, self.unknown)]
+            node = self.trie
+            for j in range(i, len(word)):
+                if (node := node.get(word[j])) is None:
+                    break
+                if piece := node.get(""):
+                    steps.append((piece, -self.scores[piece]))
+            for piece, step in steps:
+                if weight[i] + step < weight[i + len(piece)]:
+                    weight[i + len(piece)], last[i + len(piece)] = weight[i] + step, piece
+        return self._ids_along(last)
+
     def _path(self, word: str) -> bytes:
-        """The ids on the shortest path through the word's lattice."""
+        """The ids on the shortest path of a byte-pair model through the word's lattice."""
         last: list[str | None] = [None] * (len(word) + 1)  # the piece by which each place is reached at no cost
         last[0] = ""
         known = self.neighbours.get
@@ -97,7 +137,11 @@ class PieceTransducer:
                         last[j + 1] = piece
             if last[i + 1] is None and word[i] not in self.ids:
                 last[i + 1] = word[i]
-        path, at = [], len(word)
+        return self._ids_along(last)
+
+    def _ids_along(self, last: list[str]) -> bytes:
+        """The ids of the path that reaches each place by the piece in ``last``; bytes for a character without a piece."""
+        path, at = [], len(last) - 1
         while at:
             piece = last[at]
             path += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in reversed(piece.encode())]
@@ -110,13 +154,13 @@ class PieceTransducer:
         parts = [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
         for part in parts:
             if part not in self.known:
-                self.known[part] = self._path(part)
+                self.known[part] = self.paths(part)
         self.known[word] = b"".join(map(self.known.__getitem__, parts))
 
     def encode(self, text: str) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
-        words = self.words.findall(SPACE + text.replace(" ", SPACE))
+        words = self.words.findall(self.normalise(text))
         if new := set(words).difference(self.known):
             if len(self.known) > REMEMBERED:
                 self.known.clear()
