@@ -1,8 +1,9 @@
 """Exact top-k search by inner product: every query against every row, one term at a time.
 
-Queries travel to the tasks in blocks of bounded size; each block is one pass over all rows, whose best rows
-per task Spark merges. Within a task, each term (vector component) of the queries scatters its weighted
-postings into a dense array of scores, from which only scores that can still be among the best are taken.
+Queries travel to the tasks in sets of bounded size; each set is one pass over all rows, whose best rows
+per task Spark merges. Within a task, each block of queries meets some rows at a time: each term (vector
+component) of the queries scatters its weighted postings into a dense array of scores, from which only scores
+that can still be among the best are taken. The rows are written once, and every pass reads them from there.
 
 Vectors that are null, or hold null or non-finite components, take no part. Vectors may differ in length;
 a missing component is 0. Rows whose id equals the query's own are no candidates. Equal scores rank by id.
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from panelkit.session import job_dir
 
-#: Queries of one pass, and rows scored at a time.
+#: Queries and rows scored at a time.
 BLOCK, ROWS = 2048, 1024
+#: Vector components of the queries of one pass, about: 32 MB in each task.
+PASS = 1 << 22
 
 
 def quantised(vector: Column, scale: int = 1024) -> Column:
@@ -80,28 +83,45 @@ def _scores(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return scores
 
 
-def _blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
+def _blocks(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     rows = queries.toLocalIterator()
     while block := list(islice(rows, BLOCK)):
         yield np.array([r[0] for r in block], np.int64), _dense(pa.array([r[1] for r in block], pa.list_(pa.int64())))
 
 
+def _passes(queries: DataFrame) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """As many blocks together as one pass over the rows can serve."""
+    held, size = [], 0
+    for block in _blocks(queries):
+        held.append(block)
+        size += block[1].size
+        if size >= PASS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def exact_top_k(rows: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """rows: ``id`` long and ``vector`` array of long. Returns query_id, rank from 1, vec_id and score."""
     spark = rows.sparkSession
     out = job_dir(spark, "top-k")
-    rows = rows.where("id is not null and vector is not null")
-    found = "query long, query_id long, vec_id long, score long"  # query: its place in the block
+    rows.where("id is not null and vector is not null").select("id", "vector", is_query.alias("is_query")).write.parquet(f"{out}/rows")
+    rows, out = spark.read.parquet(f"{out}/rows"), f"{out}/found"
+    found = "query long, query_id long, vec_id long, score long"  # query: its place in the pass
     spark.createDataFrame([], "query_id long, rank int, vec_id long, score long").write.parquet(out)
-    for ids, vectors in _blocks(rows.where(is_query)):
+    for blocks in _passes(rows.where("is_query").select("id", "vector")):
 
-        def search(batches: Iterator[pa.RecordBatch], ids=ids, vectors=vectors) -> Iterator[pa.RecordBatch]:
-            best = _Best(ids, k)
+        def search(batches: Iterator[pa.RecordBatch], blocks=blocks) -> Iterator[pa.RecordBatch]:
+            best = [_Best(ids, k) for ids, _ in blocks]
             for batch in batches:
                 for at in range(0, len(batch), ROWS):
                     part = batch.slice(at, ROWS)
-                    best.add(_scores(vectors, _dense(part.column("vector"))), part.column("id").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (best.query, ids[best.query], best.id, best.score)], ["query", "query_id", "vec_id", "score"])
+                    vectors, row_ids = _dense(part.column("vector")), part.column("id").to_numpy()
+                    for b, (_, queries) in zip(best, blocks):
+                        b.add(_scores(queries, vectors), row_ids)
+            for i, b in enumerate(best):
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (b.query + i * BLOCK, b.queries[b.query], b.id, b.score)], ["query", "query_id", "vec_id", "score"])
 
         order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
         merged = rows.select("id", "vector").mapInArrow(search, found).withColumn("rank", F.row_number().over(order))
