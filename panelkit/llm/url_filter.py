@@ -112,6 +112,13 @@ def judge_urls(urls: DataFrame, url: str = "url", rules: dict[str, str] = RULES,
     return source.mapInArrow(run, schema)
 
 
-def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdicts for the urls of all pages."""
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url"))
+def read_patterns(spark: SparkSession, path: str) -> list[str]:
+    """Glob patterns from a text file, one a line; empty lines and those that begin with ``#`` don't count."""
+    lines = (r["value"].strip() for r in spark.read.text(path).collect())
+    return [line for line in lines if line and not line.startswith("#")]
+
+
+def judged_pages(spark: SparkSession, data_dir: str, patterns_file: str | None = None) -> DataFrame:
+    """Verdicts for the urls of all pages; ``patterns_file`` replaces the patterns of hosts to block."""
+    blocked = BLOCKED if patterns_file is None else read_patterns(spark, patterns_file)
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url"), blocked=blocked)
