@@ -1,17 +1,17 @@
 """Exact Jaccard join of documents by their word shingles, and the groups that its links form.
 
 The join filters by prefixes. All shingles have one order, rare ones first. Two sets that are similar enough
-share at least one of their first few shingles, and sets that are given L - 1 more must share L of them. Each
-document's L follows from the candidates its prefix is likely to bring: a prefix of shingles that many
-documents have is lengthened, and its partners have to share more of it before they are compared.
+share at least one of their first few shingles. Most sets that share one are not similar all the same, so each set
+has a sketch: for each of some thousand bits, whether an odd number of its shingles fall on it. Sketches differ in no
+more bits than their sets do in shingles, which rules nearly all of these pairs out without reading the sets.
 
 1. Shingles that stand out in the corpus are counted; the commonest (at most ``FREQUENT``) go last in the order.
    Documents with equal sets are found by hashes of the sets, and only the first of them goes on.
 2. Prefix shingles that more than one document has are kept in a hash table.
 3. Documents that share a shingle meet in lists; long lists are cut into blocks that meet pairwise, so that
    no task holds more than a block pair. Sets wait in memory-mapped files, and the lists refer to them.
-4. Each distinct list is compared in its task: shared prefixes first, then whole sets. It returns no pairs but a
-   tree of links for each group it finds.
+4. Each distinct list is compared once: sizes and sketches first, then the whole sets of those that may be similar.
+   It returns no pairs but a tree of links for each group it finds.
 
 Null texts and texts without words have empty sets and are linked with nothing. Shorter texts than a shingle
 are one shingle. The order of rows doesn't matter; rows that repeat an id are one document for the links.
@@ -37,7 +37,11 @@ FREQUENT = 1 << 16
 #: Documents in one block of a long list.
 BLOCK = 512
 GATHER = 1 << 21
-LISTED = {"key": "u8", "doc": "i8", "file": "i8", "at": "i8", "n": "i4", "need": "i4"}
+#: 64-bit words of a sketch.
+SKETCH = 32
+#: Members of lists whose sketches are held at once.
+HELD = 1 << 16
+LISTED = {"key": "u8", "doc": "i8", "file": "i8", "at": "i8", "n": "i4"}
 
 
 class _Order:
@@ -45,30 +49,28 @@ class _Order:
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
         by_key = np.argsort(keys)
-        self.keys, self.counts = keys[by_key], counts[by_key]
+        self.keys = keys[by_key]
         self.rank = np.empty(len(keys), np.uint64)
-        self.rank[np.lexsort((self.keys, self.counts))] = np.arange(len(keys), dtype=np.uint64)
+        self.rank[np.lexsort((self.keys, counts[by_key]))] = np.arange(len(keys), dtype=np.uint64)
 
-    def of(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sort keys, and counts (1 for rare shingles)."""
-        place, count = shingles >> np.uint64(1), np.ones(len(shingles), np.int64)
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        """Sort keys."""
+        place = shingles >> np.uint64(1)
         if len(self.keys):
             row = np.minimum(np.searchsorted(self.keys, shingles), len(self.keys) - 1)
             known = np.flatnonzero(self.keys[row] == shingles)
             place[known] = self.rank[row[known]] | np.uint64(1 << 63)
-            count[known] = self.counts[row[known]]
-        return place, count
+        return place
 
 
-def _sets(words: Words, size: int, order: _Order | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of the chunk's texts, text by text in order; their texts and counts; set sizes."""
+def _sets(words: Words, size: int, order: _Order | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of the chunk's texts, text by text in order; their texts; set sizes."""
     shingles, text = ngrams(words, words.hashes(), size)
-    place, count = order.of(shingles) if order else (shingles, shingles)
-    by = np.argsort(place)
+    by = np.argsort(order.of(shingles) if order else shingles)
     by = by[np.argsort(text[by].astype(np.uint16 if len(words.first) < 65536 else np.int64), kind="stable")]
-    shingles, text, count = shingles[by], text[by], count[by]
+    shingles, text = shingles[by], text[by]
     new = np.append(True, (shingles[1:] != shingles[:-1]) | (text[1:] != text[:-1]))[: len(by)]
-    return shingles[new], text[new], count[new], np.bincount(text[new], minlength=len(words.first) - 1)
+    return shingles[new], text[new], np.bincount(text[new], minlength=len(words.first) - 1)
 
 
 def _set_hashes(shingles: np.ndarray, text: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,19 +80,26 @@ def _set_hashes(shingles: np.ndarray, text: np.ndarray, n: np.ndarray) -> tuple[
     return mix(sums[0] + n[n > 0].astype(np.uint64)), mix(sums[1])
 
 
-def _prefixes(text: np.ndarray, count: np.ndarray, n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which shingles are in their set's prefix, and how many a partner must share."""
+def _in_prefix(text: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """Which shingles are in their set's prefix; similar sets share one of these."""
     overlap = -(-percent * n // 100)  # the least that any partner shares
-    rank = np.arange(len(text)) - (np.cumsum(n) - n)[text]
-    base = rank < (n - overlap + 1)[text]
-    likely = np.bincount(text[base], weights=count[base], minlength=len(n)) - np.bincount(text[base], minlength=len(n))
-    need = np.minimum(1 + np.log2(1 + likely / 16).astype(np.int64), np.maximum(overlap, 1))
-    return rank < (n - overlap + need)[text], need
+    return np.arange(len(text)) - (np.cumsum(n) - n)[text] < (n - overlap + 1)[text]
+
+
+def _with_sketches(shingles: np.ndarray, text: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The non-empty sets end to end, each after its sketch, and where each text's sketch starts."""
+    size = np.where(n > 0, n + SKETCH, 0)
+    start = np.cumsum(size) - size
+    out = np.zeros(int(size.sum()), np.uint64)
+    out[np.arange(len(text)) + start[text] - (np.cumsum(n) - n)[text] + SKETCH] = shingles
+    bit = shingles % np.uint64(SKETCH * 64)
+    np.bitwise_xor.at(out, start[text] + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return out, start
 
 
 @lru_cache(64)
 def _stored(folder: str, file: int) -> np.ndarray:
-    return np.load(f"{folder}/{file:x}.npy", mmap_mode="r")
+    return np.memmap(f"{folder}/{file:x}.sets", np.uint64, "r")
 
 
 def _shared(sets: list[np.ndarray]) -> np.ndarray:
@@ -110,29 +119,45 @@ def _shared(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _sketches(folder: str, members: tables.Arrays) -> np.ndarray:
+    out = np.empty((len(members["at"]), SKETCH), np.uint64)
+    for file in np.unique(members["file"]).tolist():
+        here = np.flatnonzero(members["file"] == file)
+        out[here] = _stored(folder, file)[members["at"][here, None] + np.arange(SKETCH)]
+    return out
+
+
+def _may_link(sketches: np.ndarray, n: np.ndarray, stop: np.ndarray, percent: int) -> np.ndarray:
+    """Which members have a partner in their list that sizes and sketches don't rule out.
+
+    Members are in order of size within each list, which ends before ``stop``: once a partner is too large for a
+    member, all later ones are.
+    """
+    near, left, step = np.zeros(len(n), bool), np.arange(len(n)), 0
+    while len(left):
+        step += 1
+        left = left[left + step < stop[left]]
+        left = left[100 * n[left] >= percent * n[left + step]]
+        differ = np.bitwise_count(sketches[left] ^ sketches[left + step]).sum(axis=1, dtype=np.int64)
+        close = left[(100 + percent) * differ <= (100 - percent) * (n[left] + n[left + step])]
+        near[close] = near[close + step] = True
+    return near
+
+
 def _links(folder: str, members: tables.Arrays, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A tree of links for every group of similar sets in the list."""
-    n, need = members["n"].astype(np.int64), members["need"].astype(np.int64)
-    sets = [_stored(folder, f)[at : at + k] for f, at, k in zip(members["file"].tolist(), members["at"].tolist(), n.tolist())]
-    prefix = n + -(percent * n // 100) + 0
-    prefix = [s[: k - -(-percent * k // 100) + l] for s, k, l in zip(sets, n.tolist(), need.tolist())]
-    candidate = _shared(prefix) >= np.minimum(need[:, None], need)
-    np.fill_diagonal(candidate, False)
-    some = np.flatnonzero(candidate.any(axis=1))
-    if not len(some):
-        return some, some
-    overlap = _shared([sets[i] for i in some]).astype(np.int64)
-    union = n[some, None] + n[some] - overlap
-    similar = candidate[np.ix_(some, some)] & (100 * overlap >= percent * union)
+    """A tree of links for every group of similar sets among the members."""
+    n, doc = members["n"].astype(np.int64), members["doc"]
+    starts = (members["at"] + SKETCH).tolist()
+    overlap = _shared([_stored(folder, f)[at : at + k] for f, at, k in zip(members["file"].tolist(), starts, n.tolist())]).astype(np.int64)
+    similar = 100 * overlap >= percent * (n[:, None] + n - overlap)
     np.fill_diagonal(similar, True)
-    root = np.arange(len(some))
+    root = np.arange(len(n))
     while True:  # each takes the smallest root among its partners
-        lower = np.where(similar, root, len(some)).min(axis=1)
+        lower = np.where(similar, root, len(n)).min(axis=1)
         if (lower == root).all():
             break
         root = lower
-    doc = members["doc"][some]
-    linked = np.flatnonzero(root != np.arange(len(some)))
+    linked = np.flatnonzero(root != np.arange(len(n)))
     return doc[linked], doc[root[linked]]
 
 
@@ -166,7 +191,7 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
         for batch in batches:
             for ids, words in chunks(batch):
-                shingles, text, _, n = _sets(words, shingle)
+                shingles, text, n = _sets(words, shingle)
                 key, check = _set_hashes(shingles, text, n)
                 held.append(shingles)
                 sets.append({"key": key, "check": check | np.uint64(1), "doc": ids[n > 0], "place": np.zeros(len(key), np.int32)})
@@ -188,12 +213,11 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     def ordered(batch: pa.RecordBatch) -> Iterator[tuple]:
         """Per chunk: ids, set sizes, first documents with the same sets, and the sets of these."""
         for ids, words in chunks(batch):
-            shingles, text, count, n = _sets(words, shingle, order.value)
+            shingles, text, n = _sets(words, shingle, order.value)
             key, check = _set_hashes(shingles, text, n)
             first = ids.copy()
             first[n > 0] = tables.where_first(firsts, {"key": key, "check": check | np.uint64(1)})[0]
-            in_prefix, need = _prefixes(text, count, n, percent)
-            yield ids, n, first, need, shingles, text, in_prefix & (first == ids)[text]
+            yield ids, n, first, shingles, text, _in_prefix(text, n, percent) & (first == ids)[text]
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -219,26 +243,27 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every document with its set's first owner; and shared prefix shingles with who has them."""
-        schema = [*documents, "shard", *LISTED]
-        for batch in batches:
-            for ids, n, first, need, shingles, text, chosen in ordered(batch):
-                rows = [pa.array(x) for x in (ids, n, first)] + [pa.nulls(len(ids), pa.int32())] + [pa.nulls(len(ids), pa.binary())] * len(LISTED)
-                yield pa.RecordBatch.from_arrays(rows, schema)
-                token, owner = shingles[chosen], text[chosen]
-                many = posted.values(token, {"n": 0})["n"].astype(np.int64)
-                token, owner, many = token[many > 1], owner[many > 1], many[many > 1]
-                if not len(token):
-                    continue
-                file = uuid.uuid4().int >> 65
-                held = np.isin(text, owner)
-                start = np.cumsum(np.bincount(text[held], minlength=len(n))) - np.bincount(text[held], minlength=len(n))
-                _store(folder, file, shingles[held])
-                copy, key = _block_keys(token, ids[owner], many)
-                owner = owner[copy]
-                listed = {"key": key, "doc": ids[owner], "file": np.full(len(key), file), "at": start[owner], "n": n[owner].astype(np.int32), "need": need[owner].astype(np.int32)}
-                by = np.argsort(key)
-                packed = tables.pack({c: v[by] for c, v in listed.items()}, bits)
-                yield pa.RecordBatch.from_arrays([pa.nulls(len(packed), pa.int64())] * 3 + packed.columns, schema)
+        schema, file, end = [*documents, "shard", *LISTED], uuid.uuid4().int >> 65, 0
+        with open(f"{folder}/{file:x}.sets", "wb") as stored:
+            for batch in batches:
+                for ids, n, first, shingles, text, chosen in ordered(batch):
+                    rows = [pa.array(x) for x in (ids, n, first)] + [pa.nulls(len(ids), pa.int32())] + [pa.nulls(len(ids), pa.binary())] * len(LISTED)
+                    yield pa.RecordBatch.from_arrays(rows, schema)
+                    token, owner = shingles[chosen], text[chosen]
+                    many = posted.values(token, {"n": 0})["n"].astype(np.int64)
+                    token, owner, many = token[many > 1], owner[many > 1], many[many > 1]
+                    if not len(token):
+                        continue
+                    held = np.isin(text, owner)
+                    sets, at = _with_sketches(shingles[held], text[held], np.bincount(text[held], minlength=len(n)))
+                    stored.write(sets.data)
+                    copy, key = _block_keys(token, ids[owner], many)
+                    owner = owner[copy]
+                    listed = {"key": key, "doc": ids[owner], "file": np.full(len(key), file), "at": end + at[owner], "n": n[owner].astype(np.int32)}
+                    end += len(sets)
+                    by = np.argsort(key)
+                    packed = tables.pack({c: v[by] for c, v in listed.items()}, bits)
+                    yield pa.RecordBatch.from_arrays([pa.nulls(len(packed), pa.int64())] * 3 + packed.columns, schema)
 
     out = ", ".join(f"{c} {kind}" for c, kind in documents.items())
     texts.mapInArrow(post, f"{out}, {list_schema}").write.parquet(f"file://{folder}/posted")
@@ -258,26 +283,33 @@ def similarity_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
         return pa.table({"members": whose[keep].view(np.int64)} | {c: pa.array([a[c][i:j].tobytes() for i, j in spans], pa.binary()) for c in members})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compared = set()
         for batch in batches:
             a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            columns = [batch.column(c).to_pylist() for c in members]
-            for row in zip(*columns):
-                found = _links(folder, {c: np.frombuffer(v, LISTED[c]) for c, v in zip(members, row)}, percent)
-                a.append(found[0]), b.append(found[1])
+            columns = {c: batch.column(c).to_pylist() for c in members}
+            size = np.array([len(v) for v in columns["doc"]], np.int64) // 8
+            part = np.cumsum(size) // HELD
+            for rows in np.split(np.arange(len(size)), np.flatnonzero(np.diff(part)) + 1):
+                some = {c: np.frombuffer(b"".join(columns[c][i] for i in rows), LISTED[c]) for c in members}
+                which, stop = (np.repeat(x, size[rows]) for x in (np.arange(len(rows)), np.cumsum(size[rows])))
+                by = np.lexsort((some["n"], which))
+                some = {c: v[by] for c, v in some.items()}
+                near = np.flatnonzero(_may_link(_sketches(folder, some), some["n"].astype(np.int64), stop, percent))
+                for found in np.split(near, np.flatnonzero(np.diff(which[near])) + 1):
+                    if len(found) and (docs := np.sort(some["doc"][found]).tobytes()) not in compared:
+                        compared.add(docs)
+                        links = _links(folder, {c: v[found] for c, v in some.items()}, percent)
+                        a.append(links[0]), b.append(links[1])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b)], ["a", "b"])
 
     shared = tables.build(written.where("shard is not null").select("shard", *LISTED), LISTED, lists, "members long, " + ", ".join(f"{c} binary" for c in members))
-    links = shared.dropDuplicates(["members"]).select(*members).mapInArrow(compare, "a long, b long")
+    # Their number is given, since the lists are small for the work that they make.
+    links = shared.repartition(1 << bits, "members").dropDuplicates(["members"]).select(*members).mapInArrow(compare, "a long, b long")
     groups = connected_components(links).withColumnRenamed("node", "first")
     found = written.where("shard is null").select(*documents).join(groups, "first", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
 
 
-def _store(folder: str, file: int, values: np.ndarray) -> None:
-    with open(f"{folder}/{file:x}.npy", "wb") as out:
-        np.save(out, values)
-
-
 def _block_keys(token: np.ndarray, doc: np.ndarray, many: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the lists that each posting goes to, and which posting each is.
 
