@@ -87,11 +87,11 @@ def _locate(words: Words, confirmed: tables.HashTable, window: int, phrase: int)
     if len(start):
         phrases, sampled = _phrase_starts(hashes, start, window, phrase)
         distinct, at = np.unique(phrases[sampled], return_index=True)
-        found = [sampled[at[hit]] for hit, _, _ in confirmed.find(distinct)]
+        found = np.concatenate([sampled[:0], *(sampled[at[hit]] for hit, _, _ in confirmed.find(distinct))])
         near = np.zeros(len(hashes) + 1, np.int64)
-        if found:
+        if len(found):  # an automaton can't be empty
             letters, automaton = _as_text(hashes), ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-            for i in np.concatenate(found).tolist():
+            for i in found.tolist():
                 automaton.add_word(letters[i : i + phrase])
             automaton.make_automaton()
             ends = np.fromiter((end for end, _ in automaton.iter(letters)), np.int64)
