@@ -49,6 +49,13 @@ def test_blocks_and_slices_of_terms_change_nothing(spark, sf0001, monkeypatch, t
     assert normalise(similar.most_similar(weights, block=6).collect()) == whole
 
 
+def test_articles_are_not_copied_for_each_comparison(spark):
+    # Made-up bodies: twenty articles in ten blocks, each of which meets all others.
+    weights = _weights(spark, [(i, "t", f"common word{i % 7}" if i else "other") for i in range(20)])
+    plan = similar.most_similar(weights, block=2)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "explode" not in plan
+
+
 def test_no_related_articles_without_weights(spark):
     assert similar.most_similar(_weights(spark, [(1, "a", ""), (2, "b", "!")])).count() == 0
 
