@@ -8,7 +8,9 @@ lower j), and ``groupBy(group, cluster).avg`` moves the centres with partial
 aggregation. Only the k centres of each group travel to the driver, as in
 MLlib's k-means; the points are checkpointed once to the shared checkpoint
 folder so twenty rounds do not re-read the source and a lost executor costs
-one partition, not the lineage.
+one partition, not the lineage. Where many groups are clustered together, each
+task labels whole batches of points with NumPy instead and hands on its counts
+and sums per centre.
 
 Two modes:
 
@@ -24,13 +26,15 @@ Two modes:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from panelkit.session import ensure_checkpoint_dir
 
@@ -115,6 +119,53 @@ def _with_centres(points: DataFrame, group_cols: Sequence[str], current: dict,
     return points.join(frame, group_cols)
 
 
+def _numbered(points: DataFrame, group_cols: Sequence[str], groups: Sequence[tuple]) -> DataFrame:
+    """(group, features) of the points, the group as its place in ``groups``."""
+    schema = StructType([points.schema[c] for c in group_cols] + [StructField("group", IntegerType(), False)])
+    numbers = points.sparkSession.createDataFrame([(*key, i) for i, key in enumerate(groups)], schema)
+    return points.join(F.broadcast(numbers), list(group_cols)).select("group", "features")
+
+
+def _nearest(features: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """``nearest_centre`` of many points (rows), each with its own centres; NaN is the greatest distance, as in Spark."""
+    nearest = np.zeros(len(features), np.int64)
+    least = ((features - centres[:, 0]) ** 2).sum(axis=1)
+    for j in range(1, centres.shape[1]):
+        distance = ((features - centres[:, j]) ** 2).sum(axis=1)
+        nearer = (distance < least) | (np.isnan(least) & ~np.isnan(distance))
+        nearest[nearer], least[nearer] = j, distance[nearer]
+    return nearest
+
+
+def _moved(numbered: DataFrame, group_cols: Sequence[str], dim: int, k: int, active: set, current: dict, previous: dict | None) -> list[dict]:
+    """Changes and new centre of every cluster of the ``active`` groups that holds a point."""
+    groups = list(current)
+    missing = [[math.nan] * dim]  # groups may have fewer than k centres
+    centres, before = (None if cs is None else np.array([cs[g] + missing * (k - len(cs[g])) for g in groups], float) for cs in (current, previous))
+    is_active = np.array([g in active for g in groups])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((dim + 2, len(groups) * k))  # points, changes, sum of each feature
+        for batch in batches:
+            group = batch["group"].to_numpy()
+            features = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            moving = is_active[group]
+            group, features = group[moving], features[moving]
+            cluster = _nearest(features, centres[group])
+            changed = np.ones(len(group)) if before is None else cluster != _nearest(features, before[group])
+            for total, weights in zip(totals, (None, changed, *features.T)):
+                total += np.bincount(group * k + cluster, weights, len(total))
+        held = np.flatnonzero(totals[0])
+        columns = [held, *totals[:2, held].astype(np.int64), *totals[2:, held]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["centre", "points", "changes", *sums])
+
+    sums = [f"c{i}" for i in range(dim)]
+    schema = ", ".join(["centre long, points long, changes long", *(f"{c} double" for c in sums)])
+    moved = numbered.mapInArrow(tally, schema).groupBy("centre").agg(
+        F.sum("changes").alias("_changes"), *[(F.sum(c) / F.sum("points")).alias(c) for c in sums]).collect()
+    return [dict(zip(group_cols, groups[row.centre // k])) | {"cluster": row.centre % k} | row.asDict() for row in moved]
+
+
 def spread_start(points: DataFrame, group_cols: Sequence[str], dim: int, k: int) -> dict:
     """Centre j at lo + (hi - lo)(2j + 1) / (2k) in every feature, per group."""
     extremes = points.groupBy(*group_cols).agg(
@@ -153,12 +204,12 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
     carry = list(carry)
     points = (points.select(*group_cols, *carry, "features")
               .where(F.col("features").isNotNull()).checkpoint(eager=True))
-    # Rounds read the points from memory; the checkpoint files stay the
-    # reliable copy (and what the lazy result reads once this is released).
-    points.persist(StorageLevel.MEMORY_AND_DISK)
-
     current = {key: [list(c) for c in cs] for key, cs in start.items()} if start \
         else spread_start(points, group_cols, dim, k)
+    in_batches = mode == "reproducible" and LITERAL_GROUPS < len(current) <= BROADCAST_CENTRE_ROWS // k
+    # Rounds read the points from memory; the checkpoint files stay the
+    # reliable copy (and what the lazy result reads once this is released).
+    kept = (_numbered(points, group_cols, list(current)) if in_batches else points).persist(StorageLevel.MEMORY_AND_DISK)
     previous = None
     rounds = 0
     limit = max_rounds if mode == "reproducible" else math.inf  # on to the fixed point
@@ -168,22 +219,25 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
     active = set(current)
     while active and rounds < limit:
         rounds += 1
-        labelled = _with_centres(points, group_cols, {g: current[g] for g in active},
-                                 None if previous is None else {g: previous[g] for g in active}).select(
-            *group_cols, "features",
-            nearest_centre(F.col("features"), F.col("_centres")).alias("_near"),
-            F.when(F.col("_previous").isNotNull(),
-                   nearest_centre(F.col("features"), F.col("_previous"))["j"]).alias("_before"),
-        )
-        aggs = [
-            F.sum(F.when(F.col("_before").isNull() | (F.col("_before") != F.col("_near.j")), 1)
-                  .otherwise(0)).alias("_changes"),
-            *[F.avg(F.col("features")[i]).alias(f"c{i}") for i in range(dim)],
-        ]
-        if mode == "converged":
-            aggs += [F.max_by(F.col("features"), F.col("_near.d")).alias("_far"),
-                     F.max(F.col("_near.d")).alias("_far_d")]
-        moved = labelled.groupBy(*group_cols, F.col("_near.j").alias("cluster")).agg(*aggs).collect()
+        if in_batches:
+            moved = _moved(kept, group_cols, dim, k, active, current, previous)
+        else:
+            labelled = _with_centres(kept, group_cols, {g: current[g] for g in active},
+                                     None if previous is None else {g: previous[g] for g in active}).select(
+                *group_cols, "features",
+                nearest_centre(F.col("features"), F.col("_centres")).alias("_near"),
+                F.when(F.col("_previous").isNotNull(),
+                       nearest_centre(F.col("features"), F.col("_previous"))["j"]).alias("_before"),
+            )
+            aggs = [
+                F.sum(F.when(F.col("_before").isNull() | (F.col("_before") != F.col("_near.j")), 1)
+                      .otherwise(0)).alias("_changes"),
+                *[F.avg(F.col("features")[i]).alias(f"c{i}") for i in range(dim)],
+            ]
+            if mode == "converged":
+                aggs += [F.max_by(F.col("features"), F.col("_near.d")).alias("_far"),
+                         F.max(F.col("_near.d")).alias("_far_d")]
+            moved = labelled.groupBy(*group_cols, F.col("_near.j").alias("cluster")).agg(*aggs).collect()
 
         nxt = {key: [list(c) for c in cs] for key, cs in current.items()}
         changes = {key: 0 for key in active}
@@ -212,8 +266,8 @@ def lloyd(points: DataFrame, group_cols: Sequence[str], dim: int, k: int = 3,
         previous, current = current, nxt
 
     if mode == "converged":
-        current = _ordered_nonempty(points, group_cols, current)
-    points.unpersist()
+        current = _ordered_nonempty(kept, group_cols, current)
+    kept.unpersist()
     labelled = _with_centres(points, group_cols, current, None).select(
         *group_cols, *carry, "features",
         nearest_centre(F.col("features"), F.col("_centres"))["j"].alias("cluster"),
